@@ -171,3 +171,79 @@ def ticker_load_ledger(winners: DataFrame, silver: DataFrame, gold: DataFrame,
                     F.coalesce("silver_rows", F.lit(0)).alias("silver_rows"),
                     F.coalesce("gold_rows", F.lit(0)).alias("gold_rows"),
                     F.coalesce("listed", F.lit(False)).alias("listed")))
+
+
+# DuckDB statements of the same results over the raw payload tables, used as
+# independent checks of the operators above.
+
+LOAD_BARS_SILVER_SQL = P.SILVER_BARS_SQL
+
+BAR_HISTORY_SQL = P.BAR_HISTORY_SQL
+
+GOLD_BARS_SQL = f"""
+SELECT {', '.join('d.' + c for c in schemas.GOLD_DIMENSION_COLUMNS)}, b.trade_date,
+       {', '.join('b.' + c for c in schemas.BAR_MEASURES)}
+FROM ({P.SILVER_BARS_SQL}) b JOIN ({P.DIMENSION_SQL}) d ON d.ticker = b.ticker
+"""
+
+DISTINCT_TICKERS_SQL = f"SELECT DISTINCT ticker FROM ({P.SILVER_BARS_SQL})"
+
+FIRST_TICKER_SQL = f"SELECT min(ticker) AS ticker FROM ({P.SILVER_BARS_SQL}) HAVING min(ticker) IS NOT NULL"
+
+PREVIEW_BARS_SQL = (f"SELECT * FROM ({P.SILVER_BARS_SQL}) ORDER BY "
+                    + ", ".join(f"{c} ASC NULLS FIRST" for c in SILVER_COLUMNS) + " LIMIT 5")
+
+BARS_IN_RANGE_SQL = (f"SELECT * FROM ({P.SILVER_BARS_SQL}) WHERE ticker = 'QVRN' "
+                     "AND trade_date BETWEEN DATE '2024-01-01' AND DATE '2024-06-30'")
+
+BAR_COVERAGE_SQL = f"""
+WITH s AS (SELECT * FROM ({P.SILVER_BARS_SQL}) WHERE ticker IS NOT NULL),
+a AS (SELECT ticker, count(*) AS bar_rows, min(trade_date) AS first_date, max(trade_date) AS last_date,
+             count(DISTINCT trade_date) AS distinct_dates FROM s GROUP BY ticker),
+w AS (SELECT a.ticker, count(d.day) AS weekdays
+      FROM a LEFT JOIN LATERAL (SELECT unnest(generate_series(a.first_date, a.last_date, INTERVAL 1 DAY)) AS day) d
+        ON isodow(d.day) <= 5
+      WHERE a.first_date IS NOT NULL GROUP BY a.ticker),
+h AS (SELECT ticker, count(DISTINCT trade_date) AS hit FROM s WHERE isodow(trade_date) <= 5 GROUP BY ticker)
+SELECT a.*, CAST(coalesce(w.weekdays - coalesce(h.hit, 0), 0) AS BIGINT) AS missing_weekdays
+FROM a LEFT JOIN w ON w.ticker = a.ticker LEFT JOIN h ON h.ticker = a.ticker
+"""
+
+INVALID_BARS_SQL = f"""
+SELECT ticker, trade_date, reason FROM (
+  SELECT ticker, trade_date, CASE
+    WHEN open IS NULL OR high IS NULL OR low IS NULL OR close IS NULL THEN 'missing_price'
+    WHEN high < low THEN 'high_below_low'
+    WHEN open < low OR open > high THEN 'open_outside'
+    WHEN close < low OR close > high THEN 'close_outside'
+    WHEN vwap IS NOT NULL AND (vwap < low OR vwap > high) THEN 'vwap_outside'
+    WHEN volume < 0 THEN 'negative_volume'
+    WHEN trade_count IS NOT NULL AND trade_count < 1 THEN 'no_trades' END AS reason
+  FROM ({P.SILVER_BARS_SQL})) WHERE reason IS NOT NULL
+"""
+
+EXCHANGE_DAILY_VOLUME_SQL = f"""
+SELECT primary_exchange, trade_date, count(DISTINCT ticker) AS tickers, count(*) AS bars, sum(volume) AS volume
+FROM ({GOLD_BARS_SQL}) WHERE trade_date IS NOT NULL GROUP BY 1, 2
+"""
+
+UNMATCHED_BAR_TICKERS_SQL = f"""
+SELECT ticker, count(*) AS bars FROM ({P.SILVER_BARS_SQL}) s
+WHERE ticker IS NOT NULL AND ticker NOT IN (SELECT ticker FROM ({P.DIMENSION_SQL}) WHERE ticker IS NOT NULL)
+GROUP BY ticker
+"""
+
+_WINNING_DOCS_SQL = f"""
+SELECT d.payload_id, d.fetched_at, json_extract_string(d.body, '$.ticker') AS ticker
+FROM ({P.DECODED_BARS_SQL}) d WHERE d.payload_id IN (SELECT payload_id FROM ({P._WINNERS_BARS_SQL}))
+"""
+
+TICKER_LOAD_LEDGER_SQL = f"""
+WITH loaded AS (SELECT ticker, arg_max(payload_id, (fetched_at, payload_id)) AS payload_id
+                FROM ({_WINNING_DOCS_SQL}) WHERE ticker IS NOT NULL GROUP BY ticker),
+s AS (SELECT ticker, count(*) AS n FROM ({P.SILVER_BARS_SQL}) GROUP BY ticker),
+g AS (SELECT ticker, count(*) AS n FROM ({GOLD_BARS_SQL}) GROUP BY ticker)
+SELECT l.ticker, l.payload_id, coalesce(s.n, 0) AS silver_rows, coalesce(g.n, 0) AS gold_rows,
+       l.ticker IN (SELECT ticker FROM ({P.DIMENSION_SQL}) WHERE ticker IS NOT NULL) AS listed
+FROM loaded l LEFT JOIN s ON s.ticker = l.ticker LEFT JOIN g ON g.ticker = l.ticker
+"""

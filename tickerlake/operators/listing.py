@@ -134,3 +134,45 @@ def issuer_groups(history: DataFrame) -> DataFrame:
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
     return (labels.join(sizes, "label")
             .select("ticker", F.col("label").alias("group_id"), "group_size"))
+
+
+# DuckDB statements of the same results over the raw `listing_payloads`
+# table, used as independent checks of the operators above.
+
+REFRESH_TICKER_LISTING_SQL = P.DIMENSION_SQL
+
+LISTING_HISTORY_SQL = P.LISTING_HISTORY_SQL
+
+ACTIVE_STOCKS_SQL = f"SELECT * FROM ({P.DIMENSION_SQL}) WHERE active AND market = 'stocks'"
+
+_TOP_ORDER_SQL = ("ticker ASC NULLS LAST, "
+                  + ", ".join(f"{c} ASC NULLS FIRST" for c in DIMENSION_COLUMNS if c != "ticker"))
+
+TOP_TICKERS_SQL = f"SELECT * FROM ({P.DIMENSION_SQL}) ORDER BY {_TOP_ORDER_SQL} LIMIT 1000"
+
+ANSWER_LISTING_REQUEST_SQL = f"SELECT * FROM ({ACTIVE_STOCKS_SQL}) ORDER BY {_TOP_ORDER_SQL} LIMIT 1000"
+
+DUPLICATE_LISTED_TICKERS_SQL = f"""
+SELECT ticker, count(*) AS listings, count(DISTINCT name) AS distinct_names
+FROM ({P.DIMENSION_SQL}) WHERE ticker IS NOT NULL GROUP BY ticker HAVING count(*) >= 2
+"""
+
+LISTING_CHANGES_SQL = f"""
+WITH pages AS (
+  SELECT object_key, payload_id, fetched_at,
+         lag(payload_id) OVER (PARTITION BY object_key ORDER BY fetched_at, payload_id) AS prev_id
+  FROM ({P.DECODED_LISTING_SQL}) WHERE state = 'ok' AND elements > 0),
+sets AS (
+  SELECT payload_id, ticker,
+         list_sort(list_distinct(list(({', '.join(DIMENSION_COLUMNS)})))) AS rows_
+  FROM ({P.LISTING_HISTORY_SQL}) WHERE ticker IS NOT NULL GROUP BY payload_id, ticker),
+later AS (SELECT s.* FROM sets s JOIN pages p ON p.payload_id = s.payload_id WHERE p.prev_id IS NOT NULL),
+earlier AS (SELECT p.payload_id, s.ticker, s.rows_ FROM sets s JOIN pages p ON p.prev_id = s.payload_id),
+aligned AS (
+  SELECT coalesce(l.payload_id, e.payload_id) AS payload_id, coalesce(l.ticker, e.ticker) AS ticker,
+         CASE WHEN e.rows_ IS NULL THEN 'added' WHEN l.rows_ IS NULL THEN 'removed'
+              WHEN l.rows_ IS DISTINCT FROM e.rows_ THEN 'changed' END AS change
+  FROM later l FULL OUTER JOIN earlier e ON l.payload_id = e.payload_id AND l.ticker = e.ticker)
+SELECT p.object_key, a.payload_id, p.fetched_at, a.ticker, a.change
+FROM aligned a JOIN pages p ON p.payload_id = a.payload_id WHERE a.change IS NOT NULL
+"""

@@ -99,3 +99,95 @@ def latest_usable(cat: DataFrame) -> DataFrame:
 def winning_bodies(payloads: DataFrame, winners: DataFrame) -> DataFrame:
     """The raw payload rows that won their key, found by payload_id."""
     return payloads.join(winners.select("payload_id"), "payload_id", "left_semi")
+
+
+# DuckDB statements of the same decoding over the raw payload tables, used as
+# independent checks. {table} is listing_payloads or bar_payloads.
+
+_LISTING_ELEMENT_OK_SQL = (
+    "(json_type(e) = 'OBJECT' AND coalesce(json_type(e, '$.active') IN ('BOOLEAN', 'NULL'), true) AND "
+    + " AND ".join(f"coalesce(json_type(e, '$.{f}') IN ('VARCHAR', 'NULL'), true)"
+                   for f in schemas.LISTING_STRING_FIELDS) + ")")
+
+_BAR_ELEMENT_OK_SQL = (
+    "(json_type(e) = 'OBJECT' AND "
+    + " AND ".join(f"coalesce(json_type(e, '$.{f}') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'NULL'), true)"
+                   for f in ("o", "h", "l", "c", "v", "vw"))
+    + " AND " + " AND ".join(f"coalesce(json_type(e, '$.{f}') IN ('BIGINT', 'UBIGINT', 'NULL'), true)" for f in ("n", "t"))
+    + ")")
+
+_DECODED_SQL = """
+SELECT *,
+  CASE WHEN http_status <> 200 THEN 'http_error'
+       WHEN body IS NULL OR NOT json_valid(body) THEN 'not_json'
+       WHEN json_type(body) <> 'OBJECT'
+         OR coalesce(json_type(body, '$.results') NOT IN ('ARRAY', 'NULL'), false)
+         OR NOT coalesce(list_bool_and(list_transform(json_extract(body, '$.results[*]'), lambda e: {element_ok})), true)
+       THEN 'bad_type' ELSE 'ok' END AS state,
+  CASE WHEN http_status = 200 AND json_valid(body) AND json_type(body, '$.results') = 'ARRAY'
+       THEN len(json_extract(body, '$.results[*]')) ELSE 0 END AS elements
+FROM {table}
+"""
+
+DECODED_LISTING_SQL = _DECODED_SQL.format(element_ok=_LISTING_ELEMENT_OK_SQL, table="listing_payloads")
+DECODED_BARS_SQL = _DECODED_SQL.format(element_ok=_BAR_ELEMENT_OK_SQL, table="bar_payloads")
+
+LATEST_USABLE_SQL = """
+SELECT object_key, arg_max(payload_id, (fetched_at, payload_id)) AS payload_id, max(fetched_at) AS fetched_at
+FROM ({decoded}) WHERE state = 'ok' AND elements > 0 GROUP BY object_key
+"""
+
+LISTING_ELEMENTS_SQL = """
+SELECT payload_id, object_key, fetched_at,
+  CAST(json_extract(e, '$.active') AS BOOLEAN) AS active,
+  """ + ",\n  ".join(f"json_extract_string(e, '$.{f}') AS {f}" for f in schemas.LISTING_STRING_FIELDS) + """
+FROM (SELECT payload_id, object_key, fetched_at, unnest(json_extract(body, '$.results[*]')) AS e
+      FROM ({decoded}) WHERE state = 'ok')
+"""
+
+BAR_ELEMENTS_SQL = """
+SELECT payload_id, request_id, fetched_at, json_extract_string(body, '$.ticker') AS ticker,
+  DATE '1970-01-01' + CAST(floor(CAST(json_extract(e, '$.t') AS BIGINT) / 86400000) AS INT) AS trade_date,
+  CAST(json_extract(e, '$.o') AS DOUBLE) AS open, CAST(json_extract(e, '$.h') AS DOUBLE) AS high,
+  CAST(json_extract(e, '$.l') AS DOUBLE) AS low, CAST(json_extract(e, '$.c') AS DOUBLE) AS close,
+  CAST(json_extract(e, '$.v') AS DOUBLE) AS volume, CAST(json_extract(e, '$.vw') AS DOUBLE) AS vwap,
+  CAST(json_extract(e, '$.n') AS BIGINT) AS trade_count
+FROM (SELECT payload_id, request_id, fetched_at, body, unnest(json_extract(body, '$.results[*]')) AS e
+      FROM ({decoded}) WHERE state = 'ok')
+"""
+
+LISTING_HISTORY_SQL = LISTING_ELEMENTS_SQL.format(decoded=DECODED_LISTING_SQL)
+BAR_HISTORY_SQL = BAR_ELEMENTS_SQL.format(decoded=DECODED_BARS_SQL)
+
+_WINNERS_LISTING_SQL = LATEST_USABLE_SQL.format(decoded=DECODED_LISTING_SQL)
+_WINNERS_BARS_SQL = LATEST_USABLE_SQL.format(decoded=DECODED_BARS_SQL)
+
+DIMENSION_SQL = ("SELECT " + ", ".join(schemas.LISTING_FIELDS) + f" FROM ({LISTING_HISTORY_SQL}) h "
+                 f"WHERE h.payload_id IN (SELECT payload_id FROM ({_WINNERS_LISTING_SQL}))")
+
+SILVER_BARS_SQL = ("SELECT ticker, trade_date, open, high, low, close, volume, vwap, trade_count "
+                   f"FROM ({BAR_HISTORY_SQL}) h "
+                   f"WHERE h.payload_id IN (SELECT payload_id FROM ({_WINNERS_BARS_SQL}))")
+
+LATEST_PAYLOADS_SQL = (f"SELECT 'listing' AS kind, * FROM ({_WINNERS_LISTING_SQL}) "
+                       f"UNION ALL SELECT 'bars' AS kind, * FROM ({_WINNERS_BARS_SQL})")
+
+QUARANTINE_CORRUPT_PAYLOADS_SQL = (
+    f"SELECT 'listing' AS kind, payload_id, object_key, state AS reason FROM ({DECODED_LISTING_SQL}) "
+    "WHERE state IN ('not_json', 'bad_type') UNION ALL "
+    f"SELECT 'bars' AS kind, payload_id, object_key, state AS reason FROM ({DECODED_BARS_SQL}) "
+    "WHERE state IN ('not_json', 'bad_type')")
+
+CLASSIFY_FETCH_RESPONSES_SQL = """
+SELECT 'listing' AS kind, payload_id,
+  CASE WHEN http_status <> 200 OR body IS NULL OR NOT json_valid(body) THEN 400 ELSE 200 END AS status_code,
+  CASE WHEN http_status <> 200 THEN 'http_error' WHEN body IS NULL OR NOT json_valid(body) THEN 'other_error'
+       ELSE 'ok' END AS reason
+FROM listing_payloads
+UNION ALL
+SELECT 'bars' AS kind, payload_id,
+  CASE WHEN http_status <> 200 OR body IS NULL OR NOT json_valid(body) THEN 400 ELSE 200 END AS status_code,
+  CASE WHEN http_status <> 200 THEN 'http_error' WHEN body IS NULL OR NOT json_valid(body) THEN 'bad_json'
+       ELSE 'ok' END AS reason
+FROM bar_payloads
+"""

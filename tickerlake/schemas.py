@@ -134,3 +134,9 @@ TABLES = {
     "job_run_polls": JOB_RUN_POLLS,
     "bronze_objects": BRONZE_OBJECTS,
 }
+
+# Gold bars: dimension columns less the FIGIs, then the dated bar measures.
+GOLD = T.StructType(
+    [f for f in LISTING_ELEMENT.fields if f.name in GOLD_DIMENSION_COLUMNS]
+    + [f for f in SILVER_BARS.fields if f.name != "ticker"]
+)

@@ -75,3 +75,44 @@ def append(df: DataFrame, path: str, partition_by: str | None = None) -> None:
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.parquet(path)
+
+
+def stage(df: DataFrame, staging_root: str, batch_id: int) -> DataFrame:
+    """Materialise df under staging_root for one batch and read it back.
+
+    Used before overwriting partitions that df itself reads. A retried batch
+    overwrites its own staging folder. Folders starting with `_` are hidden
+    from Parquet readers of the parent table.
+    """
+    path = f"{staging_root.rstrip('/')}/batch_id={batch_id}"
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def bucket_of(key_cols: list[str], buckets: int):
+    return F.pmod(F.xxhash64(*key_cols), F.lit(buckets)).cast("int")
+
+
+def upsert_latest(updates: DataFrame, path: str, key_cols: list[str], order_cols: list[str],
+                  batch_id: int, buckets: int = 64) -> DataFrame:
+    """Keep, per key, the row with the largest order_cols among stored and new rows.
+
+    The table is partitioned by a hash bucket of the key; only buckets that
+    the updates touch are read, merged and overwritten, and a retried batch
+    gives the same table. Returns the rows that won in the touched buckets.
+    """
+    spark = updates.sparkSession
+    data_cols = [c for c in updates.columns]
+    updates = updates.withColumn("bucket", bucket_of(key_cols, buckets))
+    touched = [r.bucket for r in updates.select("bucket").distinct().collect()]
+    stored = read_or_none(spark, path)
+    merged = updates
+    if stored is not None and touched:
+        merged = stored.where(F.col("bucket").isin(touched)).select(*data_cols, "bucket").unionByName(updates)
+    best = F.max(F.struct(*order_cols, *[c for c in data_cols if c not in key_cols + order_cols]))
+    winners = merged.groupBy(*key_cols, "bucket").agg(best.alias("_w"))
+    winners = winners.select(*key_cols, "bucket", *[F.col(f"_w.{c}").alias(c) for c in data_cols
+                                                    if c not in key_cols])
+    staged = stage(winners, f"{path.rstrip('/')}/_staging", batch_id)
+    write_partitions(staged, path, "bucket", spread=1)
+    return staged.drop("bucket")

@@ -1,7 +1,8 @@
 """Trade prints: deduplication, daily bars and feed-quality reports.
 
-Copies of a print share its trade_id and are identical, so deduplication hashes
-on trade_id alone: that shuffle is balanced however skewed the tickers are.
+Copies of a print share its trade_id and are identical, so deduplication is a
+distinct over the needed columns: its shuffle hashes whole rows, which keeps
+it balanced however skewed the tickers are.
 Every later aggregation is algebraic (min, max, sum, count, min_by, max_by)
 and runs partially on the map side before its shuffle.
 """
@@ -16,8 +17,15 @@ from tickerlake.sources import payloads as P
 
 
 def clean_trades(trades: DataFrame) -> DataFrame:
-    """One row per distinct trade_id, all columns unchanged."""
-    return trades.dropDuplicates(["trade_id"])
+    """One row per distinct trade_id, all columns unchanged.
+
+    Copies of a trade_id are identical rows, so a distinct over the selected
+    columns keeps exactly one per trade_id. Distinct is a hash aggregation
+    with no buffers (map-side combine, then a shuffle hashed on the whole row,
+    where copies meet), unlike keeping the first of each column by trade_id,
+    which needs a sort.
+    """
+    return trades.distinct()
 
 
 def daily_bars(trades: DataFrame) -> DataFrame:

@@ -39,15 +39,16 @@ _STRING_FIELD_NOT_STRING = (
 
 
 def _state(http_status: Column, body: Column, doc: Column, extra_bad: Column) -> Column:
-    parsed = parse_json_or_null(body).isNotNull()
+    """The decode state. A document that decoded cleanly is ok at once; only a
+    failed one is parsed a second time, to tell not_json from bad_type."""
     elements_ok = F.coalesce(
         ~F.exists(doc["results"], lambda e: e.isNull()), F.lit(True))
+    decoded = doc.isNotNull() & doc[schemas.CORRUPT_COLUMN].isNull() & ~extra_bad & elements_ok
     return (
         F.when(http_status != 200, F.lit("http_error"))
-        .when(body.isNull() | ~parsed, F.lit("not_json"))
-        .when(doc.isNull() | doc[schemas.CORRUPT_COLUMN].isNotNull() | extra_bad
-              | ~elements_ok, F.lit("bad_type"))
-        .otherwise(F.lit("ok"))
+        .when(decoded, F.lit("ok"))
+        .when(parse_json_or_null(body).isNull(), F.lit("not_json"))
+        .otherwise(F.lit("bad_type"))
     )
 
 

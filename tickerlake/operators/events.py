@@ -79,6 +79,19 @@ def dispatch_bronze_events(events: DataFrame,
                           F.coalesce(r, reason).alias("route"))
 
 
+
+def encode_fetch_events(payloads: DataFrame, rule: tuple[str, str] = settings.BARS_FETCHED) -> DataFrame:
+    """One fetch-done event per landed payload, its detail as compact JSON text.
+
+    The detail carries the fetch status (success or error) and the bronze key
+    the payload was stored under; NULL values are written as null.
+    """
+    status = F.when(F.col("http_status") == 200, F.lit("success")).otherwise(F.lit("error"))
+    detail = F.to_json(F.struct(status.alias("status"), F.col("object_key").alias("s3_key")),
+                       {"ignoreNullFields": "false"})
+    return payloads.select("payload_id", F.lit(rule[0]).alias("source"),
+                           F.lit(rule[1]).alias("detail_type"), detail.alias("detail"))
+
 # DuckDB statements of the same results over the raw `bus_events` table, used
 # as independent checks of the operators above.
 

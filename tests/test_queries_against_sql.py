@@ -60,6 +60,7 @@ CHECKED = [
     (Q.latest_payloads, P.LATEST_PAYLOADS_SQL),
     (Q.quarantine_corrupt_payloads, P.QUARANTINE_CORRUPT_PAYLOADS_SQL),
     (Q.decode_event_details, E.DECODE_EVENT_DETAILS_SQL),
+    (Q.encode_fetch_events, E.ENCODE_FETCH_EVENTS_SQL),
     (Q.match_events, E.MATCH_EVENTS_SQL),
     (Q.terminal_events, E.TERMINAL_EVENTS_SQL),
     (Q.route_by_suffix, E.ROUTE_BY_SUFFIX_SQL),

@@ -56,8 +56,8 @@ def test_fetch_land_and_stream_bronze(spark, scratch_dir):
     assert spark.sql("SELECT count(*) AS n FROM bronze_rows").first().n == 4
 
     events = E.encode_fetch_events(landed).collect()
-    details = sorted(json.loads(r.detail)["status"] for r in events)
-    assert details == ["error", "error", "success", "success"]
+    assert [json.loads(r.detail) for r in events] == [
+        {"status": "success", "s3_key": "bronzeLayer/AAAuserData.json"}] * 2
 
 
 def test_list_objects_skips_hidden_and_empty(spark, scratch_dir):

@@ -81,16 +81,18 @@ def dispatch_bronze_events(events: DataFrame,
 
 
 def encode_fetch_events(payloads: DataFrame, rule: tuple[str, str] = settings.BARS_FETCHED) -> DataFrame:
-    """One fetch-done event per landed payload, its detail as compact JSON text.
+    """The fetch-done event each successfully landed payload announces.
 
-    The detail carries the fetch status (success or error) and the bronze key
-    the payload was stored under; NULL values are written as null.
+    A fetch handler stores the payload and announces it only when the
+    provider answered HTTP 200 with parseable JSON; failed fetches announce
+    nothing. The detail is compact JSON: {"status": "success", "s3_key": key}.
     """
-    status = F.when(F.col("http_status") == 200, F.lit("success")).otherwise(F.lit("error"))
-    detail = F.to_json(F.struct(status.alias("status"), F.col("object_key").alias("s3_key")),
+    landed = payloads.where((F.col("http_status") == 200) & parse_json_or_null(F.col("body")).isNotNull())
+    detail = F.to_json(F.struct(F.lit("success").alias("status"), F.col("object_key").alias("s3_key")),
                        {"ignoreNullFields": "false"})
-    return payloads.select("payload_id", F.lit(rule[0]).alias("source"),
-                           F.lit(rule[1]).alias("detail_type"), detail.alias("detail"))
+    return landed.select("payload_id", F.lit(rule[0]).alias("source"),
+                         F.lit(rule[1]).alias("detail_type"), detail.alias("detail"))
+
 
 # DuckDB statements of the same results over the raw `bus_events` table, used
 # as independent checks of the operators above.
@@ -144,3 +146,13 @@ FROM ({DECODED_EVENTS_SQL})
 WHERE (source = 'app.listing_fetcher' AND detail_type = 'ListingFetched')
    OR (source = 'app.bars_fetcher' AND detail_type = 'BarsFetched')
 """
+
+ENCODE_FETCH_EVENTS_SQL = """
+SELECT 'listing' AS kind, payload_id, 'app.listing_fetcher' AS source, 'ListingFetched' AS detail_type,
+       CAST(json_object('status', 'success', 's3_key', object_key) AS VARCHAR) AS detail
+FROM listing_payloads WHERE http_status = 200 AND coalesce(json_valid(body), false)
+UNION ALL
+SELECT 'bars' AS kind, payload_id, 'app.bars_fetcher' AS source, 'BarsFetched' AS detail_type,
+       CAST(json_object('status', 'success', 's3_key', object_key) AS VARCHAR) AS detail
+FROM bar_payloads WHERE http_status = 200 AND coalesce(json_valid(body), false)
+"""

@@ -6,6 +6,7 @@ compose the operators; jobs that also write the lake are in plans.jobs.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickerlake import settings
 from tickerlake.operators import bars as B
@@ -307,6 +308,15 @@ def decode_event_details(spark: SparkSession, tables_dir: str) -> DataFrame:
     return E.decode_event_details(_events(spark, tables_dir))
 
 
+def encode_fetch_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fetch-done event every successfully landed payload announces."""
+    listing, bars = _payload_tables(spark, tables_dir)
+    return (E.encode_fetch_events(listing, settings.LISTING_FETCHED)
+            .select(F.lit("listing").alias("kind"), "*")
+            .unionByName(E.encode_fetch_events(bars, settings.BARS_FETCHED)
+                         .select(F.lit("bars").alias("kind"), "*")))
+
+
 def match_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bus events matching a rule on source and detail type together."""
     return E.match_events(_events(spark, tables_dir))

@@ -168,6 +168,15 @@ def payload_stream(listing: DataFrame, bars: DataFrame) -> DataFrame:
     return lst.unionByName(brs)
 
 
+def _without_rows(tickers: DataFrame, rows: DataFrame) -> list[str]:
+    """Tickers of `tickers` with no row in `rows`: partitions to empty.
+
+    Only these names reach the driver, usually none or a handful per batch.
+    """
+    missing = tickers.join(rows.select("ticker").distinct(), "ticker", "left_anti")
+    return [r.ticker for r in missing.collect()]
+
+
 def _refresh_batch(batch: DataFrame, batch_id: int, target: Lake) -> None:
     spark = batch.sparkSession
     winners_store = target.path("state/winning_payloads")
@@ -220,28 +229,28 @@ def _refresh_batch(batch: DataFrame, batch_id: int, target: Lake) -> None:
     if changed_old is not None:
         affected = affected.unionByName(
             changed_old.where(F.col("kind") == "bars").select(F.col("old_ticker").alias("ticker")))
-    affected = affected.where(F.col("ticker").isNotNull()).distinct()
-    affected_list = [r.ticker for r in affected.collect()]
-    if affected_list:
-        docs = (winners.where((F.col("kind") == "bars") & F.col("doc_ticker").isin(affected_list))
+    affected = lake.stage(affected.where(F.col("ticker").isNotNull()).distinct(),
+                          f"{target.path('state/affected_tickers')}", batch_id)
+    any_affected = not lake.is_empty(affected)
+    if any_affected:
+        docs = (winners.where(F.col("kind") == "bars")
+                .join(affected.withColumnRenamed("ticker", "doc_ticker"), "doc_ticker", "left_semi")
                 .select("payload_id", "object_key", "fetched_at", F.lit(200).alias("http_status"), "body"))
         silver = B._bar_rows(P.decode_bars(docs).where(F.col("state") == "ok"))
         lake.write_partitions(silver, target.silver_bars, "ticker")
-        present = {r.ticker for r in silver.select("ticker").distinct().collect()}
         lake.empty_partitions(spark, target.silver_bars, "ticker",
-                              [t for t in affected_list if t not in present], schemas.SILVER_BARS)
+                              _without_rows(affected, silver), schemas.SILVER_BARS)
 
     # Gold: every stored ticker when the dimension changed, else the affected ones.
     dimension = lake.read_or_none(spark, target.dimension, schemas.DIMENSION)
     stored_silver = lake.read_or_none(spark, target.silver_bars, schemas.SILVER_BARS)
-    if dimension is not None and stored_silver is not None and (dimension_changed or affected_list):
-        scope = stored_silver if dimension_changed else stored_silver.where(F.col("ticker").isin(affected_list))
+    if dimension is not None and stored_silver is not None and (dimension_changed or any_affected):
+        scope = stored_silver if dimension_changed else stored_silver.join(affected, "ticker", "left_semi")
         scope = lake.stage(scope, f"{target.silver_bars}/_staging", batch_id)
         gold = B.gold_bars(dimension, scope)
         lake.write_partitions(gold, target.gold_bars, "ticker")
-        in_scope = {r.ticker for r in scope.select("ticker").distinct().collect()}
-        with_gold = {r.ticker for r in gold.select("ticker").distinct().collect()}
-        lake.empty_partitions(spark, target.gold_bars, "ticker", sorted(in_scope - with_gold), schemas.GOLD)
+        lake.empty_partitions(spark, target.gold_bars, "ticker",
+                              _without_rows(scope.select("ticker").distinct(), gold), schemas.GOLD)
     batch.unpersist()
 
 

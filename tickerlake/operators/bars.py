@@ -11,8 +11,12 @@ from tickerlake.sources import payloads as P
 SILVER_COLUMNS = [f.name for f in schemas.SILVER_BARS.fields]
 
 
-def _bar_rows(decoded: DataFrame, *keep: str) -> DataFrame:
-    """One row per bar of each decoded document, renamed and dated."""
+def bar_rows(decoded: DataFrame, *keep: str) -> DataFrame:
+    """One row per bar of each decoded document, renamed and dated.
+
+    The document's ticker is carried onto every bar; a document without
+    results gives no row.
+    """
     bars = decoded.select(*keep, F.col("doc_ticker").alias("ticker"), F.inline("results"))
     return bars.select(
         *keep,
@@ -43,13 +47,13 @@ def chosen_documents(bar_payloads: DataFrame) -> tuple[DataFrame, DataFrame]:
 def load_bars_silver(bar_payloads: DataFrame) -> DataFrame:
     """Silver bars: every bar of the latest usable non-empty document per key."""
     _, decoded = chosen_documents(bar_payloads)
-    return _bar_rows(decoded)
+    return bar_rows(decoded)
 
 
 def bar_history(bar_payloads: DataFrame) -> DataFrame:
     """Every bar of every usable document ever fetched, with its fetch."""
     decoded = P.decode_bars(bar_payloads).where(F.col("state") == "ok")
-    return _bar_rows(decoded, "payload_id", "request_id", "fetched_at")
+    return bar_rows(decoded, "payload_id", "request_id", "fetched_at")
 
 
 def distinct_tickers(silver: DataFrame) -> DataFrame:

@@ -86,7 +86,7 @@ def refresh_ticker_listing(listing_payloads: DataFrame, target: Lake) -> bool:
     dimension = L.refresh_ticker_listing(listing_payloads)
     if lake.is_empty(dimension):
         return False
-    lake.write_snapshot(dimension, target.dimension)
+    lake.write_snapshot(schemas.conform(dimension, schemas.DIMENSION), target.dimension)
     return True
 
 
@@ -102,7 +102,7 @@ def load_bars(bar_payloads: DataFrame, target: Lake, run_id: str,
     spark = bar_payloads.sparkSession
     quarantine_payloads(P.decode_bars(bar_payloads), "bars", target)
     winners, decoded = B.chosen_documents(bar_payloads)
-    silver = B._bar_rows(decoded).where(F.col("ticker").isNotNull())
+    silver = schemas.conform(B.bar_rows(decoded).where(F.col("ticker").isNotNull()), schemas.SILVER_BARS)
     if lake.is_empty(silver):
         return False
     lake.write_partitions(silver, target.silver_bars, "ticker")
@@ -113,7 +113,7 @@ def load_bars(bar_payloads: DataFrame, target: Lake, run_id: str,
     loaded = winners.select(F.col("doc_ticker").alias("ticker")).where(F.col("ticker").isNotNull()).distinct()
     stored_silver = (spark.read.schema(schemas.SILVER_BARS).parquet(target.silver_bars)
                      .join(loaded, "ticker", "left_semi"))
-    gold = B.gold_bars(dimension, stored_silver, max_broadcast_rows)
+    gold = schemas.conform(B.gold_bars(dimension, stored_silver, max_broadcast_rows), schemas.GOLD)
     lake.write_partitions(gold, target.gold_bars, "ticker")
 
     listed = dimension.select("ticker").where(F.col("ticker").isNotNull()).distinct()

@@ -133,7 +133,7 @@ def ticker_load_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per loaded ticker: document used, silver and gold rows, listed or not."""
     bar_payloads = read_table(spark, tables_dir, "bar_payloads")
     winners, decoded = B.chosen_documents(bar_payloads)
-    silver = B._bar_rows(decoded)
+    silver = B.bar_rows(decoded)
     dimension = _dimension(spark, tables_dir)
     gold = B.gold_bars(dimension, silver)
     return B.ticker_load_ledger(winners, silver, gold, dimension)

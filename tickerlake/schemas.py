@@ -140,3 +140,12 @@ GOLD = T.StructType(
     [f for f in LISTING_ELEMENT.fields if f.name in GOLD_DIMENSION_COLUMNS]
     + [f for f in SILVER_BARS.fields if f.name != "ticker"]
 )
+
+
+def conform(df, schema: T.StructType):
+    """Impose a declared schema on df by column name: order, types, nullability.
+
+    Columns are matched by name (never by position), integer columns widen to
+    the declared numeric type, and a declared column df lacks is an error.
+    """
+    return df.to(schema)

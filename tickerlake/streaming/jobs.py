@@ -236,7 +236,7 @@ def _refresh_batch(batch: DataFrame, batch_id: int, target: Lake) -> None:
         docs = (winners.where(F.col("kind") == "bars")
                 .join(affected.withColumnRenamed("ticker", "doc_ticker"), "doc_ticker", "left_semi")
                 .select("payload_id", "object_key", "fetched_at", F.lit(200).alias("http_status"), "body"))
-        silver = B._bar_rows(P.decode_bars(docs).where(F.col("state") == "ok"))
+        silver = B.bar_rows(P.decode_bars(docs).where(F.col("state") == "ok"))
         lake.write_partitions(silver, target.silver_bars, "ticker")
         lake.empty_partitions(spark, target.silver_bars, "ticker",
                               _without_rows(affected, silver), schemas.SILVER_BARS)

@@ -72,7 +72,8 @@ def route_by_suffix(events: DataFrame) -> DataFrame:
 def dispatch_bronze_events(events: DataFrame,
                            rules: Iterable[tuple[str, str]] = settings.FETCH_DONE_RULES) -> DataFrame:
     """Each distinct fetch-done event with the job its key launches, or why not."""
-    fetched = match_events(events, rules).dropDuplicates(["event_id"])
+    # Deliveries of one event_id are identical rows, so a (hash) distinct keeps one.
+    fetched = match_events(events, rules).distinct()
     decoded = detail_fields(fetched, ("s3_key",))
     r, reason = route(F.col("s3_key"))
     return decoded.select("event_id", "event_time", "s3_key",

@@ -43,10 +43,11 @@ def _start(stream: DataFrame, batch_fn: Callable[[DataFrame, int], None], checkp
 def append_new_rows(batch: DataFrame, store: str, key: str, partition_col: str) -> DataFrame:
     """Append the batch's rows whose key is not stored yet; returns what was new.
 
-    Copies of a row share its partition value, so only the partitions the
-    batch touches are read for the check.
+    Rows sharing a key must be identical copies (a hash distinct keeps one).
+    Copies share their partition value, so only the partitions the batch
+    touches are read for the check.
     """
-    batch = batch.dropDuplicates([key])
+    batch = batch.distinct()
     values = [r[0] for r in batch.select(partition_col).distinct().collect()]
     stored = lake.read_or_none(batch.sparkSession, store)
     if stored is not None and values:

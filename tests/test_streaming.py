@@ -9,7 +9,7 @@ import os
 import pyarrow.parquet as pq
 import pytest
 
-from tests.compare import normalized
+from tests.compare import assert_same_rows, duck, normalized
 from tickerlake import schemas
 from tickerlake.plans import jobs, queries as Q
 from tickerlake.sources import lake
@@ -106,10 +106,7 @@ def test_run_notifications_stream_keeps_one_row_per_run(spark, scratch_dir, odd)
         _stream(spark, land, "bus_events"), f"{scratch_dir}/o", f"{scratch_dir}/ckpt", True))
     cols = ["job_run_id", "job_name", "state", "event_id", "subject", "message"]
     stored = spark.read.parquet(f"{scratch_dir}/o").select(*cols)
-    events = spark.read.parquet(f"{odd}/bus_events.parquet")
-    from tickerlake.operators import events as E
-    expected = S.notification_rows(E.terminal_events(events)).select(*cols)
-    _same(stored, expected)
+    assert_same_rows(stored, duck(odd), S.STREAM_RUN_NOTIFICATIONS_SQL)
     assert stored.count() == stored.select("job_run_id").distinct().count()
 
 

@@ -342,3 +342,18 @@ def stream_lake_refresh_query(spark: SparkSession, tables_dir: str) -> DataFrame
     if gold is None:
         return spark.createDataFrame([], schemas.GOLD).select(*schemas.GOLD_COLUMNS)
     return gold.select(*schemas.GOLD_COLUMNS)
+
+
+# DuckDB statement of the notification outbox over the raw `bus_events`
+# table, used as an independent check of run_notifications_stream.
+
+STREAM_RUN_NOTIFICATIONS_SQL = f"""
+WITH t AS (
+  SELECT DISTINCT event_id, event_time, job_run_id, job_name, state
+  FROM ({E.TERMINAL_EVENTS_SQL}) WHERE job_run_id IS NOT NULL),
+l AS (SELECT job_run_id, arg_max(event_id, (event_time, event_id)) AS event_id FROM t GROUP BY job_run_id)
+SELECT t.job_run_id, t.job_name, t.state, t.event_id, 'ETL Job Notification' AS subject,
+       'ETL job ''' || coalesce(t.job_name, 'None') || ''' completed with status: '
+         || coalesce(t.state, 'None') || '.' AS message
+FROM t JOIN l ON l.job_run_id = t.job_run_id AND l.event_id = t.event_id
+"""

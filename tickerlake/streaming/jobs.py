@@ -98,7 +98,7 @@ def daily_bars_stream(trades: DataFrame, clean_store: str, bars_store: str, chec
                         .select(*fresh.columns))
                 fresh = kept.unionByName(fresh)
             staged = lake.stage(fresh, f"{bars_store}/_staging", batch_id)
-            lake.write_partitions(staged, bars_store, "trade_date")
+            lake.write_partitions(staged, bars_store, "trade_date", spread=1)
         batch.unpersist()
     return _start(trades, batch_fn, checkpoint, available_now)
 

@@ -18,14 +18,12 @@ def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return float(f"{v:.9g}")
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return v
+    if isinstance(v, float) and math.isnan(v):
+        return "nan"
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dict):
@@ -33,18 +31,32 @@ def _norm(v):
     return v
 
 
-def _key(row):
-    return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
+def _sort_key(row):
+    """Rows sort by their values with floats cut to 6 significant digits."""
+    return repr(tuple(float(f"{x:.6g}") if isinstance(x, float) else x for x in row))
 
 
 def normalized(rows):
     out = [tuple(_norm(x) for x in r) for r in rows]
-    return sorted(out, key=lambda r: repr(r))
+    return sorted(out, key=_sort_key)
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def same_rows(actual, expected) -> list:
+    """Pairs of differing rows after an order-insensitive alignment."""
+    return [(a, e) for a, e in zip(actual, expected) if not _close(a, e)]
 
 
 def assert_same_rows(spark_df, con, sql):
     expected = normalized(con.sql(sql).fetchall())
     actual = normalized([tuple(r) for r in spark_df.collect()])
     assert len(actual) == len(expected), f"row count {len(actual)} != {len(expected)}"
-    diffs = [(a, e) for a, e in zip(actual, expected) if a != e]
+    diffs = same_rows(actual, expected)
     assert not diffs, f"{len(diffs)} rows differ, first: {diffs[:2]}"

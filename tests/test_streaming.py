@@ -9,7 +9,7 @@ import os
 import pyarrow.parquet as pq
 import pytest
 
-from tests.compare import assert_same_rows, duck, normalized
+from tests.compare import assert_same_rows, duck, normalized, same_rows
 from tickerlake import schemas
 from tickerlake.plans import jobs, queries as Q
 from tickerlake.sources import lake
@@ -55,7 +55,9 @@ def _run_twice(spark, paths, start_query):
 
 
 def _same(a, b):
-    assert normalized([tuple(r) for r in a.collect()]) == normalized([tuple(r) for r in b.collect()])
+    got, want = normalized([tuple(r) for r in a.collect()]), normalized([tuple(r) for r in b.collect()])
+    assert len(got) == len(want)
+    assert not same_rows(got, want)
 
 
 @pytest.fixture()

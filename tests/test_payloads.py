@@ -90,3 +90,29 @@ def test_classify_ignores_types(spark):
            for r in PR.classify_fetch_responses(listing, bars).collect()}
     assert got == {("bars", 1): (200, "ok"), ("bars", 2): (400, "bad_json"),
                    ("listing", 3): (400, "other_error")}
+
+
+def test_strict_json_edges(spark):
+    rows = [
+        bar_row(1, "A", [], body='{"ticker": "A", "results": [{"c": 1}]} trailing text'),
+        bar_row(2, "A", [], body='{"ticker": "A", "results": [{"c": 1}]}{"ticker": "B"}'),
+        bar_row(3, "A", [], body="{'ticker': 'A', 'results': [{'c': 1}]}"),
+        bar_row(4, "A", [], body='{"ticker": "A", "ticker": "A", "results": [{"c": 1}]}'),
+        bar_row(5, "A", [], body='  {"ticker": "A", "results": [{"c": 1}]}\n'),
+    ]
+    # Bodies above are made up; the first three are not JSON on purpose.
+    states = _states(P.decode_bars(bar_frame(spark, rows)))
+    assert states == {1: "not_json", 2: "not_json", 3: "not_json", 4: "ok", 5: "ok"}
+
+
+def test_event_detail_must_be_one_json_object(spark):
+    import datetime as dt
+    from tickerlake.operators import events as E
+    t = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    # Made-up events with broken details on purpose.
+    rows = [(1, t, "s", "d", '{"s3_key": "k", "state": 5}'), (2, t, "s", "d", '{"s3_key": "k"} junk'),
+            (3, t, "s", "d", '["k"]'), (4, t, "s", "d", None), (5, t, "s", "d", '{"s3_key": ""}')]
+    df = spark.createDataFrame(rows, "event_id long, event_time timestamp, source string, detail_type string, detail string")
+    got = {r.event_id: (r.detail_ok, r.s3_key, r.state) for r in E.decode_event_details(df).collect()}
+    assert got == {1: (True, "k", None), 2: (False, None, None), 3: (False, None, None),
+                   4: (False, None, None), 5: (True, "", None)}

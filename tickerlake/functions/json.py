@@ -2,6 +2,36 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+# Strict JSON: Spark's reader would otherwise accept single-quoted strings and
+# unquoted NaN/Infinity, which JSON does not allow.
+STRICT_JSON_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def _wrapped(text: Column) -> Column:
+    return F.concat(F.lit("["), text, F.lit("]"))
+
+
+def is_json_text(text: Column | str) -> Column:
+    """True when the text is exactly one valid JSON value (NULL gives false).
+
+    The text is read as the only element of a JSON array: text that is not
+    JSON, or holds more than one value, or has anything after its value,
+    does not give an array of exactly one element. Repeated object keys are
+    valid JSON and pass.
+    """
+    c = F.col(text) if isinstance(text, str) else text
+    values = F.from_json(_wrapped(c), T.ArrayType(T.StringType()), STRICT_JSON_OPTIONS)
+    return F.coalesce(F.size(values) == 1, F.lit(False))
+
+
+def nothing_after_value(text: Column) -> Column:
+    """For text whose first JSON value already parsed: no second value or junk follows.
+
+    A tokenizer pass that builds nothing, cheaper than a second decode.
+    """
+    return F.coalesce(F.json_array_length(_wrapped(text)) == 1, F.lit(False))
 
 
 def parse_json_or_null(text: Column | str) -> Column:
@@ -15,6 +45,12 @@ def is_json_object(v: Column) -> Column:
     return F.coalesce(F.schema_of_variant(v).startswith("OBJECT<"), F.lit(False))
 
 
+def is_json_object_text(text: Column | str) -> Column:
+    """True when the text is exactly one valid JSON value and that value is an object."""
+    c = F.col(text) if isinstance(text, str) else text
+    return is_json_text(c) & F.coalesce(F.ltrim(c).startswith("{"), F.lit(False))
+
+
 def string_field(v: Column, name: str) -> Column:
     """A top-level field of a JSON object when it is a JSON string, else NULL.
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerlake import settings
-from tickerlake.functions.json import is_json_object, parse_json_or_null, string_field
+from tickerlake.functions.json import is_json_object_text, is_json_text, parse_json_or_null, string_field
 
 DETAIL_FIELDS = ("status", "s3_key", "job_name", "job_run_id", "state")
 
@@ -14,7 +14,7 @@ DETAIL_FIELDS = ("status", "s3_key", "job_name", "job_run_id", "state")
 def detail_fields(df: DataFrame, fields: Iterable[str] = DETAIL_FIELDS) -> DataFrame:
     """Adds each named detail field (a JSON string, else NULL) and detail_ok."""
     v = parse_json_or_null(F.col("detail"))
-    out = df.withColumn("_v", v).withColumn("detail_ok", is_json_object(F.col("_v")))
+    out = df.withColumn("_v", v).withColumn("detail_ok", is_json_object_text(F.col("detail")))
     for name in fields:
         out = out.withColumn(name, F.when(F.col("detail_ok"), string_field(F.col("_v"), name)))
     return out.drop("_v")
@@ -88,7 +88,7 @@ def encode_fetch_events(payloads: DataFrame, rule: tuple[str, str] = settings.BA
     provider answered HTTP 200 with parseable JSON; failed fetches announce
     nothing. The detail is compact JSON: {"status": "success", "s3_key": key}.
     """
-    landed = payloads.where((F.col("http_status") == 200) & parse_json_or_null(F.col("body")).isNotNull())
+    landed = payloads.where((F.col("http_status") == 200) & is_json_text(F.col("body")))
     detail = F.to_json(F.struct(F.lit("success").alias("status"), F.col("object_key").alias("s3_key")),
                        {"ignoreNullFields": "false"})
     return landed.select("payload_id", F.lit(rule[0]).alias("source"),

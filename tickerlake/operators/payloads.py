@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerlake.functions.json import parse_json_or_null
+from tickerlake.functions.json import is_json_text
 from tickerlake.sources import payloads as P
 
 
@@ -13,7 +13,7 @@ def classify_fetch_responses(listing_payloads: DataFrame, bar_payloads: DataFram
     Only parseability counts here, not the types inside the JSON.
     """
     def classify(df: DataFrame, kind: str, unparsed_reason: str) -> DataFrame:
-        parsed = parse_json_or_null(F.col("body")).isNotNull()
+        parsed = is_json_text(F.col("body"))
         reason = (F.when(F.col("http_status") != 200, F.lit("http_error"))
                   .when(~parsed, F.lit(unparsed_reason))
                   .otherwise(F.lit("ok")))

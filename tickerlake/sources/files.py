@@ -23,6 +23,7 @@ def json_scan(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame
           .option("mode", "PERMISSIVE")
           .option("columnNameOfCorruptRecord", schemas.CORRUPT_COLUMN)
           .option("allowNonNumericNumbers", "false")
+          .option("allowSingleQuotes", "false")
           .json(path))
     # The corrupt column is only populated when the parse is kept whole.
     return df.persist()

@@ -21,13 +21,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerlake import schemas
-from tickerlake.functions.json import parse_json_or_null
+from tickerlake.functions.json import is_json_text, nothing_after_value
 
 JSON_OPTIONS = {
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": schemas.CORRUPT_COLUMN,
-    # A quoted "NaN" is a string, not a number.
+    # A quoted "NaN" is a string, not a number, and JSON strings use double quotes.
     "allowNonNumericNumbers": "false",
+    "allowSingleQuotes": "false",
 }
 
 # A listing element's text field must hold a JSON string or null. Spark's JSON
@@ -46,8 +47,8 @@ def _state(http_status: Column, body: Column, doc: Column, extra_bad: Column) ->
     decoded = doc.isNotNull() & doc[schemas.CORRUPT_COLUMN].isNull() & ~extra_bad & elements_ok
     return (
         F.when(http_status != 200, F.lit("http_error"))
-        .when(decoded, F.lit("ok"))
-        .when(parse_json_or_null(body).isNull(), F.lit("not_json"))
+        .when(decoded & nothing_after_value(body), F.lit("ok"))
+        .when(~is_json_text(body), F.lit("not_json"))
         .otherwise(F.lit("bad_type"))
     )
 

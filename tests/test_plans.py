@@ -53,3 +53,13 @@ def test_stored_silver_read_prunes_partitions(spark, scratch_dir):
     assert "PartitionFilters: [isnotnull(ticker" in text and "(ticker#" in text
     assert "PushedFilters: [IsNotNull(trade_date), GreaterThanOrEqual(trade_date" in text
     assert B.bars_in_range(silver, "QVRN", "2024-01-01", "2024-06-30").count() == 1
+
+
+def test_recommended_settings_respect_launch_settings(spark):
+    from tickerlake.session import apply_recommended
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    apply_recommended(spark, {"spark.sql.shuffle.partitions": "999",
+                              "spark.sql.optimizer.windowGroupLimitThreshold": "5000"})
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before  # set at launch, kept
+    assert spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold") == "5000"
+    spark.conf.unset("spark.sql.optimizer.windowGroupLimitThreshold")

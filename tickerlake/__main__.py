@@ -15,6 +15,7 @@ import inspect
 from pyspark.sql import SparkSession
 
 from tickerlake.plans import jobs, queries
+from tickerlake.session import apply_recommended
 from tickerlake.sources.tables import read_table
 from tickerlake.streaming import jobs as stream_jobs
 
@@ -44,6 +45,7 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"tickerlake-{args.command}").getOrCreate()
+    apply_recommended(spark)
     if args.command == "refresh-listing":
         changed = jobs.refresh_ticker_listing(read_table(spark, args.tables, "listing_payloads"),
                                               jobs.Lake(args.lake))

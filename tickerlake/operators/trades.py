@@ -68,11 +68,13 @@ def approx_distinct_tickers_per_day(trades: DataFrame, rsd: float = 0.01) -> Dat
                  F.count(F.lit(1)).alias("prints")))
 
 
-def approx_price_quantiles(trades: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def approx_price_quantiles(trades: DataFrame, accuracy: int = 1_000) -> DataFrame:
     """Per ticker and UTC day: exact prints, approximate median and 95th-percentile price.
 
     percentile_approx keeps a mergeable quantile summary per group, so the
-    aggregation is partial on the map side; rank error is at most 1/accuracy.
+    aggregation is partial on the map side. Its rank error is at most
+    1/accuracy of the group (0.1% by default, well inside a 1% allowance),
+    and groups smaller than `accuracy` are answered exactly.
     """
     prints = clean_trades(trades.select("trade_id", "ticker", "traded_at", "price"))
     q = F.percentile_approx("price", [0.5, 0.95], accuracy)

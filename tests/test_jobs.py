@@ -101,3 +101,28 @@ def test_clean_trades_partitioned_by_date(spark, scratch_dir, data_root):
     assert "trade_date" in stored.columns
     assert stored.count() == trades.select("trade_id").distinct().count()
     assert stored.groupBy("trade_id").count().where(F.col("count") > 1).count() == 0
+
+
+def test_jobs_on_dirty_tables_store_what_queries_return(spark, scratch_dir, data_root):
+    from tests.compare import normalized, same_rows
+    from tickerlake.plans import queries as Q
+
+    odd = f"{data_root}/odd"
+    target = jobs.Lake(scratch_dir)
+    assert jobs.refresh_ticker_listing(spark.read.parquet(f"{odd}/listing_payloads.parquet"), target)
+    assert jobs.load_bars(spark.read.parquet(f"{odd}/bar_payloads.parquet"), target, "run1")
+
+    def same(a, b):
+        got, want = normalized([tuple(r) for r in a.collect()]), normalized([tuple(r) for r in b.collect()])
+        assert len(got) == len(want) and not same_rows(got, want)
+
+    silver_cols = [f.name for f in schemas.SILVER_BARS.fields]
+    same(spark.read.schema(schemas.SILVER_BARS).parquet(target.silver_bars).select(*silver_cols),
+         Q.load_bars_silver(spark, odd).where(F.col("ticker").isNotNull()))
+    same(_stored_gold(spark, target).select(*schemas.GOLD_COLUMNS), Q.gold_bars(spark, odd))
+    same(spark.read.parquet(target.dimension), Q.refresh_ticker_listing(spark, odd))
+    ledger = spark.read.parquet(target.load_ledger).drop("run_id")
+    same(ledger.select("ticker", "payload_id", "silver_rows", "gold_rows", "listed"),
+         Q.ticker_load_ledger(spark, odd))
+    quarantined = spark.read.parquet(target.quarantine).select("kind", "payload_id", "object_key", "reason")
+    same(quarantined, Q.quarantine_corrupt_payloads(spark, odd))

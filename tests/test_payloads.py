@@ -111,8 +111,9 @@ def test_event_detail_must_be_one_json_object(spark):
     t = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
     # Made-up events with broken details on purpose.
     rows = [(1, t, "s", "d", '{"s3_key": "k", "state": 5}'), (2, t, "s", "d", '{"s3_key": "k"} junk'),
-            (3, t, "s", "d", '["k"]'), (4, t, "s", "d", None), (5, t, "s", "d", '{"s3_key": ""}')]
+            (3, t, "s", "d", '["k"]'), (4, t, "s", "d", None), (5, t, "s", "d", '{"s3_key": ""}'),
+            (6, t, "s", "d", '{"s3_key": "a", "s3_key": "b"}')]
     df = spark.createDataFrame(rows, "event_id long, event_time timestamp, source string, detail_type string, detail string")
     got = {r.event_id: (r.detail_ok, r.s3_key, r.state) for r in E.decode_event_details(df).collect()}
     assert got == {1: (True, "k", None), 2: (False, None, None), 3: (False, None, None),
-                   4: (False, None, None), 5: (True, "", None)}
+                   4: (False, None, None), 5: (True, "", None), 6: (True, "b", None)}

@@ -34,15 +34,6 @@ def nothing_after_value(text: Column) -> Column:
     return F.coalesce(F.json_array_length(_wrapped(text)) == 1, F.lit(False))
 
 
-def parse_json_or_null(text: Column | str) -> Column:
-    """The text as a VARIANT, or NULL when it is NULL or not valid JSON."""
-    c = F.col(text) if isinstance(text, str) else text
-    return F.try_parse_json(c)
-
-
-def is_json_object(v: Column) -> Column:
-    """True when a VARIANT holds a JSON object; false for NULL and other kinds."""
-    return F.coalesce(F.schema_of_variant(v).startswith("OBJECT<"), F.lit(False))
 
 
 def is_json_object_text(text: Column | str) -> Column:
@@ -51,11 +42,18 @@ def is_json_object_text(text: Column | str) -> Column:
     return is_json_text(c) & F.coalesce(F.ltrim(c).startswith("{"), F.lit(False))
 
 
-def string_field(v: Column, name: str) -> Column:
-    """A top-level field of a JSON object when it is a JSON string, else NULL.
 
-    Absent keys, JSON null, numbers, booleans, arrays and objects all give NULL;
-    an empty string stays empty.
+def string_fields(text: Column | str, names: tuple[str, ...] | list[str]) -> dict[str, Column]:
+    """Top-level fields of a JSON object text that hold JSON strings.
+
+    Each field is read as a VARIANT, so its JSON type is known: a string gives
+    its value (an empty string stays empty); an absent key, null, a number, a
+    boolean, an array or an object gives NULL. A repeated key gives its last
+    value. The caller checks that the text is one JSON object.
     """
-    value = F.variant_get(v, f"$.{name}", "variant")
-    return F.when(F.schema_of_variant(value) == "STRING", F.variant_get(v, f"$.{name}", "string"))
+    c = F.col(text) if isinstance(text, str) else text
+    schema = T.StructType([T.StructField(n, T.VariantType()) for n in names])
+    parsed = F.from_json(c, schema, STRICT_JSON_OPTIONS)
+    return {n: F.when(F.schema_of_variant(parsed[n]) == "STRING", F.variant_get(parsed[n], "$", "string"))
+            for n in names}
+

@@ -6,18 +6,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerlake import settings
-from tickerlake.functions.json import is_json_object_text, is_json_text, parse_json_or_null, string_field
+from tickerlake.functions.json import is_json_object_text, is_json_text, string_fields
 
 DETAIL_FIELDS = ("status", "s3_key", "job_name", "job_run_id", "state")
 
 
 def detail_fields(df: DataFrame, fields: Iterable[str] = DETAIL_FIELDS) -> DataFrame:
     """Adds each named detail field (a JSON string, else NULL) and detail_ok."""
-    v = parse_json_or_null(F.col("detail"))
-    out = df.withColumn("_v", v).withColumn("detail_ok", is_json_object_text(F.col("detail")))
-    for name in fields:
-        out = out.withColumn(name, F.when(F.col("detail_ok"), string_field(F.col("_v"), name)))
-    return out.drop("_v")
+    fields = tuple(fields)
+    values = string_fields(F.col("detail"), fields)
+    out = df.withColumn("detail_ok", is_json_object_text(F.col("detail")))
+    return out.select("*", *[F.when(F.col("detail_ok"), values[n]).alias(n) for n in fields])
 
 
 def decode_event_details(events: DataFrame) -> DataFrame:

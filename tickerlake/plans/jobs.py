@@ -12,14 +12,14 @@ Layout under a lake root (all Parquet):
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerlake import schemas, settings
 from tickerlake.functions.time import utc_date
 from tickerlake.operators import bars as B
 from tickerlake.operators import listing as L
-from tickerlake.operators import payloads as PR
 from tickerlake.operators import trades as TR
 from tickerlake.sources import lake
 from tickerlake.sources import payloads as P
@@ -63,31 +63,54 @@ class MissingDimension(RuntimeError):
     """Gold cannot be built before a ticker dimension is stored."""
 
 
-def quarantine_payloads(decoded: DataFrame, kind: str, target: Lake) -> None:
+def quarantine_payloads(payloads: DataFrame, catalog: DataFrame, kind: str, target: Lake) -> None:
     """Append corrupt payloads, whole, to the quarantine table.
 
-    Rows already quarantined (same kind and payload_id) are not added again,
-    so rerunning a load adds nothing.
+    The catalog already holds each payload's decode state, so the corrupt
+    bodies are fetched by payload_id without parsing anything again. Rows
+    already quarantined (same kind and payload_id) are not added again, so
+    rerunning a load adds nothing.
     """
-    bad = PR.quarantined_payloads(decoded, kind)
-    stored = lake.read_or_none(decoded.sparkSession, target.quarantine)
+    corrupt = (catalog.where(F.col("state").isin("not_json", "bad_type"))
+               .select("payload_id", F.col("state").alias("reason")))
+    bad = (payloads.join(corrupt, "payload_id")
+           .select(F.lit(kind).alias("kind"), "payload_id", "object_key", "fetched_at",
+                   "http_status", "reason", "body"))
+    stored = lake.read_or_none(payloads.sparkSession, target.quarantine)
     if stored is not None:
         bad = bad.join(stored.where(F.col("kind") == kind).select("payload_id"), "payload_id", "left_anti")
     lake.append(bad, target.quarantine, partition_by="kind")
 
 
+def _narrow_catalog(decoded: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The per-payload catalog (one parse of every body) and the winners, both kept.
+
+    Both are narrow (no body), so keeping them is cheap, and every later step
+    of a job reads them instead of parsing all bodies again.
+    """
+    catalog = P.catalog(decoded).persist(StorageLevel.MEMORY_AND_DISK)
+    winners = P.latest_usable(catalog).persist(StorageLevel.MEMORY_AND_DISK)
+    return catalog, winners
+
+
 def refresh_ticker_listing(listing_payloads: DataFrame, target: Lake) -> bool:
     """Decode listing pages, quarantine corrupt ones, replace the dimension.
 
     The dimension is left untouched when no usable page exists. Returns
     whether the dimension was replaced.
     """
-    quarantine_payloads(P.decode_listing(listing_payloads), "listing", target)
-    dimension = L.refresh_ticker_listing(listing_payloads)
-    if lake.is_empty(dimension):
-        return False
-    lake.write_snapshot(schemas.conform(dimension, schemas.DIMENSION), target.dimension)
-    return True
+    catalog, winners = _narrow_catalog(P.decode_listing(listing_payloads))
+    try:
+        quarantine_payloads(listing_payloads, catalog, "listing", target)
+        if lake.is_empty(winners):
+            return False
+        chosen = P.decode_listing(P.winning_bodies(listing_payloads, winners)).where(F.col("state") == "ok")
+        dimension = chosen.select(F.inline("results")).select(*L.DIMENSION_COLUMNS)
+        lake.write_snapshot(schemas.conform(dimension, schemas.DIMENSION), target.dimension)
+        return True
+    finally:
+        winners.unpersist()
+        catalog.unpersist()
 
 
 def load_bars(bar_payloads: DataFrame, target: Lake, run_id: str,
@@ -98,35 +121,45 @@ def load_bars(bar_payloads: DataFrame, target: Lake, run_id: str,
     without a listing gets an empty gold partition. A load without usable
     bars writes nothing. The run fails, after silver is written, when no
     dimension is stored. Returns whether anything was loaded.
+
+    Every body is parsed once for the catalog; only the winning bodies are
+    parsed a second time, to write silver. Gold and the ledger read silver
+    back from storage.
     """
     spark = bar_payloads.sparkSession
-    quarantine_payloads(P.decode_bars(bar_payloads), "bars", target)
-    winners, decoded = B.chosen_documents(bar_payloads)
-    silver = schemas.conform(B.bar_rows(decoded).where(F.col("ticker").isNotNull()), schemas.SILVER_BARS)
-    if lake.is_empty(silver):
-        return False
-    lake.write_partitions(silver, target.silver_bars, "ticker")
-
-    dimension = lake.read_or_none(spark, target.dimension, schemas.DIMENSION)
-    if dimension is None:
-        raise MissingDimension(f"no ticker dimension stored at {target.dimension}")
-    loaded = winners.select(F.col("doc_ticker").alias("ticker")).where(F.col("ticker").isNotNull()).distinct()
-    stored_silver = (spark.read.schema(schemas.SILVER_BARS).parquet(target.silver_bars)
-                     .join(loaded, "ticker", "left_semi"))
-    gold = schemas.conform(B.gold_bars(dimension, stored_silver, max_broadcast_rows), schemas.GOLD)
-    lake.write_partitions(gold, target.gold_bars, "ticker")
-
-    listed = dimension.select("ticker").where(F.col("ticker").isNotNull()).distinct()
-    unlisted = [r.ticker for r in loaded.join(listed, "ticker", "left_anti").collect()]
-    if unlisted:
-        lake.empty_partitions(spark, target.gold_bars, "ticker", unlisted, schemas.GOLD)
-
-    stored_gold = (spark.read.schema(schemas.GOLD).parquet(target.gold_bars)
-                   .join(loaded, "ticker", "left_semi"))
-    ledger = (B.ticker_load_ledger(winners, stored_silver, stored_gold, dimension)
-              .withColumn("run_id", F.lit(run_id)))
-    lake.write_partitions(ledger, target.load_ledger, "run_id", spread=1)
-    return True
+    catalog, winners = _narrow_catalog(P.decode_bars(bar_payloads))
+    try:
+        quarantine_payloads(bar_payloads, catalog, "bars", target)
+        loaded = (winners.select(F.col("doc_ticker").alias("ticker"))
+                  .where(F.col("ticker").isNotNull()).distinct())
+        if lake.is_empty(loaded):
+            return False
+        decoded = P.decode_bars(P.winning_bodies(bar_payloads, winners)).where(F.col("state") == "ok")
+        silver = schemas.conform(B.bar_rows(decoded).where(F.col("ticker").isNotNull()), schemas.SILVER_BARS)
+        lake.write_partitions(silver, target.silver_bars, "ticker")
+
+        dimension = lake.read_or_none(spark, target.dimension, schemas.DIMENSION)
+        if dimension is None:
+            raise MissingDimension(f"no ticker dimension stored at {target.dimension}")
+        stored_silver = (spark.read.schema(schemas.SILVER_BARS).parquet(target.silver_bars)
+                         .join(loaded, "ticker", "left_semi"))
+        gold = schemas.conform(B.gold_bars(dimension, stored_silver, max_broadcast_rows), schemas.GOLD)
+        lake.write_partitions(gold, target.gold_bars, "ticker")
+
+        listed = dimension.select("ticker").where(F.col("ticker").isNotNull()).distinct()
+        unlisted = [r.ticker for r in loaded.join(listed, "ticker", "left_anti").collect()]
+        if unlisted:
+            lake.empty_partitions(spark, target.gold_bars, "ticker", unlisted, schemas.GOLD)
+
+        stored_gold = (spark.read.schema(schemas.GOLD).parquet(target.gold_bars)
+                       .join(loaded, "ticker", "left_semi"))
+        ledger = (B.ticker_load_ledger(winners, stored_silver, stored_gold, dimension)
+                  .withColumn("run_id", F.lit(run_id)))
+        lake.write_partitions(ledger, target.load_ledger, "run_id", spread=1)
+        return True
+    finally:
+        winners.unpersist()
+        catalog.unpersist()
 
 
 def store_clean_trades(trades: DataFrame, target: Lake, spread: int = 8) -> None:

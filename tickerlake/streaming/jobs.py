@@ -185,8 +185,11 @@ def _refresh_batch(batch: DataFrame, batch_id: int, target: Lake) -> None:
     listing = batch.where(F.col("kind") == "listing").drop("kind", "request_id")
     bars = batch.where(F.col("kind") == "bars").drop("kind")
 
+    decoded_listing = P.decode_listing(listing).persist()
+    decoded_bars = P.decode_bars(bars).persist()
+
     # Quarantine, once per payload.
-    for kind, decoded in (("listing", P.decode_listing(listing)), ("bars", P.decode_bars(bars))):
+    for kind, decoded in (("listing", decoded_listing), ("bars", decoded_bars)):
         bad = PR.quarantined_payloads(decoded, kind).withColumn("payload_date", utc_date("fetched_at"))
         append_new_rows(bad, target.quarantine, "payload_id", "payload_date")
 
@@ -197,8 +200,7 @@ def _refresh_batch(batch: DataFrame, batch_id: int, target: Lake) -> None:
                 .select(F.lit(kind).alias("kind"), "object_key", "fetched_at", "payload_id",
                         ticker.alias("doc_ticker"), "body"))
 
-    updates = candidates(P.decode_listing(listing), "listing").unionByName(
-        candidates(P.decode_bars(bars), "bars"))
+    updates = candidates(decoded_listing, "listing").unionByName(candidates(decoded_bars, "bars"))
     previous = lake.read_or_none(spark, winners_store)
     previous_keys = (previous.select("kind", "object_key", F.col("payload_id").alias("old_id"),
                                      F.col("doc_ticker").alias("old_ticker"))
@@ -252,6 +254,8 @@ def _refresh_batch(batch: DataFrame, batch_id: int, target: Lake) -> None:
         lake.write_partitions(gold, target.gold_bars, "ticker")
         lake.empty_partitions(spark, target.gold_bars, "ticker",
                               _without_rows(scope.select("ticker").distinct(), gold), schemas.GOLD)
+    decoded_bars.unpersist()
+    decoded_listing.unpersist()
     batch.unpersist()
 
 

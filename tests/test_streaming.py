@@ -134,3 +134,27 @@ def test_lake_refresh_stream_equals_batch_gold(spark, scratch_dir, odd):
     _same(gold, Q.gold_bars(spark, odd))
     silver = lake.read_or_none(spark, target.silver_bars, schemas.SILVER_BARS)
     _same(silver.select(*[f.name for f in schemas.SILVER_BARS.fields]), Q.load_bars_silver(spark, odd))
+
+
+def test_refresh_batch_replay_is_idempotent(spark, scratch_dir):
+    from pyspark.sql import functions as F
+    from tests.payload_builders import bar, bar_frame, bar_row, element, listing_frame, listing_row
+
+    target = jobs.Lake(f"{scratch_dir}/lake")
+    listing = listing_frame(spark, [listing_row(1, [element("AAA"), element("BBB")])])
+    first = bar_frame(spark, [bar_row(10, "AAA", [bar("2024-01-02")], key="bronzeLayer/k1userData.json")])
+    # The same key later carries another ticker (made-up refetch).
+    second = bar_frame(spark, [bar_row(11, "BBB", [bar("2024-01-03")], key="bronzeLayer/k1userData.json",
+                                       minutes=5)])
+
+    def batch(listing_df, bars_df):
+        empty_l = listing_frame(spark, [])
+        return S.payload_stream(listing_df if listing_df is not None else empty_l, bars_df)
+
+    S._refresh_batch(batch(listing, first), 0, target)
+    S._refresh_batch(batch(None, second), 1, target)
+    S._refresh_batch(batch(None, second), 1, target)  # replay of batch 1
+    gold = spark.read.schema(schemas.GOLD).parquet(target.gold_bars)
+    assert sorted((r.ticker, str(r.trade_date)) for r in gold.collect()) == [("BBB", "2024-01-03")]
+    silver = spark.read.schema(schemas.SILVER_BARS).parquet(target.silver_bars)
+    assert silver.where(F.col("ticker") == "AAA").count() == 0

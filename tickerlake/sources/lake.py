@@ -89,6 +89,29 @@ def stage(df: DataFrame, staging_root: str, batch_id: int) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def committed(spark: SparkSession, path: str) -> bool:
+    """Whether a Spark write to path finished (its _SUCCESS marker exists)."""
+    try:
+        spark.read.text(f"{path.rstrip('/')}/_SUCCESS").schema
+        return True
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err):
+            return False
+        raise
+
+
+def stage_once(df: DataFrame, staging_root: str, batch_id: int) -> DataFrame:
+    """Like stage, but a retried batch reuses what its first attempt committed.
+
+    For snapshots that must be taken before the batch changes their source.
+    """
+    path = f"{staging_root.rstrip('/')}/batch_id={batch_id}"
+    spark = df.sparkSession
+    if committed(spark, path):
+        return spark.read.schema(df.schema).parquet(path)
+    return stage(df, staging_root, batch_id)
+
+
 def bucket_of(key_cols: list[str], buckets: int):
     return F.pmod(F.xxhash64(*key_cols), F.lit(buckets)).cast("int")
 

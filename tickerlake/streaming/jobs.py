@@ -208,7 +208,8 @@ def _refresh_batch(batch: DataFrame, batch_id: int, target: Lake) -> None:
     if previous_keys is not None:
         previous_keys = previous_keys.join(updates.select("kind", "object_key").distinct(),
                                            ["kind", "object_key"], "left_semi")
-        previous_keys = lake.stage(previous_keys, f"{winners_store}/_previous", batch_id)
+        # Taken before the winners change; a retried batch reuses this snapshot.
+        previous_keys = lake.stage_once(previous_keys, f"{winners_store}/_previous", batch_id)
     won = lake.upsert_latest(updates, winners_store, ["kind", "object_key"], ["fetched_at", "payload_id"],
                              batch_id)
     changed = won.join(updates.select("kind", "object_key", "payload_id"),
@@ -252,8 +253,10 @@ def _refresh_batch(batch: DataFrame, batch_id: int, target: Lake) -> None:
         scope = lake.stage(scope, f"{target.silver_bars}/_staging", batch_id)
         gold = B.gold_bars(dimension, scope)
         lake.write_partitions(gold, target.gold_bars, "ticker")
-        lake.empty_partitions(spark, target.gold_bars, "ticker",
-                              _without_rows(scope.select("ticker").distinct(), gold), schemas.GOLD)
+        # Tickers in scope, and affected tickers that lost their silver rows,
+        # keep no stale gold.
+        checked = scope.select("ticker").unionByName(affected).distinct()
+        lake.empty_partitions(spark, target.gold_bars, "ticker", _without_rows(checked, gold), schemas.GOLD)
     decoded_bars.unpersist()
     decoded_listing.unpersist()
     batch.unpersist()

@@ -98,3 +98,14 @@ def test_bar_coverage_weekday_arithmetic(spark):
     # Weekdays 5..10 Jan: Fri 5, Mon 8, Tue 9, Wed 10 -> two have no bar.
     assert (got["A"].bar_rows, got["A"].distinct_dates, got["A"].missing_weekdays) == (4, 3, 2)
     assert (got["B"].first_date, got["B"].missing_weekdays) == (None, 0)
+
+
+def test_previous_page_across_days_and_ties(spark):
+    import datetime as dt
+    from tickerlake.operators.listing import with_previous_page
+    t = dt.datetime(2024, 1, 1, 23, 0, tzinfo=dt.timezone.utc)
+    rows = [("k", 5, t), ("k", 3, t), ("k", 9, t + dt.timedelta(hours=2)),      # tie on time, next day
+            ("k", 1, t + dt.timedelta(days=5)), ("j", 7, t)]
+    pages = spark.createDataFrame(rows, "object_key string, payload_id long, fetched_at timestamp")
+    got = {r.payload_id: r.prev_id for r in with_previous_page(pages).collect()}
+    assert got == {3: None, 5: 3, 9: 5, 1: 9, 7: None}

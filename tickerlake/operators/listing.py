@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerlake import schemas, settings
+from tickerlake.functions.time import utc_date
 from tickerlake.lineage import cut_lineage
 from tickerlake.sources import payloads as P
 
@@ -64,19 +65,40 @@ def duplicate_listed_tickers(dimension: DataFrame) -> DataFrame:
             .where(F.col("listings") >= 2))
 
 
+def with_previous_page(pages: DataFrame) -> DataFrame:
+    """Adds prev_id: the key's previous page by (fetched_at, payload_id).
+
+    A key fetched very often is split by UTC day of fetched_at: the window
+    runs per (key, day), and the first page of a day takes the last page of
+    the key's previous day with fetches, found on a table of one row per
+    (key, day). Days follow the time order, so the result is exact.
+    """
+    day = utc_date("fetched_at")
+    pages = pages.withColumn("_day", day)
+    in_day = Window.partitionBy("object_key", "_day").orderBy("fetched_at", "payload_id")
+    pages = pages.withColumn("_prev_in_day", F.lag("payload_id").over(in_day))
+    day_last = (pages.groupBy("object_key", "_day")
+                .agg(F.max(F.struct("fetched_at", "payload_id"))["payload_id"].alias("_last")))
+    by_day = Window.partitionBy("object_key").orderBy("_day")
+    day_last = day_last.select("object_key", "_day", F.lag("_last").over(by_day).alias("_prev_day_last"))
+    return (pages.join(day_last, ["object_key", "_day"])
+            .withColumn("prev_id", F.coalesce("_prev_in_day", "_prev_day_last"))
+            .drop("_day", "_prev_in_day", "_prev_day_last"))
+
+
 def listing_changes(listing_payloads: DataFrame) -> DataFrame:
     """Tickers added, removed or changed between consecutive pages of a key.
 
     Pages are ordered per object key by (fetched_at, payload_id) on a narrow
-    catalog; each ticker's set of distinct element rows per page is compared
-    with the same ticker's set on the previous page by a full outer join.
+    catalog (see with_previous_page); each ticker's set of distinct element
+    rows per page is compared with the same ticker's set on the previous page
+    by a full outer join.
     """
     decoded = P.decode_listing(listing_payloads)
     pages = (P.catalog(decoded)
              .where((F.col("state") == "ok") & (F.col("elements") > 0))
              .select("object_key", "payload_id", "fetched_at"))
-    order = Window.partitionBy("object_key").orderBy("fetched_at", "payload_id")
-    pages = pages.withColumn("prev_id", F.lag("payload_id").over(order))
+    pages = with_previous_page(pages)
     element = F.struct(*[F.col(c) for c in DIMENSION_COLUMNS])
     sets = (_elements(decoded.where(F.col("state") == "ok"), "payload_id")
             .where(F.col("ticker").isNotNull())

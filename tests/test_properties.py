@@ -43,3 +43,45 @@ def test_percent_encode_matches_rfc3986(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "s string")
     got = [r.u for r in df.select(percent_encode("s").alias("u")).collect()]
     assert got == [urllib.parse.quote(v, safe="-._~") for v in values]
+
+
+def test_flattened_rows_equal_sum_of_array_lengths(spark, data_root):
+    from pyspark.sql import functions as F
+    from tickerlake.operators import bars as B
+    from tickerlake.operators import listing as L
+    from tickerlake.sources import payloads as P
+    for folder in ("sf0.01", "odd"):
+        bars = spark.read.parquet(f"{data_root}/{folder}/bar_payloads.parquet")
+        usable = P.decode_bars(bars).where(F.col("state") == "ok")
+        assert B.bar_history(bars).count() == usable.agg(F.sum(F.size("results"))).first()[0]
+        pages = spark.read.parquet(f"{data_root}/{folder}/listing_payloads.parquet")
+        usable = P.decode_listing(pages).where(F.col("state") == "ok")
+        assert L.listing_history(pages).count() == usable.agg(F.sum(F.size("results"))).first()[0]
+
+
+def test_every_request_gets_exactly_one_verdict(spark, data_root):
+    from tickerlake.operators import requests as R
+    for folder in ("sf0.01", "odd"):
+        requests = spark.read.parquet(f"{data_root}/{folder}/ticker_requests.parquet")
+        verdicts = R.validate_requests(requests)
+        assert verdicts.count() == requests.count() == verdicts.select("request_id").distinct().count()
+        assert {r.verdict for r in verdicts.select("verdict").distinct().collect()} <= set(R.VERDICTS)
+        assert verdicts.where("verdict IS NULL").count() == 0
+
+
+def test_rerunning_a_load_changes_nothing(spark, data_root, scratch_dir):
+    from tests.compare import normalized
+    from tickerlake import schemas
+    from tickerlake.plans import jobs
+    odd = f"{data_root}/odd"
+    target = jobs.Lake(scratch_dir)
+
+    def load():
+        jobs.refresh_ticker_listing(spark.read.parquet(f"{odd}/listing_payloads.parquet"), target)
+        jobs.load_bars(spark.read.parquet(f"{odd}/bar_payloads.parquet"), target, "run1")
+        return [normalized([tuple(r) for r in spark.read.schema(s).parquet(p).collect()])
+                for s, p in ((schemas.GOLD, target.gold_bars), (schemas.SILVER_BARS, target.silver_bars))] + [
+            normalized([tuple(r) for r in spark.read.parquet(p).collect()])
+            for p in (target.dimension, target.quarantine, target.load_ledger)]
+
+    assert load() == load()

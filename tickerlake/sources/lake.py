@@ -77,14 +77,15 @@ def append(df: DataFrame, path: str, partition_by: str | None = None) -> None:
     writer.parquet(path)
 
 
-def stage(df: DataFrame, staging_root: str, batch_id: int) -> DataFrame:
-    """Materialise df under staging_root for one batch and read it back.
+def stage(df: DataFrame, staging_root: str) -> DataFrame:
+    """Materialise df in a staging slot and read it back.
 
-    Used before overwriting partitions that df itself reads. A retried batch
-    overwrites its own staging folder. Folders starting with `_` are hidden
-    from Parquet readers of the parent table.
+    Used before overwriting partitions that df itself reads. Each staging
+    root holds one slot that every batch overwrites, so staging does not grow
+    with the number of batches; a retried batch rewrites it. Folders starting
+    with `_` are hidden from Parquet readers of the parent table.
     """
-    path = f"{staging_root.rstrip('/')}/batch_id={batch_id}"
+    path = f"{staging_root.rstrip('/')}/current"
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
@@ -103,13 +104,19 @@ def committed(spark: SparkSession, path: str) -> bool:
 def stage_once(df: DataFrame, staging_root: str, batch_id: int) -> DataFrame:
     """Like stage, but a retried batch reuses what its first attempt committed.
 
-    For snapshots that must be taken before the batch changes their source.
+    For snapshots that must be taken before the batch changes their source. A
+    one-row marker written after the slot records which batch the slot holds.
     """
-    path = f"{staging_root.rstrip('/')}/batch_id={batch_id}"
     spark = df.sparkSession
-    if committed(spark, path):
-        return spark.read.schema(df.schema).parquet(path)
-    return stage(df, staging_root, batch_id)
+    root = staging_root.rstrip("/")
+    marker = f"{root}/batch"
+    if committed(spark, marker) and committed(spark, f"{root}/current"):
+        held = spark.read.parquet(marker).first()
+        if held is not None and held.batch_id == batch_id:
+            return spark.read.schema(df.schema).parquet(f"{root}/current")
+    staged = stage(df, root)
+    spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("overwrite").parquet(marker)
+    return staged
 
 
 def bucket_of(key_cols: list[str], buckets: int):
@@ -117,7 +124,7 @@ def bucket_of(key_cols: list[str], buckets: int):
 
 
 def upsert_latest(updates: DataFrame, path: str, key_cols: list[str], order_cols: list[str],
-                  batch_id: int, buckets: int = 64) -> DataFrame:
+                  buckets: int = 64) -> DataFrame:
     """Keep, per key, the row with the largest order_cols among stored and new rows.
 
     The table is partitioned by a hash bucket of the key; only buckets that
@@ -136,6 +143,6 @@ def upsert_latest(updates: DataFrame, path: str, key_cols: list[str], order_cols
     winners = merged.groupBy(*key_cols, "bucket").agg(best.alias("_w"))
     winners = winners.select(*key_cols, "bucket", *[F.col(f"_w.{c}").alias(c) for c in data_cols
                                                     if c not in key_cols])
-    staged = stage(winners, f"{path.rstrip('/')}/_staging", batch_id)
+    staged = stage(winners, f"{path.rstrip('/')}/_staging")
     write_partitions(staged, path, "bucket", spread=1)
     return staged.drop("bucket")

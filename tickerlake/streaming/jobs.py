@@ -97,7 +97,7 @@ def daily_bars_stream(trades: DataFrame, clean_store: str, bars_store: str, chec
                         .join(groups, ["ticker", "trade_date"], "left_anti")
                         .select(*fresh.columns))
                 fresh = kept.unionByName(fresh)
-            staged = lake.stage(fresh, f"{bars_store}/_staging", batch_id)
+            staged = lake.stage(fresh, f"{bars_store}/_staging")
             lake.write_partitions(staged, bars_store, "trade_date", spread=1)
         batch.unpersist()
     return _start(trades, batch_fn, checkpoint, available_now)
@@ -150,7 +150,7 @@ def run_notifications_stream(events: DataFrame, outbox: str, checkpoint: str,
     """
     def batch_fn(batch: DataFrame, batch_id: int) -> None:
         rows = notification_rows(E.terminal_events(batch))
-        lake.upsert_latest(rows, outbox, ["job_run_id"], ["event_time", "event_id"], batch_id)
+        lake.upsert_latest(rows, outbox, ["job_run_id"], ["event_time", "event_id"])
     return _start(events, batch_fn, checkpoint, available_now)
 
 
@@ -210,8 +210,7 @@ def _refresh_batch(batch: DataFrame, batch_id: int, target: Lake) -> None:
                                            ["kind", "object_key"], "left_semi")
         # Taken before the winners change; a retried batch reuses this snapshot.
         previous_keys = lake.stage_once(previous_keys, f"{winners_store}/_previous", batch_id)
-    won = lake.upsert_latest(updates, winners_store, ["kind", "object_key"], ["fetched_at", "payload_id"],
-                             batch_id)
+    won = lake.upsert_latest(updates, winners_store, ["kind", "object_key"], ["fetched_at", "payload_id"])
     changed = won.join(updates.select("kind", "object_key", "payload_id"),
                        ["kind", "object_key", "payload_id"], "left_semi")
     if previous_keys is not None:
@@ -234,7 +233,7 @@ def _refresh_batch(batch: DataFrame, batch_id: int, target: Lake) -> None:
         affected = affected.unionByName(
             changed_old.where(F.col("kind") == "bars").select(F.col("old_ticker").alias("ticker")))
     affected = lake.stage(affected.where(F.col("ticker").isNotNull()).distinct(),
-                          f"{target.path('state/affected_tickers')}", batch_id)
+                          target.path("state/affected_tickers"))
     any_affected = not lake.is_empty(affected)
     if any_affected:
         docs = (winners.where(F.col("kind") == "bars")
@@ -250,7 +249,7 @@ def _refresh_batch(batch: DataFrame, batch_id: int, target: Lake) -> None:
     stored_silver = lake.read_or_none(spark, target.silver_bars, schemas.SILVER_BARS)
     if dimension is not None and stored_silver is not None and (dimension_changed or any_affected):
         scope = stored_silver if dimension_changed else stored_silver.join(affected, "ticker", "left_semi")
-        scope = lake.stage(scope, f"{target.silver_bars}/_staging", batch_id)
+        scope = lake.stage(scope, f"{target.silver_bars}/_staging")
         gold = B.gold_bars(dimension, scope)
         lake.write_partitions(gold, target.gold_bars, "ticker")
         # Tickers in scope, and affected tickers that lost their silver rows,

@@ -126,3 +126,19 @@ def test_jobs_on_dirty_tables_store_what_queries_return(spark, scratch_dir, data
          Q.ticker_load_ledger(spark, odd))
     quarantined = spark.read.parquet(target.quarantine).select("kind", "payload_id", "object_key", "reason")
     same(quarantined, Q.quarantine_corrupt_payloads(spark, odd))
+
+
+def test_emptying_partitions_of_escaped_symbols(spark, scratch_dir):
+    target = jobs.Lake(scratch_dir)
+    symbols = ["X:ABCUSD", "a/b", "A B", "Q=1", "T%", "0700", "É#"]
+    jobs.refresh_ticker_listing(_dimension(spark, symbols), target)
+    jobs.load_bars(bar_frame(spark, [bar_row(60 + i, t, [bar("2024-01-02")])
+                                     for i, t in enumerate(symbols)]), target, "run1")
+    assert _stored_gold(spark, target).count() == len(symbols)
+    # A later listing lists none of them; reloading must empty every gold partition.
+    jobs.refresh_ticker_listing(listing_frame(spark, [listing_row(9, [element("ZZZ")], minutes=10)]), target)
+    jobs.load_bars(bar_frame(spark, [bar_row(80 + i, t, [bar("2024-01-03")], minutes=20)
+                                     for i, t in enumerate(symbols)]), target, "run2")
+    assert _stored_gold(spark, target).count() == 0
+    silver = spark.read.schema(schemas.SILVER_BARS).parquet(target.silver_bars)
+    assert sorted(str(r.trade_date) for r in silver.collect()) == ["2024-01-03"] * len(symbols)

@@ -141,7 +141,7 @@ def notification_rows(terminal: DataFrame) -> DataFrame:
 
 
 def run_notifications_stream(events: DataFrame, outbox: str, checkpoint: str,
-                             available_now: bool = False) -> StreamingQuery:
+                             available_now: bool = False, buckets: int = 64) -> StreamingQuery:
     """Keep one notification per finished run in the outbox.
 
     The outbox is keyed by run: a replayed batch or a repeated event changes
@@ -150,7 +150,7 @@ def run_notifications_stream(events: DataFrame, outbox: str, checkpoint: str,
     """
     def batch_fn(batch: DataFrame, batch_id: int) -> None:
         rows = notification_rows(E.terminal_events(batch))
-        lake.upsert_latest(rows, outbox, ["job_run_id"], ["event_time", "event_id"])
+        lake.upsert_latest(rows, outbox, ["job_run_id"], ["event_time", "event_id"], buckets)
     return _start(events, batch_fn, checkpoint, available_now)
 
 
@@ -178,7 +178,7 @@ def _without_rows(tickers: DataFrame, rows: DataFrame) -> list[str]:
     return [r.ticker for r in missing.collect()]
 
 
-def _refresh_batch(batch: DataFrame, batch_id: int, target: Lake) -> None:
+def _refresh_batch(batch: DataFrame, batch_id: int, target: Lake, buckets: int = 64) -> None:
     spark = batch.sparkSession
     winners_store = target.path("state/winning_payloads")
     batch = batch.persist()
@@ -210,7 +210,8 @@ def _refresh_batch(batch: DataFrame, batch_id: int, target: Lake) -> None:
                                            ["kind", "object_key"], "left_semi")
         # Taken before the winners change; a retried batch reuses this snapshot.
         previous_keys = lake.stage_once(previous_keys, f"{winners_store}/_previous", batch_id)
-    won = lake.upsert_latest(updates, winners_store, ["kind", "object_key"], ["fetched_at", "payload_id"])
+    won = lake.upsert_latest(updates, winners_store, ["kind", "object_key"], ["fetched_at", "payload_id"],
+                             buckets)
     changed = won.join(updates.select("kind", "object_key", "payload_id"),
                        ["kind", "object_key", "payload_id"], "left_semi")
     if previous_keys is not None:
@@ -262,7 +263,7 @@ def _refresh_batch(batch: DataFrame, batch_id: int, target: Lake) -> None:
 
 
 def lake_refresh_stream(listing: DataFrame, bars: DataFrame, target: Lake, checkpoint: str,
-                        available_now: bool = False) -> StreamingQuery:
+                        available_now: bool = False, buckets: int = 64) -> StreamingQuery:
     """Keep the dimension, silver and gold current as payloads land.
 
     Per object key the latest usable non-empty payload wins by (fetched_at,
@@ -270,10 +271,12 @@ def lake_refresh_stream(listing: DataFrame, bars: DataFrame, target: Lake, check
     table, so an older payload arriving late never replaces a newer one.
     Listing pages are applied before the bars of the same batch. Bars that
     arrive before any dimension are stored in silver, and gold is built once a
-    dimension lands.
+    dimension lands. `buckets` splits the keyed winners table: a batch
+    rewrites only the buckets its keys fall in, so raise it with the number
+    of keys.
     """
     def batch_fn(batch: DataFrame, batch_id: int) -> None:
-        _refresh_batch(batch, batch_id, target)
+        _refresh_batch(batch, batch_id, target, buckets)
     return _start(payload_stream(listing, bars), batch_fn, checkpoint, available_now)
 
 

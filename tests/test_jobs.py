@@ -142,3 +142,19 @@ def test_emptying_partitions_of_escaped_symbols(spark, scratch_dir):
     assert _stored_gold(spark, target).count() == 0
     silver = spark.read.schema(schemas.SILVER_BARS).parquet(target.silver_bars)
     assert sorted(str(r.trade_date) for r in silver.collect()) == ["2024-01-03"] * len(symbols)
+
+
+def test_recording_job_runs_twice_adds_nothing(spark, scratch_dir, data_root):
+    from tickerlake.plans import queries as Q
+    odd = f"{data_root}/odd"
+    target = jobs.Lake(scratch_dir)
+    polls = spark.read.parquet(f"{odd}/job_run_polls.parquet")
+    events = spark.read.parquet(f"{odd}/bus_events.parquet")
+    jobs.record_job_runs(polls, events, target)
+    jobs.record_job_runs(polls, events, target)
+    ledger = spark.read.parquet(target.path("ledger/job_runs"))
+    tracked = Q.track_job_runs(spark, odd)
+    assert ledger.count() == tracked.count() == ledger.select("job_run_id").distinct().count()
+    got = {r.job_run_id: (r.final_state, r.input_key, r.detail) for r in ledger.collect()}
+    want = {r.job_run_id: r.detail for r in Q.encode_completion_events(spark, odd).collect()}
+    assert {k: v[2] for k, v in got.items()} == want

@@ -158,3 +158,21 @@ def test_refresh_batch_replay_is_idempotent(spark, scratch_dir):
     assert sorted((r.ticker, str(r.trade_date)) for r in gold.collect()) == [("BBB", "2024-01-03")]
     silver = spark.read.schema(schemas.SILVER_BARS).parquet(target.silver_bars)
     assert silver.where(F.col("ticker") == "AAA").count() == 0
+
+
+def test_route_stream_launches_each_routed_event_once(spark, scratch_dir, odd):
+    land = f"{scratch_dir}/land"
+    paths = _land(f"{odd}/bus_events.parquet", land, "bus_events", 4, reverse=True)
+    marks = f"{scratch_dir}/launched"
+    os.makedirs(marks)
+
+    def launch(job, key, event_id):  # stands in for a job launcher; records each start
+        with open(os.path.join(marks, f"{event_id}-{job}"), "a") as f:
+            f.write("x")
+
+    _run_twice(spark, paths, lambda: S.route_events_stream(
+        _stream(spark, land, "bus_events"), f"{scratch_dir}/d", f"{scratch_dir}/ckpt", True, launch))
+    expected = {f"{r.event_id}-{r.route}" for r in Q.dispatch_bronze_events(spark, odd).collect()
+                if r.route in ("listing_etl", "bars_etl")}
+    assert set(os.listdir(marks)) == expected
+    assert all(open(os.path.join(marks, m)).read() == "x" for m in expected)

@@ -3,6 +3,7 @@
     python -m tickerlake refresh-listing --tables DIR --lake ROOT
     python -m tickerlake load-bars --tables DIR --lake ROOT --run-id RUN
     python -m tickerlake clean-trades --tables DIR --lake ROOT
+    python -m tickerlake record-runs --tables DIR --lake ROOT
     python -m tickerlake query NAME --tables DIR [--out PATH] [--show N]
     python -m tickerlake stream JOB --landing DIR --lake ROOT --checkpoint DIR [--available-now]
 
@@ -68,7 +69,7 @@ def _start_stream(spark: SparkSession, args) -> None:
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="tickerlake")
     sub = parser.add_subparsers(dest="command", required=True)
-    for name in ("refresh-listing", "load-bars", "clean-trades"):
+    for name in ("refresh-listing", "load-bars", "clean-trades", "record-runs"):
         p = sub.add_parser(name)
         p.add_argument("--tables", required=True)
         p.add_argument("--lake", required=True)
@@ -100,6 +101,9 @@ def main(argv: list[str] | None = None) -> None:
         print("bars loaded" if loaded else "no usable bars: nothing written")
     elif args.command == "stream":
         _start_stream(spark, args)
+    elif args.command == "record-runs":
+        jobs.record_job_runs(read_table(spark, args.tables, "job_run_polls"),
+                             read_table(spark, args.tables, "bus_events"), jobs.Lake(args.lake))
     elif args.command == "clean-trades":
         jobs.store_clean_trades(read_table(spark, args.tables, "trades"), jobs.Lake(args.lake))
     else:

@@ -80,6 +80,24 @@ def dispatch_bronze_events(events: DataFrame,
 
 
 
+
+
+def launch_routed(routed: DataFrame, launch) -> None:
+    """Start one job run per routed event through a caller-supplied launcher.
+
+    `launch(job_name, s3_key, event_id)` runs on the executors and starts the
+    job over the landed key. The event id is passed so the launcher can use it
+    as an idempotency token: a task retried by Spark, or a batch replayed
+    after a failure, then starts nothing twice. Rejected events launch nothing.
+    """
+    jobs = routed.where(F.col("route").isin(settings.LISTING_JOB, settings.BARS_JOB))
+
+    def run(rows):
+        for r in rows:
+            launch(r.route, r.s3_key, r.event_id)
+
+    jobs.select("route", "s3_key", "event_id").foreachPartition(run)
+
 def encode_fetch_events(payloads: DataFrame, rule: tuple[str, str] = settings.BARS_FETCHED) -> DataFrame:
     """The fetch-done event each successfully landed payload announces.
 

@@ -20,6 +20,7 @@ from tickerlake import schemas, settings
 from tickerlake.functions.time import utc_date
 from tickerlake.operators import bars as B
 from tickerlake.operators import listing as L
+from tickerlake.operators import runs as RU
 from tickerlake.operators import trades as TR
 from tickerlake.sources import lake
 from tickerlake.sources import payloads as P
@@ -171,3 +172,17 @@ def store_clean_trades(trades: DataFrame, target: Lake, spread: int = 8) -> None
 def store_gold_bars_from_trades(trades: DataFrame, dimension: DataFrame, path: str) -> None:
     """Write daily bars built from prints, enriched, partitioned by ticker."""
     lake.write_partitions(TR.gold_bars_from_trades(dimension, TR.daily_bars(trades)), path, "ticker")
+
+
+def record_job_runs(polls: DataFrame, events: DataFrame, target: Lake, buckets: int = 16) -> DataFrame:
+    """Record each run's outcome and completion event in the run ledger.
+
+    The ledger is keyed by job_run_id: recording the same runs again, or a
+    retried job, replaces their rows instead of adding any. Returns the
+    rows recorded.
+    """
+    tracked = RU.track_job_runs(polls, events)
+    events_out = RU.encode_completion_events(tracked)
+    rows = (tracked.join(events_out, "job_run_id")
+            .withColumn("recorded_at", F.current_timestamp()))
+    return lake.upsert_latest(rows, target.path("ledger/job_runs"), ["job_run_id"], ["recorded_at"], buckets)

@@ -118,12 +118,27 @@ def validate_requests_stream(requests: DataFrame, verdict_store: str, checkpoint
 
 
 def route_events_stream(events: DataFrame, dispatch_store: str, checkpoint: str,
-                        available_now: bool = False) -> StreamingQuery:
-    """Route each fetch-done event once, copies arriving in any batch."""
+                        available_now: bool = False, launch=None) -> StreamingQuery:
+    """Route each fetch-done event once, copies arriving in any batch.
+
+    Every event is recorded with its route, or its rejection reason. With a
+    `launch(job_name, s3_key, event_id)` function, the job of each newly
+    routed event is started (see operators.events.launch_routed) before the
+    event is recorded; events recorded earlier are never launched again.
+    """
     def batch_fn(batch: DataFrame, batch_id: int) -> None:
         routed = (E.dispatch_bronze_events(batch)
-                  .withColumn("event_date", utc_date("event_time")))
-        append_new_rows(routed, dispatch_store, "event_id", "event_date")
+                  .withColumn("event_date", utc_date("event_time"))
+                  .distinct())
+        values = [r[0] for r in routed.select("event_date").distinct().collect()]
+        stored = lake.read_or_none(batch.sparkSession, dispatch_store)
+        if stored is not None and values:
+            seen = stored.where(F.col("event_date").isin(values)).select("event_date", "event_id")
+            routed = routed.join(seen, ["event_date", "event_id"], "left_anti")
+        routed = lake.stage(routed, f"{dispatch_store}/_staging")
+        if launch is not None:
+            E.launch_routed(routed, launch)
+        lake.append(routed, dispatch_store, partition_by="event_date")
     return _start(events, batch_fn, checkpoint, available_now)
 
 

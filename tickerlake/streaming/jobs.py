@@ -84,12 +84,17 @@ def daily_bars_stream(trades: DataFrame, clean_store: str, bars_store: str, chec
     def batch_fn(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch = batch.persist()
+        first = lake.read_or_none(spark, clean_store) is None
         _store_new_prints(batch, clean_store)
         groups = batch.select("ticker", utc_date("traded_at").alias("trade_date")).distinct()
         dates = [r.trade_date for r in groups.select("trade_date").distinct().collect()]
         if dates:
-            prints = (spark.read.parquet(clean_store).where(F.col("trade_date").isin(dates))
-                      .join(groups, ["ticker", "trade_date"], "left_semi"))
+            if first:
+                # Before anything was stored, the batch's own prints are all there is.
+                prints = batch.select(*schemas.TRADE_COLUMNS)
+            else:
+                prints = (spark.read.parquet(clean_store).where(F.col("trade_date").isin(dates))
+                          .join(groups, ["ticker", "trade_date"], "left_semi"))
             fresh = TR.daily_bars(prints.select(*schemas.TRADE_COLUMNS))
             old = lake.read_or_none(spark, bars_store)
             if old is not None:

@@ -43,5 +43,7 @@ LAKE_BASE_URL = "https://lake.invalid"
 # Notification texts.
 NOTIFICATION_SUBJECT = "ETL Job Notification"
 
-# A dimension is broadcast to a join only when it has at most this many rows.
-MAX_BROADCAST_ROWS = 2_000_000
+# A dimension is broadcast to a join only when it has at most this many rows
+# (about 150 MB of listing rows at a few hundred bytes each); beyond it the
+# join shuffles both sides.
+MAX_BROADCAST_ROWS = 500_000

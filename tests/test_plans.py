@@ -63,3 +63,23 @@ def test_recommended_settings_respect_launch_settings(spark):
     assert spark.conf.get("spark.sql.shuffle.partitions") == before  # set at launch, kept
     assert spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold") == "5000"
     spark.conf.unset("spark.sql.optimizer.windowGroupLimitThreshold")
+
+
+def test_gold_join_without_broadcast_gives_same_rows(spark, data_root):
+    from tests.compare import normalized
+    from tickerlake.operators import listing as L
+    from tickerlake.sources.tables import read_table
+    tables = f"{data_root}/odd"
+    dim = L.refresh_ticker_listing(read_table(spark, tables, "listing_payloads"))
+    silver = B.load_bars_silver(read_table(spark, tables, "bar_payloads"))
+    small = normalized([tuple(r) for r in B.gold_bars(dim, silver).collect()])
+    # Without the hint and without Spark's own size-based broadcast, the join shuffles.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    try:
+        shuffled = B.gold_bars(dim, silver, max_broadcast_rows=1)
+        assert "SortMergeJoin Inner" in plan_text(shuffled)
+        assert normalized([tuple(r) for r in shuffled.collect()]) == small
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")

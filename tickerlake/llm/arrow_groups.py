@@ -6,7 +6,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def by_group(df: DataFrame, *keys: str) -> DataFrame:
@@ -14,6 +16,25 @@ def by_group(df: DataFrame, *keys: str) -> DataFrame:
     return df.repartition(*keys).sortWithinPartitions(*keys)
 
 
+def widened(schema: StructType, added: str) -> StructType:
+    """The schema with the added columns, given as DDL, at its end."""
+    return StructType([*schema.fields, *StructType.fromDDL(added).fields])
+
+
+def in_blocks(rows: DataFrame, item: str, blocks: Column) -> DataFrame:
+    """Deal the rows of a group into blocks, and repeat each block for every block it meets.
+
+    A group of one block stays as it is. Of more blocks, each two meet in a task of
+    their own, so that every two rows of the group meet and no task holds it all.
+    Adds own (the row's block), other (the one it meets) and block (their pair).
+    """
+    blocks = F.greatest(F.lit(1), blocks).cast("int")
+    own = F.pmod(F.xxhash64(item, F.lit(17)), blocks).cast("int")
+    meets = F.when(blocks == 1, F.array(F.lit(0))).otherwise(F.sequence(F.lit(0), blocks - 1))
+    return (rows.withColumn("own", own).withColumn("other", F.explode(meets))
+            .withColumn("block", F.least("own", "other") * F.lit(1 << 31).cast("long") + F.greatest("own", "other")))
+
+
 def whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[tuple[pa.Table, np.ndarray]]:
     """Tables that hold only whole groups, each with the row at which every group starts.
 

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerlake.llm.arrow_groups import by_group, fixed_rows, whole_groups
+from tickerlake.llm.arrow_groups import by_group, fixed_rows, in_blocks, whole_groups
 from tickerlake.llm.components import connected_components
 from tickerlake.llm.shingles import SHINGLE_WORDS, mix, shingle_set, text_bytes
 from tickerlake.llm.storage import Workspace
@@ -113,24 +113,11 @@ def _close_sketches(classes: DataFrame, block: int) -> DataFrame:
     rows = rows.select("doc_id", F.xxhash64("band", "value").alias("bucket"))
     shared = (rows.withColumn("size", F.count("*").over(Window.partitionBy("bucket"))).where(F.col("size") > 1)
               .join(classes.select("doc_id", "sketch"), "doc_id"))
-    tasks = _in_blocks(shared, F.ceil(F.col("size") / block))
+    tasks = in_blocks(shared, "doc_id", F.ceil(F.col("size") / block))
     return by_group(tasks.select("bucket", "block", "doc_id", "sketch"), "bucket", "block").mapInArrow(
         _join_close, "a long, b long")
 
 
-def _in_blocks(rows: DataFrame, blocks) -> DataFrame:
-    """Deal the rows of a group into blocks, and repeat each block for every block it meets.
-
-    A group of one block stays as it is. Of more blocks, each two meet in a task
-    of their own, so that every two rows of the group meet and no task holds it all.
-    """
-    blocks = F.greatest(F.lit(1), blocks).cast("int")
-    own = F.pmod(F.xxhash64("doc_id", F.lit(17)), blocks).cast("int")
-    meets = F.when(blocks == 1, F.array(F.lit(0))).otherwise(F.sequence(F.lit(0), blocks - 1))
-    return (rows.withColumn("own", own).withColumn("other", F.explode(meets))
-            .withColumn("block", F.least("own", "other") * F.lit(1 << 31).cast("long") + F.greatest("own", "other")))
-
-
 def _join_close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for table, starts in whole_groups(batches, ["bucket", "block"]):
         ids = table.column("doc_id").to_numpy()
@@ -198,7 +185,7 @@ def _confirmed(docs: DataFrame, classes: DataFrame, clusters: DataFrame, percent
 
     whole = texts.select("component", F.col("blocks").cast("long").alias("blocks"), "doc_id", "text").mapInArrow(
         sets, "cluster long, blocks long, doc_id long, shingles binary")
-    tasks = _in_blocks(whole, F.col("blocks")).select("cluster", "block", "doc_id", "shingles")
+    tasks = in_blocks(whole, "doc_id", F.col("blocks")).select("cluster", "block", "doc_id", "shingles")
     return by_group(tasks, "cluster", "block").mapInArrow(confirm, "a long, b long")
 
 

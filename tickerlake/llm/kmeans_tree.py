@@ -130,17 +130,19 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, neighbours: int =
     for r in filed.groupBy("leaf").count().collect():
         sizes[r.leaf] = r["count"]
     leaves = _calibrated(filed, tree, sizes, sample_ids[:CALIBRATED], sample[:CALIBRATED], neighbours, recall, columns)
-    known = spark.sparkContext.broadcast((sample_ids, sample))
+    known = spark.sparkContext.broadcast((sample_ids, sample, tree.file(sample)))
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, sample = known.value
+        ids, sample, leaf_of = known.value
         for batch in batches:
             own, rows = batch.column(0).to_numpy(), matrix(batch.column(1), columns)
-            # The sample is part of all vectors: what it offers already needn't be surpassed by fewer.
-            scores = rows @ sample.T
-            scores[own[:, None] == ids] = -np.inf
-            enough = (np.partition(scores, -neighbours, 1)[:, -neighbours] if len(ids) >= neighbours else np.full(len(own), -np.inf))
             visits = [shared.value.visits(q, leaves, sizes, neighbours + 1) for q in rows]
+            visited = np.zeros((len(own), len(sizes)), bool)
+            for k, v in enumerate(visits):
+                visited[k, v] = True
+            # Fitted vectors in the visited leaves will be found: what is worse than enough of them can be left out early.
+            scores = np.where(visited[:, leaf_of] & (own[:, None] != ids), rows @ sample.T, -np.inf)
+            enough = np.partition(scores, -neighbours, 1)[:, -neighbours] if len(ids) >= neighbours else np.full(len(own), -np.inf)
             take = np.repeat(np.arange(len(own)), [len(v) for v in visits])
             leaf = np.array([x for v in visits for x in v], np.int64)
             yield pa.RecordBatch.from_arrays([pa.array(leaf), pa.array(own[take]), batch.column(1).take(pa.array(take)), pa.array(enough[take])],

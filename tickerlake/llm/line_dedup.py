@@ -20,9 +20,11 @@ from tickerlake.llm.storage import Workspace
 
 #: Letters of scripts with letter case, and digits, go together as a word; of other scripts every letter begins a shingle.
 _WORD = r"[\p{L}\p{N}&&[^\p{Lo}]]"
-SHINGLE = rf"(?<!{_WORD})(?=({_WORD}*.{{1,5}}))"
-BANDS, BAND_ROWS = 8, 3
+SHINGLE = rf"(?=({_WORD}*+.{{1,8}}))(?:{_WORD}++|\p{{Lo}})"
+BANDS, BAND_ROWS = 9, 4
 SIMILARITY = 0.8
+#: Pairs that are still apart are compared in full once there are so few for each line of a bucket.
+PAIRS_PER_LINE = 16
 #: Tables of fixed width are broadcast up to this many rows; beyond it both sides are shuffled.
 MOST_BROADCAST_ROWS = 2_000_000
 
@@ -66,7 +68,7 @@ def drop_repeated_lines(docs: DataFrame, similarity: float = SIMILARITY, text: s
 
 
 def shingles(line: Column) -> Column:
-    """The character shingles of a line: each word with up to five characters that follow."""
+    """The character shingles of a line: each word with up to eight characters that follow."""
     return F.regexp_extract_all(line, F.lit(SHINGLE))
 
 
@@ -108,7 +110,7 @@ def _similar_lines(lines: DataFrame, buckets: DataFrame, similarity: float, work
         counts = now.groupBy("bucket", "group").count().groupBy("bucket").agg(
             ((F.sum("count") * F.sum("count") - F.sum(F.col("count") * F.col("count"))) / 2).alias("pairs"))
         before, apart = apart, counts.agg(F.sum("pairs")).first()[0] or 0
-        last = apart <= 2 * size or apart == before
+        last = apart <= PAIRS_PER_LINE * size or before is not None and 2 * apart > before
         pairs = _pairs_apart(now) if last else _with_leader(now, turn)
         found = work.keep(_confirmed(pairs, sets, similarity), "links")
         links = found if links is None else links.union(found)

@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -21,6 +22,16 @@ def widened(schema: StructType, added: str) -> StructType:
     return StructType([*schema.fields, *StructType.fromDDL(added).fields])
 
 
+def small_slices(batch: pa.RecordBatch, column: int, size: int = 2 << 20) -> Iterator[pa.RecordBatch]:
+    """The batch in parts with about ``size`` bytes of text each; a longer text is a part of its own."""
+    lengths = pc.binary_length(batch.column(column)).fill_null(0).to_numpy(zero_copy_only=False)
+    parts = np.cumsum(lengths) // size
+    edges = [0, *(np.flatnonzero(parts[1:] != parts[:-1]) + 1), batch.num_rows]
+    for at, end in zip(edges[:-1], edges[1:]):
+        if end > at:
+            yield batch.slice(at, end - at)
+
+
 def in_blocks(rows: DataFrame, item: str, blocks: Column) -> DataFrame:
     """Deal the rows of a group into blocks, and repeat each block for every block it meets.
 

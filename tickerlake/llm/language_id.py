@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickerlake.llm.arrow_groups import widened
+from tickerlake.llm.arrow_groups import small_slices, widened
 from tickerlake.llm.storage import Workspace
 
 UNDETERMINED = "und"
@@ -197,7 +197,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, lang_pred: str = "
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, known = shared.value, {}
-        for batch in batches:
+        for batch in (part for whole in batches for part in small_slices(whole, len(kept), 8 << 20)):
             found = [_best(v, model) for v in text_scores(batch.column(len(kept)), model, known)]
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns[:len(kept)], pa.array([x[0] for x in found], pa.string()),

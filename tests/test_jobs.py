@@ -118,7 +118,7 @@ def test_jobs_on_dirty_tables_store_what_queries_return(spark, scratch_dir, data
 
     silver_cols = [f.name for f in schemas.SILVER_BARS.fields]
     same(spark.read.schema(schemas.SILVER_BARS).parquet(target.silver_bars).select(*silver_cols),
-         Q.load_bars_silver(spark, odd).where(F.col("ticker").isNotNull()))
+         Q.load_bars_silver(spark, odd))
     same(_stored_gold(spark, target).select(*schemas.GOLD_COLUMNS), Q.gold_bars(spark, odd))
     same(spark.read.parquet(target.dimension), Q.refresh_ticker_listing(spark, odd))
     ledger = spark.read.parquet(target.load_ledger).drop("run_id")

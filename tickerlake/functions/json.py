@@ -23,24 +23,24 @@ def is_json_text(text: Column | str) -> Column:
     """
     c = F.col(text) if isinstance(text, str) else text
     values = F.from_json(_wrapped(c), T.ArrayType(T.StringType()), STRICT_JSON_OPTIONS)
-    return F.coalesce(F.size(values) == 1, F.lit(False))
+    return F.coalesce(F.size(values) == 1, F.lit(False)) & nothing_after_value(c)
 
 
 def nothing_after_value(text: Column) -> Column:
     """For text whose first JSON value already parsed: no second value or junk follows.
 
-    A tokenizer pass that builds nothing, cheaper than a second decode.
+    Tokenizer passes that build nothing, cheaper than a second decode. The text
+    alone must give an array of one value, and with a value after it one of two:
+    a stray closing bracket would end the array before that value.
     """
-    return F.coalesce(F.json_array_length(_wrapped(text)) == 1, F.lit(False))
-
-
+    followed = F.concat(F.lit("["), text, F.lit(",0]"))
+    return F.coalesce((F.json_array_length(_wrapped(text)) == 1) & (F.json_array_length(followed) == 2), F.lit(False))
 
 
 def is_json_object_text(text: Column | str) -> Column:
     """True when the text is exactly one valid JSON value and that value is an object."""
     c = F.col(text) if isinstance(text, str) else text
-    return is_json_text(c) & F.coalesce(F.ltrim(c).startswith("{"), F.lit(False))
-
+    return is_json_text(c) & F.coalesce(F.ltrim(c, F.lit(" \t\r\n")).startswith("{"), F.lit(False))
 
 
 def string_fields(text: Column | str, names: tuple[str, ...] | list[str]) -> dict[str, Column]:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tickerlake import schemas, settings
 from tickerlake.functions.time import utc_date
-from tickerlake.lineage import cut_lineage
+from tickerlake.operators.components import connected_components
 from tickerlake.sources import payloads as P
 
 DIMENSION_COLUMNS = list(schemas.LISTING_FIELDS)
@@ -124,35 +124,24 @@ def listing_changes(listing_payloads: DataFrame) -> DataFrame:
 def issuer_groups(history: DataFrame) -> DataFrame:
     """Connected components of tickers linked by a shared cik or composite_figi.
 
-    The graph is bipartite: tickers on one side, identifiers (and one self
-    identifier per ticker) on the other. Labels start as the ticker itself and
-    the smallest label flows ticker -> identifier -> ticker until nothing
-    changes; every step is a join plus a partially aggregated min, so a widely
-    shared identifier never gathers its tickers in one task. The component's
-    label is its smallest ticker in binary order.
+    The graph is bipartite: tickers on one side, identifiers on the other.
+    Tickers sort before identifiers, so that a component's smallest node is its
+    smallest ticker in binary order, which names it. The number of rounds grows
+    with the logarithm of the longest chain of shared identifiers.
     """
     tickers = history.where(F.col("ticker").isNotNull())
     links = tickers.select(
-        "ticker",
+        F.concat(F.lit("0"), "ticker").alias("node"),
         F.explode(F.array(
-            F.when(F.col("cik").isNotNull() & (F.col("cik") != ""), F.concat(F.lit("c:"), "cik")),
+            F.when(F.col("cik").isNotNull() & (F.col("cik") != ""), F.concat(F.lit("1c:"), "cik")),
             F.when(F.col("composite_figi").isNotNull() & (F.col("composite_figi") != ""),
-                   F.concat(F.lit("f:"), "composite_figi")),
-            F.concat(F.lit("t:"), "ticker"),
+                   F.concat(F.lit("1f:"), "composite_figi")),
         )).alias("ident"),
-    ).where(F.col("ident").isNotNull()).distinct()
-    links = cut_lineage(links)
-    labels = cut_lineage(links.select("ticker").distinct().withColumn("label", F.col("ticker")))
-    while True:
-        ident_label = (links.join(labels, "ticker")
-                       .groupBy("ident").agg(F.min("label").alias("label")))
-        new_labels = cut_lineage(links.join(ident_label, "ident")
-                                 .groupBy("ticker").agg(F.min("label").alias("label")))
-        changed = (new_labels.alias("n").join(labels.alias("o"), "ticker")
-                   .where(F.col("n.label") < F.col("o.label")).limit(1).count())
-        labels = new_labels
-        if changed == 0:
-            break
+    ).where(F.col("ident").isNotNull())
+    linked = (connected_components(links).where(F.col("node").startswith("0"))
+              .select(F.substring("node", 2, 1 << 30).alias("ticker"), F.substring("component", 2, 1 << 30).alias("label")))
+    labels = (tickers.select("ticker").distinct().join(linked, "ticker", "left")
+              .withColumn("label", F.coalesce("label", "ticker")))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
     return (labels.join(sizes, "label")
             .select("ticker", F.col("label").alias("group_id"), "group_size"))

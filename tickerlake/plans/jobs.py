@@ -73,7 +73,7 @@ def quarantine_payloads(payloads: DataFrame, catalog: DataFrame, kind: str, targ
     rerunning a load adds nothing.
     """
     corrupt = (catalog.where(F.col("state").isin("not_json", "bad_type"))
-               .select("payload_id", F.col("state").alias("reason")))
+               .select("payload_id", F.col("state").alias("reason")).distinct())
     bad = (payloads.join(corrupt, "payload_id")
            .select(F.lit(kind).alias("kind"), "payload_id", "object_key", "fetched_at",
                    "http_status", "reason", "body"))
@@ -136,7 +136,7 @@ def load_bars(bar_payloads: DataFrame, target: Lake, run_id: str,
         if lake.is_empty(loaded):
             return False
         decoded = P.decode_bars(P.winning_bodies(bar_payloads, winners)).where(F.col("state") == "ok")
-        silver = schemas.conform(B.bar_rows(decoded).where(F.col("ticker").isNotNull()), schemas.SILVER_BARS)
+        silver = schemas.conform(B.bar_rows(decoded), schemas.SILVER_BARS)
         lake.write_partitions(silver, target.silver_bars, "ticker")
 
         dimension = lake.read_or_none(spark, target.dimension, schemas.DIMENSION)

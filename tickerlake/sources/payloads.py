@@ -17,8 +17,12 @@ fetched very often never gathers its payloads in one task; only the winning
 bodies are decoded a second time and exploded.
 """
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tickerlake import schemas
 from tickerlake.functions.json import is_json_text, nothing_after_value
@@ -31,14 +35,27 @@ JSON_OPTIONS = {
     "allowSingleQuotes": "false",
 }
 
-# A listing element's text field must hold a JSON string or null. Spark's JSON
-# reader would turn a number into text, so a value after one of these keys
-# that does not open a string (or spell null) marks the page as bad_type.
+# A listing element's text field must hold a JSON string or null, but Spark's JSON
+# reader would turn a number into text. A value after one of these keys that does
+# not open a string (or spell null) is a hint; whether it stands in an element is
+# then decided by the page's structure.
 _STRING_FIELD_NOT_STRING = (
     r'"(?:' + "|".join(schemas.LISTING_STRING_FIELDS) + r')"\s*+:\s*+(?!"|null\b)'
 )
 
 
+_LISTING_TYPES = T.StructType([T.StructField("results", T.ArrayType(T.StructType(
+    [T.StructField(f, T.VariantType()) for f in schemas.LISTING_STRING_FIELDS])))])
+
+
+def _text_field_not_text(body: Column) -> Column:
+    """Whether any element of a listing page has a number, boolean, array or object as a text field."""
+    results = F.from_json(body, _LISTING_TYPES, {"mode": "PERMISSIVE"})["results"]
+    wrong = lambda e: reduce(or_, [~F.coalesce(F.schema_of_variant(e[f]), F.lit("VOID")).isin("STRING", "VOID")
+                                   for f in schemas.LISTING_STRING_FIELDS])
+    return F.when(body.rlike(_STRING_FIELD_NOT_STRING), F.coalesce(F.exists(results, wrong), F.lit(False))).otherwise(F.lit(False))
+
+
 def _state(http_status: Column, body: Column, doc: Column, extra_bad: Column) -> Column:
     """The decode state. A document that decoded cleanly is ok at once; only a
     failed one is parsed a second time, to tell not_json from bad_type."""
@@ -56,7 +73,7 @@ def _state(http_status: Column, body: Column, doc: Column, extra_bad: Column) ->
 def decode_listing(payloads: DataFrame) -> DataFrame:
     """Listing payloads with ``state`` and the decoded ``results`` array."""
     doc = F.from_json(F.col("body"), schemas.LISTING_DOCUMENT, JSON_OPTIONS)
-    bad_text = F.coalesce(F.col("body").rlike(_STRING_FIELD_NOT_STRING), F.lit(False))
+    bad_text = _text_field_not_text(F.col("body"))
     return (payloads
             .withColumn("_doc", doc)
             .withColumn("state", _state(F.col("http_status"), F.col("body"), F.col("_doc"), bad_text))

@@ -26,11 +26,19 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Read one input table as a file stream.
 
-    New Parquet files landing in tables_dir under the table's file name are
-    picked up as they arrive; the schema is declared, never inferred.
+    A table stored as a folder of part files is read from that folder. Otherwise
+    new Parquet files landing in tables_dir under the table's file name are picked
+    up as they arrive. The schema is declared, never inferred.
     """
-    reader = (spark.readStream.schema(schemas.TABLES[name])
-              .option("pathGlobFilter", f"{name}.parquet"))
+    reader = spark.readStream.schema(schemas.TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(tables_dir)
+    if _is_folder(spark, table_path(tables_dir, name)):
+        return reader.parquet(table_path(tables_dir, name))
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
+
+
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = location.getFileSystem(spark._jsc.hadoopConfiguration())
+    return files.exists(location) and files.getFileStatus(location).isDirectory()

@@ -22,11 +22,10 @@ from tickerlake.lineage import checkpoint_dir
 from tickerlake.operators import bars as B
 from tickerlake.operators import events as E
 from tickerlake.operators import listing as L
-from tickerlake.operators import payloads as PR
 from tickerlake.operators import requests as R
 from tickerlake.operators import runs as RU
 from tickerlake.operators import trades as TR
-from tickerlake.plans.jobs import Lake
+from tickerlake.plans.jobs import Lake, quarantine_payloads
 from tickerlake.sources import lake
 from tickerlake.sources import payloads as P
 from tickerlake.sources.tables import stream_table
@@ -208,10 +207,9 @@ def _refresh_batch(batch: DataFrame, batch_id: int, target: Lake, buckets: int =
     decoded_listing = P.decode_listing(listing).persist()
     decoded_bars = P.decode_bars(bars).persist()
 
-    # Quarantine, once per payload.
-    for kind, decoded in (("listing", decoded_listing), ("bars", decoded_bars)):
-        bad = PR.quarantined_payloads(decoded, kind).withColumn("payload_date", utc_date("fetched_at"))
-        append_new_rows(bad, target.quarantine, "payload_id", "payload_date")
+    # Quarantine, once per payload, in the table that batch loads also fill.
+    for kind, payloads, decoded in (("listing", listing, decoded_listing), ("bars", bars, decoded_bars)):
+        quarantine_payloads(payloads, decoded, kind, target)
 
     # Candidates: usable non-empty payloads of this batch, with their body.
     def candidates(decoded: DataFrame, kind: str) -> DataFrame:
@@ -221,6 +219,10 @@ def _refresh_batch(batch: DataFrame, batch_id: int, target: Lake, buckets: int =
                         ticker.alias("doc_ticker"), "body"))
 
     updates = candidates(decoded_listing, "listing").unionByName(candidates(decoded_bars, "bars"))
+    if lake.is_empty(updates):
+        for kept in (decoded_bars, decoded_listing, batch):
+            kept.unpersist()
+        return
     previous = lake.read_or_none(spark, winners_store)
     previous_keys = (previous.select("kind", "object_key", F.col("payload_id").alias("old_id"),
                                      F.col("doc_ticker").alias("old_ticker"))

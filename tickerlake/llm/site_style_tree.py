@@ -13,6 +13,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
 from hashlib import blake2b
 from html.parser import HTMLParser
 
@@ -86,7 +87,8 @@ class _Reader(HTMLParser):
                 pass
 
     def handle_data(self, data: str) -> None:
-        self.text.append(data)
+        if not surrounds(self.path):
+            self.text.append(data)
 
     def _close(self, tags: set[str], stop: set[str]) -> None:
         for k in range(len(self.stack) - 1, -1, -1):
@@ -101,12 +103,12 @@ class _Reader(HTMLParser):
         text = " ".join("".join(self.text).split())
         self.text.clear()
         if text:
-            inner = next((p for t, p in reversed(self.stack) if t in _BLOCKS or t in _NO_TEXT), "")
+            inner = next((p for t, p in reversed(self.stack) if t in _BLOCKS), "")
             self.page.blocks.append((inner, text))
 
 
 def read_page(html: str | None) -> Page:
-    """The blocks and nodes of a page; faulty markup is read as browsers do, roughly."""
+    """The nodes of a page and its blocks but for what surrounds an article; faulty markup is read roughly as browsers do."""
     reader = _Reader()
     reader.feed(html or "")
     reader.close()
@@ -114,6 +116,7 @@ def read_page(html: str | None) -> Page:
     return reader.page
 
 
+@lru_cache(maxsize=1 << 16)
 def surrounds(path: str) -> bool:
     """Whether a node says by itself, or by one above it, that it isn't article text."""
     inside = False
@@ -131,14 +134,7 @@ def main_text(html: str | None, cut: set[str]) -> str:
 
     If a page marks its article, text outside of it doesn't count.
     """
-    known: dict[str, bool] = {}
-
-    def gone(path: str) -> bool:
-        if path not in known:
-            known[path] = surrounds(path) or any(path == c or path.startswith(f"{c}/") for c in cut)
-        return known[path]
-
-    blocks = [(path, text) for path, text in read_page(html).blocks if not gone(path)]
+    blocks = [(path, text) for path, text in read_page(html).blocks if not any(f"{path}/".startswith(f"{c}/") for c in cut)]
     marked = [text for path, text in blocks if any(s.split(".")[0] in _ARTICLE for s in path.split("/"))]
     return "\n\n".join(marked or [text for _, text in blocks])
 
@@ -171,14 +167,13 @@ def node_importance(pages: DataFrame) -> DataFrame:
 
 
 def _shown(page: Page) -> Iterator[tuple[int, str, int, int]]:
-    """For each node not known to surround the article: its page, its path, what it and those below show, its children."""
+    """For each node with text: its page, its path, what it and those below show, its children."""
     texts: dict[str, list[str]] = {}
     for path, text in page.blocks:
-        if not surrounds(path):
-            steps = path.split("/")
-            for k in range(2, len(steps) + 1):
-                texts.setdefault("/".join(steps[:k]), []).append(text)
-    whole = _digest([text for path, text in page.blocks if not surrounds(path)])
+        steps = path.split("/")
+        for k in range(2, len(steps) + 1):
+            texts.setdefault("/".join(steps[:k]), []).append(text)
+    whole = _digest([text for _, text in page.blocks])
     for path, own in texts.items():
         yield whole, path, _digest(own), _digest(page.children.get(path, []))
 

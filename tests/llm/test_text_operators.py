@@ -38,6 +38,14 @@ def test_tokens_equal_those_of_the_rank_file_and_decode_to_the_text(spark, ranks
         assert np.frombuffer(row.char_starts, "<u4").tolist() == starts
 
 
+def test_forgetting_words_changes_no_tokens(ranks, monkeypatch):
+    texts = [" ".join(words(k, 50)) for k in range(6)]
+    encode = byte_bpe.part_encoder(tuple(ranks.items()), byte_bpe.SPLIT_PATTERN)[0]
+    whole = encode(texts)
+    monkeypatch.setattr(byte_bpe, "REMEMBERED_WORDS", 10)
+    assert [encode([t])[0] for t in texts + texts] == whole + whole
+
+
 def test_part_of_a_character_decodes_to_the_replacement_character(spark):
     rows = spark.createDataFrame([(b"a\xf0\x9f",), (None,)], "decoded binary")
     assert [r[0] for r in rows.select(byte_bpe.as_text(F.col("decoded"))).collect()] == ["a�", None]

@@ -54,7 +54,7 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, lengths = part_encoder(*model.value)
-        for batch in (part for whole in batches for part in small_slices(whole, len(kept))):
+        for batch in (part for whole in batches for part in small_slices(whole, len(kept), 8 << 20)):
             texts = [t or "" for t in batch.column(len(kept)).to_pylist()]
             tokens = encode(texts)
             starts = [_char_starts(t, np.frombuffer(ids, "<u4"), lengths) for t, ids in zip(texts, tokens)]
@@ -151,9 +151,6 @@ def part_encoder(ranks: tuple[tuple[bytes, int], ...], pattern: str) -> tuple[Ca
 
     def learn(new: list[str]) -> None:
         """Encode strings that begin where the pattern begins a part, and end where one ends."""
-        if len(words) > REMEMBERED_WORDS:
-            words.clear()
-            parts.clear()
         cut = [split(word) for word in new]
         missing = list({p for own in cut for p in own} - parts.keys())
         for part, own in zip(missing, library.encode_batch_fast(missing, add_special_tokens=False)):
@@ -162,6 +159,9 @@ def part_encoder(ranks: tuple[tuple[bytes, int], ...], pattern: str) -> tuple[Ca
             words[word] = b"".join(map(parts.__getitem__, own))
 
     def encode(texts: list[str]) -> list[bytes]:
+        if len(words) > REMEMBERED_WORDS:  # before looking for new words, so that none is missed
+            words.clear()
+            parts.clear()
         # A part never goes on over a single space, so that words with their space are encoded apart.
         rows = [[text] if _SPACES(text) else text.replace(" ", "\0 ").split("\0") if "\0" not in text else [text]
                 for text in texts]

@@ -24,7 +24,7 @@ from tickerlake.llm.arrow_groups import small_slices, widened
 #: The published split pattern of the rank files: contractions, words, numbers, signs and spaces.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Encoded words that a task remembers, and the longest text worth remembering.
-REMEMBERED_WORDS, REMEMBERED_CHARS = 300_000, 64
+REMEMBERED_WORDS, REMEMBERED_CHARS = 200_000, 64
 
 #: Finds a space beside other white space, where parts can go on over spaces.
 _SPACES = re.compile(r"\s \s|\s \Z").search
@@ -54,7 +54,7 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, lengths = part_encoder(*model.value)
-        for batch in (part for whole in batches for part in small_slices(whole, len(kept), 8 << 20)):
+        for batch in (part for whole in batches for part in small_slices(whole, len(kept))):
             texts = [t or "" for t in batch.column(len(kept)).to_pylist()]
             tokens = encode(texts)
             starts = [_char_starts(t, np.frombuffer(ids, "<u4"), lengths) for t, ids in zip(texts, tokens)]

@@ -15,7 +15,7 @@ def test_archives_keep_each_payload_once(spark, scratch_dir):
     rows = [(1, "http://a/ x\n", long), (2, None, long), (3, "http://c", long), (4, "u", "short"), (5, "u", "short"), (6, "u", None), (None, "u", long)]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
     warc.write_archives(pages, f"{scratch_dir}/warc")
-    found = {r.page_id: r for r in warc.resolve_revisits(warc.read_archives(spark, f"{scratch_dir}/warc")).collect()}
+    found = {r.page_id: r for r in warc.resolve_revisits(warc.digest_payloads(warc.read_archives(spark, f"{scratch_dir}/warc"))).collect()}
     for page, _, html in rows:
         payload, row = (html or "").encode(), found[page]
         assert (row.payload_bytes, row.payload_digest) == (len(payload), hashlib.sha1(payload).hexdigest())

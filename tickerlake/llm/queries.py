@@ -50,8 +50,7 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     work = Workspace(spark, "archives")
     archive = f"{work.root}/warc"
     warc.write_archives(table(spark, folder, "pages"), archive)
-    return warc.resolve_revisits(work.keep(warc.read_archives(spark, archive).select(
-        "record_id", "record_type", "page_id", "url", "refers_to_record", "payload"), "records"))
+    return warc.resolve_revisits(work.keep(warc.digest_payloads(warc.read_archives(spark, archive)), "records"))
 
 
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:

@@ -113,16 +113,23 @@ def parse_records(data: bytes) -> Iterator[dict]:
         at = end + 4
 
 
-def resolve_revisits(records: DataFrame) -> DataFrame:
-    """Join revisit records to the responses they refer to.
+def digest_payloads(records: DataFrame) -> DataFrame:
+    """Records with payload_bytes and payload_digest, computed from the payload that was read, instead of it; null for revisits."""
+    return records.select("record_id", "page_id", "url", "record_type", "refers_to_record",
+                          F.octet_length("payload").cast("long").alias("payload_bytes"), F.sha1("payload").alias("payload_digest"))
+
 
-    Adds refers_to (the response's page_id), and payload_bytes and payload_digest as
-    computed from the payload that was read, for revisits that of their response.
+def resolve_revisits(digested: DataFrame) -> DataFrame:
+    """Join the revisits of ``digest_payloads`` to the responses they refer to.
+
+    Returns every record with refers_to (the response's page_id, null for responses);
+    revisits get payload_bytes and payload_digest from their response. Only revisits
+    are joined: responses refer to nothing, and would all meet under one null key.
     """
-    read = records.select("record_id", "page_id", "url", "record_type", "refers_to_record",
-                          F.octet_length("payload").cast("long").alias("payload_bytes"), F.sha1("payload").alias("payload_digest"))
-    originals = read.where(F.col("record_type") == "response").groupBy("record_id").agg(
-        F.max("page_id").alias("refers_to"), F.max("payload_bytes").alias("full_bytes"), F.max("payload_digest").alias("full_digest"))
-    return (read.join(originals.withColumnRenamed("record_id", "refers_to_record"), "refers_to_record", "left")
-            .select("page_id", F.coalesce("payload_bytes", "full_bytes").alias("payload_bytes"),
-                    F.coalesce("payload_digest", "full_digest").alias("payload_digest"), "record_type", "refers_to", "url"))
+    responses = digested.where(F.col("record_type") == "response")
+    originals = responses.select(F.col("record_id").alias("refers_to_record"), F.col("page_id").alias("refers_to"),
+                                 "payload_bytes", "payload_digest").distinct()
+    revisits = (digested.where(F.col("record_type") == "revisit").drop("payload_bytes", "payload_digest")
+                .join(originals, "refers_to_record", "left"))
+    columns = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url"]
+    return responses.withColumn("refers_to", F.lit(None).cast("long")).select(columns).union(revisits.select(columns))

@@ -25,6 +25,8 @@ from tickerlake.llm.host_reputation import url_host
 
 #: Nodes below this importance are cut, if at least so many pages of the host have them.
 LEAST_IMPORTANCE, LEAST_PAGES = 0.2, 5
+#: Tasks among which the pages of one host are dealt; each gets the host's cut nodes.
+HOST_TASKS = 32
 
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _BLOCKS = frozenset("""address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption
@@ -190,8 +192,11 @@ def extract_main_text(pages: DataFrame, least_importance: float = LEAST_IMPORTAN
     Other columns are ignored.
     """
     low = node_importance(pages).where((F.col("pages") >= least_pages) & (F.col("importance") < least_importance))
-    cuts = low.groupBy("host").agg(F.collect_set("path").alias("cut"))
-    joined = pages.select("page_id", "url", "html", url_host(F.col("url")).alias("host")).join(cuts, "host", "left")
+    cuts = low.groupBy("host").agg(F.collect_set("path").alias("cut")).withColumn(
+        "part", F.explode(F.sequence(F.lit(0), F.lit(HOST_TASKS - 1))))
+    part = F.pmod(F.xxhash64("page_id", "url"), F.lit(HOST_TASKS)).cast("int")
+    joined = pages.select("page_id", "url", "html", url_host(F.col("url")).alias("host"), part.alias("part")).join(
+        cuts, ["host", "part"], "left")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

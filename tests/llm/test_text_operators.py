@@ -87,6 +87,17 @@ def test_repeated_and_nearly_repeated_lines_stay_once(spark):
     assert got == [(0, b, 0), (1, f"{a}\n{c}", 1), (2, "", 2), (3, "", 1), (4, None, 0), (5, "", 0), (5, "", 0)]
 
 
+def test_short_lines_that_differ_in_their_last_word_all_stay(spark):
+    # The numbers are made up for this test.
+    lines = ["Phone 0301234567", "Phone 0301234999", "Order number 20240001", "Order number 20249876", "internationalization", "internationalizing"]
+    found = line_dedup.drop_repeated_lines(spark.createDataFrame([(k, t, "x") for k, t in enumerate(lines)], "doc_id long, text string, lang string"))
+    assert [r.text for r in found.orderBy("doc_id").collect()] == lines
+
+
+def test_bands_find_pairs_at_the_limit():
+    assert 1 - (1 - line_dedup.SIMILARITY ** line_dedup.BAND_ROWS) ** line_dedup.BANDS >= 0.9967
+
+
 def test_near_duplicates_equal_brute_force(spark):
     rng = random.Random(5)
     texts = []

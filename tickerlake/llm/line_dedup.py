@@ -20,8 +20,9 @@ from tickerlake.llm.storage import Workspace
 
 #: Letters of scripts with letter case, and digits, go together as a word; of other scripts every letter begins a shingle.
 _WORD = r"[\p{L}\p{N}&&[^\p{Lo}]]"
-SHINGLE = rf"(?=({_WORD}*+.{{1,8}}))(?:{_WORD}++|\p{{Lo}})"
-BANDS, BAND_ROWS = 9, 4
+SHINGLE = rf"(?=({_WORD}*+.{{0,8}}))(?:{_WORD}++|\p{{Lo}})"
+#: Of pairs with a similarity of 0.8, 99.7 % agree on a band.
+BANDS, BAND_ROWS = 11, 4
 SIMILARITY = 0.8
 #: Pairs that are still apart are compared in full once there are so few for each line of a bucket.
 PAIRS_PER_LINE = 16

@@ -94,6 +94,14 @@ def test_short_lines_that_differ_in_their_last_word_all_stay(spark):
     assert [r.text for r in found.orderBy("doc_id").collect()] == lines
 
 
+def test_short_lines_with_one_changed_letter_stay_once(spark):
+    rng = random.Random(7)
+    lines = [" ".join("".join(rng.choices("abcdefghijklmnop", k=5)) for _ in range(10)) for _ in range(40)]
+    typos = [line[:at] + "z" + line[at + 1:] for line, at in zip(lines, rng.choices(range(59), k=40), strict=True)]
+    found = line_dedup.drop_repeated_lines(spark.createDataFrame([(k, t, "x") for k, t in enumerate(lines + typos)], DOCS.rsplit(",", 1)[0]))
+    assert [r.text for r in found.orderBy("doc_id").collect()] == lines + [""] * 40
+
+
 def test_bands_find_pairs_at_the_limit():
     assert 1 - (1 - line_dedup.SIMILARITY ** line_dedup.BAND_ROWS) ** line_dedup.BANDS >= 0.9967
 

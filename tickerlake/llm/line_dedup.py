@@ -1,7 +1,8 @@
 """Fuzzy line deduplication: MinHash over character shingles, all in DataFrame functions.
 
-Lines are compared by shingles of characters that begin at words. Banded MinHash
-signatures put similar lines into common buckets. In each bucket the lines are
+Lines are compared by the shingles of characters that begin at each of their
+characters. Banded MinHash signatures put similar lines into common buckets, and one
+bit of each hash goes along to tell chance meetings. In each bucket the lines are
 first compared with one of them, the leader, so that a large group of near copies
 costs one comparison a line; only pairs that are still apart are compared in
 full. Confirmed pairs are joined by a distributed union-find, and of every
@@ -10,7 +11,9 @@ component only the first line in the corpus stays.
 
 from __future__ import annotations
 
+import math
 import random
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,9 +21,7 @@ from pyspark.sql import functions as F
 from tickerlake.llm.components import connected_components
 from tickerlake.llm.storage import Workspace
 
-#: Letters of scripts with letter case, and digits, go together as a word; of other scripts every letter begins a shingle.
-_WORD = r"[\p{L}\p{N}&&[^\p{Lo}]]"
-SHINGLE = rf"(?=({_WORD}*+.{{0,8}}))(?:{_WORD}++|\p{{Lo}})"
+SHINGLE_CHARACTERS = 5
 #: Of pairs with a similarity of 0.8, 99.7 % agree on a band.
 BANDS, BAND_ROWS = 11, 4
 SIMILARITY = 0.8
@@ -69,8 +70,23 @@ def drop_repeated_lines(docs: DataFrame, similarity: float = SIMILARITY, text: s
 
 
 def shingles(line: Column) -> Column:
-    """The character shingles of a line: each word with up to eight characters that follow."""
-    return F.regexp_extract_all(line, F.lit(SHINGLE))
+    """Hashes of a line's distinct shingles: five characters from every position on, or the whole of a shorter line."""
+    # As an array's element, the wide line is made once and not for every shingle.
+    hashes = F.transform(F.array(_wide(line)), lambda wide: F.transform(_positions(line), lambda at: F.xxhash64(_shingle(wide, at))))
+    return F.array_distinct(hashes[0])
+
+
+def _wide(line: Column) -> Column:
+    """The line with four bytes for every character, so that any of them is found at once."""
+    return F.encode(line, "UTF-32")
+
+
+def _positions(line: Column) -> Column:
+    return F.sequence(F.lit(0), F.greatest(F.length(line) - SHINGLE_CHARACTERS, F.lit(0)))
+
+
+def _shingle(wide: Column, at: Column) -> Column:
+    return F.substring(wide, 4 * at + 1, F.lit(4 * SHINGLE_CHARACTERS))
 
 
 def _without(lines: Column, gone: Column) -> Column:
@@ -85,58 +101,72 @@ def _bounded(table: DataFrame) -> DataFrame:
 
 
 def _shared_buckets(lines: DataFrame) -> DataFrame:
-    """(bucket, key) of the lines that agree with another line on a band of their signatures."""
-    salts = random.Random(BANDS * BAND_ROWS)
-    one = lines.select("key", F.explode(shingles(F.col("line"))).alias("shingle")).select("key", F.hash("shingle").alias("h"))
-    # Salting by exclusive or puts the hashes into another order each time. Copies of a line are merged before the shuffle.
-    signed = one.groupBy("key").agg(*[F.min(F.col("h").bitwiseXOR(F.lit(salts.randrange(-1 << 31, 1 << 31)))).alias(f"m{k}")
+    """(bucket, key, bits) of the lines that agree with another line on a band of their signatures."""
+    factors = random.Random(BANDS * BAND_ROWS)
+    one = lines.select("key", _wide(F.col("line")).alias("wide"), _positions(F.col("line")).alias("at"))
+    one = one.select("key", "wide", F.explode("at").alias("at")).select("key", F.hash(_shingle(F.col("wide"), F.col("at"))).cast("long").alias("h"))
+    # An odd factor puts the lower halves of the products into another order each time. Copies of a line are merged before the shuffle.
+    signed = one.groupBy("key").agg(*[F.min((F.col("h") * F.lit(factors.randrange(1, 1 << 31, 2))).bitwiseAND(F.lit(0xFFFFFFFF))).alias(f"m{k}")
                                       for k in range(BANDS * BAND_ROWS)])
     bands = [F.xxhash64(F.lit(b), *[f"m{b * BAND_ROWS + r}" for r in range(BAND_ROWS)]) for b in range(BANDS)]
-    rows = signed.select("key", F.explode(F.array(*bands)).alias("bucket"))
-    return rows.withColumn("n", F.count("*").over(Window.partitionBy("bucket"))).where("n > 1").select("bucket", "key")
+    bits = [F.shiftleft(F.shiftright(f"m{k}", 8).bitwiseAND(F.lit(1)), k) for k in range(BANDS * BAND_ROWS)]
+    rows = signed.select("key", reduce(Column.bitwiseOR, bits).alias("bits"), F.explode(F.array(*bands)).alias("bucket"))
+    return rows.withColumn("n", F.count("*").over(Window.partitionBy("bucket"))).where("n > 1").select("bucket", "key", "bits")
+
+
+def _close(bits: Column, other: Column, similarity: float) -> Column:
+    """Whether so few bits differ as between similar lines; six standard deviations are allowed."""
+    n, p = BANDS * BAND_ROWS, (1 - similarity) / 2
+    return F.bit_count(bits.bitwiseXOR(other)) <= math.ceil(n * p + 6 * math.sqrt(n * p * (1 - p)))
 
 
 def _similar_lines(lines: DataFrame, buckets: DataFrame, similarity: float, work: Workspace) -> DataFrame:
     """Components of similar lines: (node, component) by key, for lines that aren't alone."""
     keys = buckets.select("key").distinct()
-    sets = work.keep(lines.select("key", "line").join(_bounded(keys), "key", "left_semi").distinct()
-                     .select("key", F.array_distinct(shingles(F.col("line"))).alias("set")), "shingles")
+    texts = work.keep(lines.select("key", "line").join(_bounded(keys), "key", "left_semi").distinct(), "texts")
     size = buckets.count()
     links, groups, apart = None, None, None
     for turn in range(1 << 30):
         now = buckets.withColumn("group", F.col("key")) if groups is None else buckets.join(
             groups.select(F.col("node").alias("key"), "component"), "key", "left").select(
-            "bucket", "key", F.coalesce("component", "key").alias("group"))
+            "bucket", "key", "bits", F.coalesce("component", "key").alias("group"))
         now = work.keep(now, "grouped")
         counts = now.groupBy("bucket", "group").count().groupBy("bucket").agg(
             ((F.sum("count") * F.sum("count") - F.sum(F.col("count") * F.col("count"))) / 2).alias("pairs"))
         before, apart = apart, counts.agg(F.sum("pairs")).first()[0] or 0
         last = apart <= PAIRS_PER_LINE * size or before is not None and 2 * apart > before
-        pairs = _pairs_apart(now) if last else _with_leader(now, turn)
-        found = work.keep(_confirmed(pairs, sets, similarity), "links")
+        pairs = _pairs_apart(now, similarity) if last else _with_leader(now, turn, similarity)
+        found = work.keep(_confirmed(pairs, texts, similarity), "links")
         links = found if links is None else links.union(found)
         groups = work.keep(connected_components(links, work), "components")
         if last:
             return groups
 
 
-def _with_leader(now: DataFrame, turn: int) -> DataFrame:
+def _with_leader(now: DataFrame, turn: int, similarity: float) -> DataFrame:
     """Each line with one line of its bucket, another one every turn."""
-    leaders = now.groupBy("bucket").agg(F.min(F.struct(F.xxhash64("key", "bucket", F.lit(turn)), "key", "group")).alias("lead"))
-    return (now.join(leaders, "bucket").where(F.col("group") != F.col("lead.group"))
+    leaders = now.groupBy("bucket").agg(F.min(F.struct(F.xxhash64("key", "bucket", F.lit(turn)), "key", "bits", "group")).alias("lead"))
+    return (now.join(leaders, "bucket").where((F.col("group") != F.col("lead.group")) & _close(F.col("bits"), F.col("lead.bits"), similarity))
             .select(F.least("key", "lead.key").alias("a"), F.greatest("key", "lead.key").alias("b")).distinct())
 
 
-def _pairs_apart(now: DataFrame) -> DataFrame:
+def _pairs_apart(now: DataFrame, similarity: float) -> DataFrame:
     """All pairs of a bucket that no chain of links connects yet."""
-    other = now.select("bucket", F.col("key").alias("b"), F.col("group").alias("other"))
-    return (now.join(other, "bucket").where((F.col("key") < F.col("b")) & (F.col("group") != F.col("other")))
+    other = now.select("bucket", F.col("key").alias("b"), F.col("bits").alias("other_bits"), F.col("group").alias("other"))
+    return (now.join(other, "bucket").where((F.col("key") < F.col("b")) & (F.col("group") != F.col("other"))
+                                             & _close(F.col("bits"), F.col("other_bits"), similarity))
             .select(F.col("key").alias("a"), "b").distinct())
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+def _confirmed(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     """The pairs whose whole shingle sets are similar enough."""
-    both = (pairs.join(sets.select(F.col("key").alias("a"), F.col("set").alias("set_a")), "a")
-            .join(sets.select(F.col("key").alias("b"), F.col("set").alias("set_b")), "b"))
-    common = F.size(F.array_intersect("set_a", "set_b"))
-    return both.where(common >= similarity * (F.size("set_a") + F.size("set_b") - common)).select("a", "b")
+    both = (pairs.join(texts.select(F.col("key").alias("a"), F.col("line").alias("line_a")), "a")
+            .join(texts.select(F.col("key").alias("b"), F.col("line").alias("line_b")), "b"))
+
+    def similar(sets: Column) -> Column:
+        common = F.size(F.array_intersect(sets["a"], sets["b"]))
+        return common >= similarity * (F.size(sets["a"]) + F.size(sets["b"]) - common)
+
+    # As an array's element, the sets are made once for each pair.
+    sets = F.array(F.struct(shingles(F.col("line_a")).alias("a"), shingles(F.col("line_b")).alias("b")))
+    return both.where(F.exists(sets, similar)).select("a", "b")

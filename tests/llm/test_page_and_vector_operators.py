@@ -66,6 +66,18 @@ def test_vector_links_equal_brute_force(spark):
     assert got == {k: (int(near[k].sum()), int(least[k]), bool(least[k] == k)) for k in range(300)} | {k: (0, k, True) for k in range(300, 304)}
 
 
+def test_links_across_two_dense_groups_are_found_without_the_audit(spark, monkeypatch):
+    monkeypatch.setattr(nn_descent, "AUDITED", 1)
+    rng = np.random.default_rng(4)
+    rows = rng.standard_normal((300, 64))
+    a, b = np.linalg.qr(rng.standard_normal((64, 2)))[0].T
+    for k in range(40):
+        rows[k] = (a if k < 20 else 0.92 * a + 0.39 * b) + 0.005 * rng.standard_normal(64)
+    table = spark.createDataFrame([(k, r.tolist()) for k, r in enumerate(rows)], VECTORS)
+    got = {r.vec_id: (r.n_links, r.component_id) for r in nn_descent.near_vectors(table).collect()}
+    assert got == {k: (39, 0) if k < 40 else (0, k) for k in range(300)}
+
+
 def test_nearest_neighbours_reach_the_recall(spark):
     rows, table = vectors(2)
     rows_df = spark.createDataFrame(table, VECTORS)

@@ -3,10 +3,12 @@
 Every vector keeps a short list of its nearest neighbours so far. The lists begin
 with vectors that random projections put side by side; then, round by round, the
 neighbours of each vector are introduced to each other. Links are neighbours above
-the threshold. An audit compares some vectors with all others, and as long as it
-finds a link between two components, the search goes on with new projections. A
-full list can hide further links; it is enlarged to the vector's whole component,
-inside which links are counted exactly.
+the threshold; whatever links a comparison finds are kept before the lists are cut.
+A vector's own component can't fill its list: neighbours in other components have
+places of their own, so the list always reaches below the threshold. An audit
+compares some vectors with all others, and as long as it finds a link between two
+components, the search goes on with new projections. Inside components links are
+counted exactly.
 """
 
 from __future__ import annotations
@@ -20,6 +22,7 @@ from pyspark.sql import functions as F
 
 from tickerlake.llm.arrow_groups import by_group, in_blocks, whole_groups
 from tickerlake.llm.components import connected_components
+from tickerlake.llm.odd_sketches import forest
 from tickerlake.llm.storage import Workspace
 from tickerlake.llm.vectors import directions, usable, width
 
@@ -56,13 +59,13 @@ def near_vectors(vectors: DataFrame, threshold: float = THRESHOLD, column: str =
 
     lists, links, groups = None, None, None
     for search in range(SEARCHES):
-        beside = _side_by_side(classes, columns, search)
-        lists = work.keep(_nearest(beside if lists is None else lists.union(beside)), "lists")
-        for _ in range(DESCENTS):
-            lists = work.keep(_nearest(lists.union(_introduced(lists, classes, columns))), "lists")
-        found = lists.where(F.col("cosine") >= threshold).select("a", "b")
-        links = found if links is None else links.union(found)
-        groups = work.keep(connected_components(links, work), "components")
+        for descent in range(DESCENTS + 1):
+            met = _introduced(lists, classes, columns, threshold) if descent else _side_by_side(classes, columns, search, threshold)
+            met = work.keep(met, "met")
+            found = met.where(F.col("cosine") >= threshold).select("a", "b")
+            links = found if links is None else links.union(found)
+            groups = work.keep(connected_components(links, work), "components")
+            lists = work.keep(_nearest(met if lists is None else lists.union(met), groups), "lists")
         missed = work.keep(_audit(classes, groups, columns, threshold, search), "audit")
         if missed.isEmpty():
             break
@@ -81,7 +84,7 @@ def near_vectors(vectors: DataFrame, threshold: float = THRESHOLD, column: str =
         F.coalesce(F.col("component_id") == F.col("vec_id"), F.lit(True)).alias("kept"))
 
 
-def _side_by_side(classes: DataFrame, columns: int, search: int) -> DataFrame:
+def _side_by_side(classes: DataFrame, columns: int, search: int, threshold: float) -> DataFrame:
     """Pairs that follow closely in one of several random orders.
 
     A vector's place in an order is given by the signs of random projections. Ranges
@@ -106,7 +109,7 @@ def _side_by_side(classes: DataFrame, columns: int, search: int) -> DataFrame:
                 part = batch.slice(at, SIDE_BY_SIDE)
                 now = part.column(1).to_numpy(), directions(part.column(2), columns)
                 ids, rows = now if last is None else (np.append(last[0], now[0]), np.concatenate([last[1], now[1]]))
-                yield _top_pairs(ids, rows)
+                yield _top_pairs(ids, rows, threshold)
                 last = now
 
     placed = classes.select("key", "vector").mapInArrow(place, "place long, key long, vector array<double>")
@@ -114,31 +117,37 @@ def _side_by_side(classes: DataFrame, columns: int, search: int) -> DataFrame:
     return ordered.mapInArrow(compare, _PAIRS)
 
 
-def _top_pairs(ids: np.ndarray, rows: np.ndarray) -> pa.RecordBatch:
-    """Each vector's nearest others among these, if they are worth keeping."""
+def _top_pairs(ids: np.ndarray, rows: np.ndarray, threshold: float) -> pa.RecordBatch:
+    """Each vector's nearest others among these, if they are worth keeping, and links that join all that are linked."""
     cosines = rows @ rows.T
     cosines[ids[:, None] == ids] = -1
+    joined = forest(len(ids), lambda i, rest: cosines[i, rest] >= threshold)
+    near = cosines >= WORTH_KEEPING
     if len(ids) > NEIGHBOURS:
-        least = np.partition(cosines, -NEIGHBOURS, axis=1)[:, -NEIGHBOURS]
-        cosines[cosines < least[:, None]] = -1
-    a, b = np.nonzero(cosines >= WORTH_KEEPING)
+        near &= cosines >= np.partition(cosines, -NEIGHBOURS, axis=1)[:, -NEIGHBOURS, None]
+    near[joined[0], joined[1]] = True
+    a, b = np.nonzero(near)
     return pa.RecordBatch.from_arrays([pa.array(ids[a]), pa.array(ids[b]), pa.array(cosines[a, b])], ["a", "b", "cosine"])
 
 
-def _nearest(pairs: DataFrame) -> DataFrame:
-    """The nearest neighbours of every vector, seen from both sides."""
+def _nearest(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """The nearest neighbours of every vector in its component, and as many outside, seen from both sides."""
     both = pairs.union(pairs.select("b", "a", "cosine")).groupBy("a", "b").agg(F.max("cosine").alias("cosine"))
-    order = Window.partitionBy("a").orderBy(F.desc("cosine"), "b")
-    return both.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= NEIGHBOURS).drop("rank")
+    both = (both.join(groups.select(F.col("node").alias("a"), F.col("component").alias("own")), "a", "left")
+            .join(groups.select(F.col("node").alias("b"), F.col("component").alias("other")), "b", "left"))
+    inside = F.coalesce(F.col("own") == F.col("other"), F.lit(False))
+    order = Window.partitionBy("a", "inside").orderBy(F.desc("cosine"), "b")
+    return (both.withColumn("inside", inside).withColumn("rank", F.row_number().over(order))
+            .where(F.col("rank") <= NEIGHBOURS).select("a", "b", "cosine"))
 
 
-def _introduced(lists: DataFrame, classes: DataFrame, columns: int) -> DataFrame:
+def _introduced(lists: DataFrame, classes: DataFrame, columns: int, threshold: float) -> DataFrame:
     """Pairs among the neighbours of each vector."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, starts in whole_groups(batches, ["a"]):
             ids, rows = table.column("b").to_numpy(), directions(table.column("vector"), columns)
             for at, end in zip(starts[:-1], starts[1:]):
-                yield _top_pairs(ids[at:end], rows[at:end])
+                yield _top_pairs(ids[at:end], rows[at:end], threshold)
 
     told = lists.select("a", "b").join(classes.select(F.col("key").alias("b"), "vector"), "b").select("a", "b", "vector")
     return by_group(told, "a").mapInArrow(run, _PAIRS)

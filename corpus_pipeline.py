@@ -19,6 +19,8 @@ from tickerlake.llm.storage import Workspace
 
 #: A document whose best language has less of the probability is no text of any known language.
 LEAST_LANGUAGE_SCORE = 0.5
+#: Documents that share so much of their shingles, in per cent, are near duplicates.
+LEAST_SHARED_PERCENT = 80
 
 
 def identify(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -36,7 +38,7 @@ def drop_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
-    gone = near_duplicates(docs).where(~F.col("kept")).select("doc_id").distinct()
+    gone = near_duplicates(docs, LEAST_SHARED_PERCENT).where(~F.col("kept")).select("doc_id").distinct()
     return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
 
 

@@ -6,6 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tickerlake.llm import byte_bpe, language_id, line_dedup, mixing, odd_sketches
 
 DOCS = "doc_id long, text string, lang string, source string"
@@ -123,6 +124,19 @@ def test_near_duplicates_equal_brute_force(spark):
     assert got == {k: (len(sets[k]), least[k], least[k] == k) for k in range(len(texts))}
 
 
+def test_the_pipeline_drops_documents_that_share_four_fifths(spark):
+    base = words(1, 104)
+    texts = [" ".join(base), " ".join(base[:30] + ["new"] + base[31:70] + ["new"] + base[71:])]
+    own = [odd_sketches_truth(t) for t in texts]
+    assert 0.8 <= len(own[0] & own[1]) / len(own[0] | own[1]) < 0.85
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()] == [0]
+
+
+def test_less_similar_documents_may_differ_in_more_bits():
+    assert odd_sketches.most_differing_bits(80) > odd_sketches.most_differing_bits(85) >= 66
+
+
 def odd_sketches_truth(text):
     own = (text or "").lower().split()
     return {tuple(own[k:k + 5]) for k in range(max(1, len(own) - 4))} if own else set()

@@ -12,6 +12,7 @@ sets. Both steps return a spanning forest of the links instead of all pairs.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +26,8 @@ from tickerlake.llm.storage import Workspace
 
 BANDS, BAND_ROWS = 24, 5
 SKETCH_BITS = 256
-#: Sketches of two documents that are linked differ in more bits than this about once in ten million pairs.
-MOST_DIFFERING_BITS = 66
+#: How seldom the sketches of two linked documents may differ in too many bits.
+MISSED_SKETCHES = 1e-7
 #: Documents of one bucket, and bytes of shingles of one cluster, that a single task compares.
 BUCKET_BLOCK = 8192
 CLUSTER_BLOCK_BYTES = 32 << 20
@@ -64,7 +65,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85, words: int = SHINGLE_WOR
     copies = known.select("doc_id", *same).join(
         classes.select(*same, F.col("doc_id").alias("first_id")), same).select("doc_id", "first_id")
 
-    clusters = work.keep(connected_components(_close_sketches(classes, bucket_block), work), "clusters")
+    clusters = work.keep(connected_components(_close_sketches(classes, bucket_block, most_differing_bits(percent)), work), "clusters")
     links = _confirmed(docs, classes, clusters, percent, words, cluster_block_bytes)
     found = connected_components(work.keep(links.union(copies), "confirmed"), work)
 
@@ -74,6 +75,18 @@ def near_duplicates(docs: DataFrame, percent: int = 85, words: int = SHINGLE_WOR
         F.coalesce(F.col("component") == F.col("doc_id"), F.lit(True)).alias("kept"))
 
 
+def most_differing_bits(percent: int) -> int:
+    """The bits in which sketches of documents that share ``percent`` of their shingles differ at most, but for rare cases."""
+    # Every sample that differs flips two bits, one for each document; odd[k] is the probability that k bits differ.
+    odd, total = np.zeros(SKETCH_BITS + 1), np.zeros(SKETCH_BITS + 1)
+    odd[0], flipped, share = 1, np.arange(SKETCH_BITS + 1) / SKETCH_BITS, percent / 100
+    for differing in range(_SAMPLES + 1):
+        total += comb(_SAMPLES, differing) * (1 - share) ** differing * share ** (_SAMPLES - differing) * odd
+        for _ in range(2):
+            odd = np.append(0, (odd * (1 - flipped))[:-1]) + np.append((odd * flipped)[1:], 0)
+    return int(np.flatnonzero(np.cumsum(total[::-1])[::-1] > MISSED_SKETCHES)[-1])
+
+
 def _sketcher(words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches):
         for batch in batches:
@@ -104,7 +117,7 @@ def _sketch(shingles: np.ndarray) -> tuple[int, int, int, np.ndarray, bytes]:
             bands.astype(np.int64), np.packbits(parity.astype(np.uint8)).tobytes())
 
 
-def _close_sketches(classes: DataFrame, block: int) -> DataFrame:
+def _close_sketches(classes: DataFrame, block: int, most: int) -> DataFrame:
     """A forest that joins documents of one bucket whose sketches are close."""
     from pyspark.sql import Window
 
@@ -115,15 +128,15 @@ def _close_sketches(classes: DataFrame, block: int) -> DataFrame:
               .join(classes.select("doc_id", "sketch"), "doc_id"))
     tasks = in_blocks(shared, "doc_id", F.ceil(F.col("size") / block))
     return by_group(tasks.select("bucket", "block", "doc_id", "sketch"), "bucket", "block").mapInArrow(
-        _join_close, "a long, b long")
+        lambda batches: _join_close(batches, most), "a long, b long")
 
 
-def _join_close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _join_close(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.RecordBatch]:
     for table, starts in whole_groups(batches, ["bucket", "block"]):
         ids = table.column("doc_id").to_numpy()
         bits = fixed_rows(table.column("sketch"), "u8")
         first = np.repeat(starts[:-1], np.diff(starts))
-        near = np.bitwise_count(bits ^ bits[first]).sum(1) <= MOST_DIFFERING_BITS
+        near = np.bitwise_count(bits ^ bits[first]).sum(1) <= most
         near[starts[:-1]] = False
         found = [np.stack([ids[near], ids[first[near]]])]
         apart = np.add.reduceat(~near, starts[:-1])
@@ -131,7 +144,7 @@ def _join_close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             at, end = starts[g], starts[g + 1]
             own = bits[at:end]
             links = forest(end - at, lambda i, rest, own=own: np.bitwise_count(
-                own[rest] ^ own[i]).sum(1) <= MOST_DIFFERING_BITS)
+                own[rest] ^ own[i]).sum(1) <= most)
             found.append(ids[at + links])
         yield _links(found)
 

@@ -32,6 +32,14 @@ def small_slices(batch: pa.RecordBatch, column: int, size: int = 2 << 20) -> Ite
             yield batch.slice(at, end - at)
 
 
+def text_bytes(text: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all texts in a row, and where each begins; the last entry is the end of all."""
+    edges = np.frombuffer(text.buffers()[1], np.int32)[text.offset:text.offset + len(text) + 1].astype(np.int64)
+    held = text.buffers()[2]
+    data = np.frombuffer(held, np.uint8)[edges[0]:edges[-1]] if held is not None else np.zeros(0, np.uint8)
+    return data, edges - edges[0]
+
+
 def in_blocks(rows: DataFrame, item: str, blocks: Column) -> DataFrame:
     """Deal the rows of a group into blocks, and repeat each block for every block it meets.
 

@@ -12,12 +12,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerlake.llm import byte_bpe, host_reputation, language_id, warc
+from tickerlake.llm.fill_in_middle import fill_in_middle, restored_text
 from tickerlake.llm.kmeans_tree import nearest_neighbours
+from tickerlake.llm.licence_scan import scan_licences
 from tickerlake.llm.line_dedup import drop_repeated_lines
 from tickerlake.llm.mixing import mix_to_weights, white_space_tokens
 from tickerlake.llm.nn_descent import near_vectors
 from tickerlake.llm.odd_sketches import near_duplicates
 from tickerlake.llm.site_style_tree import extract_main_text
+from tickerlake.llm.source_divergence import source_divergence
 from tickerlake.llm.storage import Workspace
 
 #: Wanted parts of the languages in a training mix.
@@ -109,3 +112,21 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Documents linked by sharing 85 % of their word shingles."""
     return near_duplicates(table(spark, folder, "documents"))
+
+
+def middles_to_fill(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document cut for fill-in-the-middle training, as digests of the new text and of the one restored from it."""
+    output = F.col("output")
+    return fill_in_middle(table(spark, folder, "documents")).select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2(output, 256).alias("output_sha256"),
+        F.sha2(restored_text(output, F.col("form")), 256).alias("restored_sha256"))
+
+
+def diverging_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Every source of a language compared with the others, and the terms it uses most beyond the language's habit."""
+    return source_divergence(table(spark, folder, "documents"))
+
+
+def named_licences(spark: SparkSession, folder: str) -> DataFrame:
+    """The licences that every document names, where its notices stand, and how much they restrict reuse."""
+    return scan_licences(table(spark, folder, "documents"))

@@ -6,10 +6,15 @@ from pyspark.sql import functions as F
 from tests.payload_builders import bar, bar_frame, bar_row, element, listing_frame, listing_row
 from tickerlake import schemas
 from tickerlake.plans import jobs
+from tickerlake.sources import lake
 
 
 def _stored_gold(spark, target):
-    return spark.read.schema(schemas.GOLD).parquet(target.gold_bars)
+    return jobs.stored_gold(spark, target)
+
+
+def _stored_silver(spark, target):
+    return lake.read_tickers(spark, target.silver_bars, schemas.SILVER_BARS)
 
 
 def _dimension(spark, tickers):
@@ -38,7 +43,7 @@ def test_odd_ticker_symbols_round_trip(spark, scratch_dir):
     jobs.refresh_ticker_listing(_dimension(spark, symbols), target)
     payloads = bar_frame(spark, [bar_row(20 + i, t, [bar("2024-01-02")]) for i, t in enumerate(symbols)])
     jobs.load_bars(payloads, target, "run1")
-    silver = spark.read.schema(schemas.SILVER_BARS).parquet(target.silver_bars)
+    silver = _stored_silver(spark, target)
     assert sorted(r.ticker for r in silver.collect()) == sorted(symbols)
     assert sorted(r.ticker for r in _stored_gold(spark, target).collect()) == sorted(symbols)
 
@@ -61,7 +66,7 @@ def test_load_without_dimension_fails_after_silver(spark, scratch_dir):
     target = jobs.Lake(scratch_dir)
     with pytest.raises(jobs.MissingDimension):
         jobs.load_bars(bar_frame(spark, [bar_row(40, "AAA", [bar("2024-01-02")])]), target, "run1")
-    assert spark.read.parquet(target.silver_bars).count() == 1
+    assert _stored_silver(spark, target).count() == 1
 
 
 def test_load_without_usable_bars_writes_nothing(spark, scratch_dir):
@@ -117,7 +122,7 @@ def test_jobs_on_dirty_tables_store_what_queries_return(spark, scratch_dir, data
         assert len(got) == len(want) and not same_rows(got, want)
 
     silver_cols = [f.name for f in schemas.SILVER_BARS.fields]
-    same(spark.read.schema(schemas.SILVER_BARS).parquet(target.silver_bars).select(*silver_cols),
+    same(_stored_silver(spark, target).select(*silver_cols),
          Q.load_bars_silver(spark, odd))
     same(_stored_gold(spark, target).select(*schemas.GOLD_COLUMNS), Q.gold_bars(spark, odd))
     same(spark.read.parquet(target.dimension), Q.refresh_ticker_listing(spark, odd))
@@ -140,7 +145,7 @@ def test_emptying_partitions_of_escaped_symbols(spark, scratch_dir):
     jobs.load_bars(bar_frame(spark, [bar_row(80 + i, t, [bar("2024-01-03")], minutes=20)
                                      for i, t in enumerate(symbols)]), target, "run2")
     assert _stored_gold(spark, target).count() == 0
-    silver = spark.read.schema(schemas.SILVER_BARS).parquet(target.silver_bars)
+    silver = _stored_silver(spark, target)
     assert sorted(str(r.trade_date) for r in silver.collect()) == ["2024-01-03"] * len(symbols)
 
 

@@ -10,6 +10,7 @@ from tests.payload_builders import bar, bar_frame, bar_row, element, listing_fra
 from tickerlake import schemas
 from tickerlake.operators import bars as B
 from tickerlake.plans import jobs, queries as Q
+from tickerlake.sources import lake
 
 BATCH_QUERIES = [f for n, f in inspect.getmembers(Q, inspect.isfunction)
                  if not n.startswith("_") and f.__module__ == Q.__name__]
@@ -48,10 +49,11 @@ def test_stored_silver_read_prunes_partitions(spark, scratch_dir):
     jobs.refresh_ticker_listing(listing_frame(spark, [listing_row(1, [element("QVRN"), element("B")])]), target)
     jobs.load_bars(bar_frame(spark, [bar_row(1, "QVRN", [bar("2024-01-02")]), bar_row(2, "B", [bar("2024-01-02")])]),
                    target, "r")
-    silver = spark.read.schema(schemas.SILVER_BARS).parquet(target.silver_bars)
+    silver = lake.read_tickers(spark, target.silver_bars, schemas.SILVER_BARS)
     text = plan_text(B.bars_in_range(silver, "QVRN", "2024-01-01", "2024-06-30"))
-    assert "PartitionFilters: [isnotnull(ticker" in text and "(ticker#" in text
-    assert "PushedFilters: [IsNotNull(trade_date), GreaterThanOrEqual(trade_date" in text
+    filters = text.split("PartitionFilters: [")[1].split("\n")[0]
+    assert "ticker_key#" in filters and "QVRN" in filters
+    assert "GreaterThanOrEqual(trade_date" in text.split("PushedFilters: [")[1].split("\n")[0]
     assert B.bars_in_range(silver, "QVRN", "2024-01-01", "2024-06-30").count() == 1
 
 

@@ -34,14 +34,13 @@ def test_fetch_land_and_stream_bronze(spark, scratch_dir):
         return 200, json.dumps({"ticker": url.rsplit("/", 1)[-1], "results": [{"c": 1.0}]}), None
 
     reqs = spark.createDataFrame(
-        [(1, "bronzeLayer/AAAuserData.json", "https://provider.invalid/AAA"),
-         (2, "bronzeLayer/BADuserData.json", "https://provider.invalid/BAD"),
-         (3, "bronzeLayer/MISSINGuserData.json", "https://provider.invalid/MISSING")],
-        "request_id long, object_key string, url string")
-    fetched = fetch.fetch_payloads(reqs, transport, concurrency=2)
-    fetched = fetched.withColumn("payload_id", F.col("request_id") * 10)
+        [(10, 1, "bronzeLayer/AAAuserData.json", "https://provider.invalid/AAA"),
+         (20, 2, "bronzeLayer/BADuserData.json", "https://provider.invalid/BAD"),
+         (30, 3, "bronzeLayer/MISSINGuserData.json", "https://provider.invalid/MISSING")],
+        "payload_id long, request_id long, object_key string, url string")
+    fetched = fetch.fetch_payloads(reqs, fetch.http_provider(transport, concurrency=2))
     got = {r.request_id: (r.http_status, r.error is None) for r in fetched.collect()}
-    assert got == {1: (200, True), 2: (0, False), 3: (404, False)}
+    assert got == {1: (200, True), 2: (None, False), 3: (404, False)}
 
     root = os.path.join(scratch_dir, "bronze")
     files.land_bronze(fetched, root)

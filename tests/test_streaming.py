@@ -107,7 +107,7 @@ def test_run_notifications_stream_keeps_one_row_per_run(spark, scratch_dir, odd)
     _run_twice(spark, paths, lambda: S.run_notifications_stream(
         _stream(spark, land, "bus_events"), f"{scratch_dir}/o", f"{scratch_dir}/ckpt", True))
     cols = ["job_run_id", "job_name", "state", "event_id", "subject", "message"]
-    stored = spark.read.parquet(f"{scratch_dir}/o").select(*cols)
+    stored = S.current_notifications(spark, f"{scratch_dir}/o").select(*cols)
     assert_same_rows(stored, duck(odd), S.STREAM_RUN_NOTIFICATIONS_SQL)
     assert stored.count() == stored.select("job_run_id").distinct().count()
 
@@ -130,9 +130,9 @@ def test_lake_refresh_stream_equals_batch_gold(spark, scratch_dir, odd):
     q = start()
     q.awaitTermination()
     assert q.exception() is None
-    gold = spark.read.schema(schemas.GOLD).parquet(target.gold_bars).select(*schemas.GOLD_COLUMNS)
+    gold = jobs.stored_gold(spark, target)
     _same(gold, Q.gold_bars(spark, odd))
-    silver = lake.read_or_none(spark, target.silver_bars, schemas.SILVER_BARS)
+    silver = lake.read_tickers(spark, target.silver_bars, schemas.SILVER_BARS)
     _same(silver.select(*[f.name for f in schemas.SILVER_BARS.fields]), Q.load_bars_silver(spark, odd))
 
 
@@ -151,12 +151,12 @@ def test_refresh_batch_replay_is_idempotent(spark, scratch_dir):
         empty_l = listing_frame(spark, [])
         return S.payload_stream(listing_df if listing_df is not None else empty_l, bars_df)
 
-    S._refresh_batch(batch(listing, first), 0, target)
-    S._refresh_batch(batch(None, second), 1, target)
-    S._refresh_batch(batch(None, second), 1, target)  # replay of batch 1
-    gold = spark.read.schema(schemas.GOLD).parquet(target.gold_bars)
+    S.refresh_batch(batch(listing, first), target)
+    S.refresh_batch(batch(None, second), target)
+    S.refresh_batch(batch(None, second), target)  # replay of batch 1
+    gold = jobs.stored_gold(spark, target)
     assert sorted((r.ticker, str(r.trade_date)) for r in gold.collect()) == [("BBB", "2024-01-03")]
-    silver = spark.read.schema(schemas.SILVER_BARS).parquet(target.silver_bars)
+    silver = lake.read_tickers(spark, target.silver_bars, schemas.SILVER_BARS)
     assert silver.where(F.col("ticker") == "AAA").count() == 0
 
 

@@ -157,24 +157,21 @@ def unmatched_bar_tickers(silver: DataFrame, dimension: DataFrame) -> DataFrame:
             .join(listed, "ticker", "left_anti"))
 
 
-def ticker_load_ledger(winners: DataFrame, silver: DataFrame, gold: DataFrame,
-                       dimension: DataFrame) -> DataFrame:
-    """Per loaded ticker: the document used, rows in silver and gold, listed or not."""
+def ticker_load_ledger(winners: DataFrame, silver: DataFrame, dimension: DataFrame) -> DataFrame:
+    """Per loaded ticker: the document used, rows in silver and gold, listed or not.
+
+    A bar has a gold row for each listing of its ticker, so gold rows are counted without joining them.
+    """
     loaded = (winners.where(F.col("doc_ticker").isNotNull())
               .groupBy(F.col("doc_ticker").alias("ticker"))
               .agg(F.max(F.struct("fetched_at", "payload_id")).alias("w"))
               .select("ticker", F.col("w.payload_id").alias("payload_id")))
     silver_rows = silver.groupBy("ticker").agg(F.count(F.lit(1)).alias("silver_rows"))
-    gold_rows = gold.groupBy("ticker").agg(F.count(F.lit(1)).alias("gold_rows"))
-    listed = (dimension.select("ticker").where(F.col("ticker").isNotNull()).distinct()
-              .withColumn("listed", F.lit(True)))
-    return (loaded.join(silver_rows, "ticker", "left")
-            .join(gold_rows, "ticker", "left")
-            .join(listed, "ticker", "left")
-            .select("ticker", "payload_id",
-                    F.coalesce("silver_rows", F.lit(0)).alias("silver_rows"),
-                    F.coalesce("gold_rows", F.lit(0)).alias("gold_rows"),
-                    F.coalesce("listed", F.lit(False)).alias("listed")))
+    listings = dimension.groupBy("ticker").agg(F.count(F.lit(1)).alias("listings"))
+    rows, times = F.coalesce("silver_rows", F.lit(0)), F.coalesce("listings", F.lit(0))
+    return (loaded.join(silver_rows, "ticker", "left").join(listings, "ticker", "left")
+            .select("ticker", "payload_id", rows.alias("silver_rows"), (rows * times).alias("gold_rows"),
+                    (times > 0).alias("listed")))
 
 
 # DuckDB statements of the same results over the raw payload tables, used as

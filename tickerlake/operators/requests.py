@@ -11,6 +11,8 @@ from tickerlake.operators.bars import GOLD_BARS_SQL
 from tickerlake.operators.trades import DAILY_BARS_SQL
 from tickerlake.sources import payloads as P
 
+MAX_RUNS = 1 << 20
+
 VERDICTS = ("bad_format", "bad_date", "start_out_of_range", "end_out_of_range",
             "start_after_end", "missing_parameter", "ok")
 
@@ -107,6 +109,23 @@ def request_urls(requests: DataFrame, base_url: str = settings.PROVIDER_BASE_URL
     return ok.select("request_id", url.alias("url"))
 
 
+def listing_url(base_url: str = settings.PROVIDER_BASE_URL, page_size: int = settings.MAX_TICKERS_PER_LISTING) -> str:
+    """The URL of the first page of all active stocks; later pages are linked from it."""
+    return f"{base_url.rstrip('/')}/v3/reference/tickers?market=stocks&active=true&limit={page_size}&sort=ticker"
+
+
+def fetches(requests: DataFrame, run: int, base_url: str = settings.PROVIDER_BASE_URL,
+            as_of: str = settings.DEFAULT_AS_OF) -> DataFrame:
+    """What to fetch for each valid request: payload_id, request_id, object_key and url.
+
+    The payload's id comes from the request's and the run's number, so that a repeated run
+    gives the same ids and different runs (fewer than a million) never share one.
+    """
+    keys = layer_keys(requests).select("request_id", F.col("bronze_key").alias("object_key"))
+    return (request_urls(requests, base_url, as_of).join(keys, "request_id")
+            .select((F.col("request_id") * MAX_RUNS + run).alias("payload_id"), "request_id", "object_key", "url"))
+
+
 def layer_keys(requests: DataFrame,
                bronze: tuple[str, str] = (settings.BRONZE_PREFIX, settings.BRONZE_SUFFIX),
                silver: tuple[str, str] = (settings.SILVER_PREFIX, settings.SILVER_SUFFIX),
@@ -188,23 +207,22 @@ def answer_bar_requests(requests: DataFrame, bars: DataFrame,
             .select("request_id", *cols))
 
 
-def request_fulfilment(requests: DataFrame, answers: DataFrame, dimension: DataFrame,
-                       gold: DataFrame, as_of: str = settings.DEFAULT_AS_OF) -> DataFrame:
-    """Per valid request: bars answered, whether listed, and gold rows in range."""
+def request_fulfilment(requests: DataFrame, bars: DataFrame, dimension: DataFrame,
+                       as_of: str = settings.DEFAULT_AS_OF, limit: int = settings.MAX_BARS_PER_REQUEST) -> DataFrame:
+    """Per valid request: bars answered, whether listed, and gold rows in range.
+
+    One range join counts the silver bars in each request's range. An answer holds at most ``limit``
+    of them, and each has a gold row for every listing of its ticker.
+    """
     ok = valid_requests(requests, as_of).select("request_id", "tickerName", "start_date", "end_date")
-    returned = answers.groupBy("request_id").agg(F.count(F.lit(1)).alias("bars_returned"))
-    listed = (dimension.select(F.col("ticker").alias("tickerName"))
-              .where(F.col("tickerName").isNotNull()).distinct()
-              .withColumn("listed", F.lit(True)))
-    gold_hits = (bars_for_requests(ok, gold.select("ticker", "trade_date"))
-                 .groupBy("request_id").agg(F.count(F.lit(1)).alias("gold_bars")))
-    return (ok.join(returned, "request_id", "left")
-            .join(listed, "tickerName", "left")
-            .join(gold_hits, "request_id", "left")
+    in_range = (bars_for_requests(ok, bars.select("ticker", "trade_date"))
+                .groupBy("request_id").agg(F.count(F.lit(1)).alias("bars")))
+    listings = dimension.groupBy(F.col("ticker").alias("tickerName")).agg(F.count(F.lit(1)).alias("listings"))
+    found, times = F.coalesce("bars", F.lit(0)), F.coalesce("listings", F.lit(0))
+    return (ok.join(in_range, "request_id", "left").join(listings, "tickerName", "left")
             .select("request_id", "tickerName", "start_date", "end_date",
-                    F.coalesce("bars_returned", F.lit(0)).alias("bars_returned"),
-                    F.coalesce("listed", F.lit(False)).alias("listed"),
-                    F.coalesce("gold_bars", F.lit(0)).alias("gold_bars")))
+                    F.least(found, F.lit(limit)).cast("long").alias("bars_returned"),
+                    (times > 0).alias("listed"), (found * times).alias("gold_bars")))
 
 
 def requests_to_refetch(requests: DataFrame, bar_catalog: DataFrame,

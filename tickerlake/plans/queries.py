@@ -133,10 +133,7 @@ def ticker_load_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per loaded ticker: document used, silver and gold rows, listed or not."""
     bar_payloads = read_table(spark, tables_dir, "bar_payloads")
     winners, decoded = B.chosen_documents(bar_payloads)
-    silver = B.bar_rows(decoded)
-    dimension = _dimension(spark, tables_dir)
-    gold = B.gold_bars(dimension, silver)
-    return B.ticker_load_ledger(winners, silver, gold, dimension)
+    return B.ticker_load_ledger(winners, B.bar_rows(decoded), _dimension(spark, tables_dir))
 
 
 # Trade prints -----------------------------------------------------------------------
@@ -253,11 +250,7 @@ def answer_requests_from_trades(spark: SparkSession, tables_dir: str) -> DataFra
 
 def request_fulfilment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per valid request: bars answered, listed or not, gold rows in range."""
-    requests = _requests(spark, tables_dir)
-    silver = _silver(spark, tables_dir)
-    dimension = _dimension(spark, tables_dir)
-    return R.request_fulfilment(requests, R.answer_bar_requests(requests, silver),
-                                dimension, B.gold_bars(dimension, silver))
+    return R.request_fulfilment(_requests(spark, tables_dir), _silver(spark, tables_dir), _dimension(spark, tables_dir))
 
 
 def requests_to_refetch(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -54,6 +54,8 @@ SILVER_BARS = T.StructType([
     T.StructField("vwap", T.DoubleType()),
     T.StructField("trade_count", T.LongType()),
 ])
+# As stored, each bar also names the document that it comes from.
+STORED_SILVER = T.StructType([*SILVER_BARS.fields, T.StructField("object_key", T.StringType())])
 BAR_MEASURES = ("open", "high", "low", "close", "volume", "vwap", "trade_count")
 
 # Gold: the dimension without its two FIGI columns, then the dated bar.

@@ -9,6 +9,9 @@ MAX_BARS_PER_REQUEST = 5000
 # A provider answers one listing request with at most this many tickers.
 MAX_TICKERS_PER_LISTING = 1000
 
+# The pages that one complete listing may have; a provider that never stops is an error.
+MAX_LISTING_PAGES = 100_000
+
 # Job-status polling: the launcher looks at most this many times.
 MAX_POLLS = 10
 # Job states that end a run.

@@ -1,52 +1,61 @@
-"""Fetching provider payloads for a table of requests, inside Spark tasks.
+"""Fetching provider payloads for a table of requests.
 
-The transport is a small caller-supplied function: given a URL it returns
-(http_status, body, error) and adds any credential itself, so no key ever
-sits in a column. Requests are spread over `concurrency` partitions, which
-bounds how many fetches run at once against the provider.
+A provider answers URLs: it takes a DataFrame with a column ``url`` and returns one
+answer for each. `http_provider` makes one from a function that fetches a single URL; recorded
+answers can stand in for it through a join. Credentials are added inside the provider, so that none
+is ever in a column.
 """
 
+import datetime as dt
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+Provider = Callable[[DataFrame], DataFrame]
 Transport = Callable[[str], tuple[int, str | None, str | None]]
 
-FETCHED = T.StructType([
-    T.StructField("request_id", T.LongType()),
-    T.StructField("object_key", T.StringType()),
-    T.StructField("url", T.StringType()),
-    T.StructField("http_status", T.IntegerType()),
-    T.StructField("error", T.StringType()),
-    T.StructField("body", T.StringType()),
-])
+ANSWERS = "url string, http_status int, error string, body string, fetched_at timestamp"
 
 
-def fetch_payloads(requests: DataFrame, transport: Transport, concurrency: int = 8) -> DataFrame:
-    """Fetch each request's URL; a failed fetch is a row with its error, never a failed job.
+def http_provider(get: Transport, concurrency: int = 8) -> Provider:
+    """A provider that calls ``get(url)``, which returns (http_status, body, error), inside tasks.
 
-    requests needs request_id, object_key and url columns.
+    At most ``concurrency`` fetches run at once. An exception becomes an answer with
+    its text and without a status. Every answer has the time at which it arrived.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            cols = batch.to_pydict()
-            status, errors, bodies = [], [], []
-            for url in cols["url"]:
+            answers = []
+            for url in batch.column("url").to_pylist():
                 try:
-                    code, body, err = transport(url)
-                except Exception as exc:  # a transport failure becomes data
-                    code, body, err = 0, None, f"{type(exc).__name__}: {exc}"
-                status.append(code)
-                bodies.append(body)
-                errors.append(err)
-            yield pa.RecordBatch.from_pydict({
-                "request_id": cols["request_id"], "object_key": cols["object_key"], "url": cols["url"],
-                "http_status": pa.array(status, pa.int32()), "error": pa.array(errors, pa.string()),
-                "body": pa.array(bodies, pa.string())})
-
-    spread = requests.select("request_id", "object_key", "url").repartition(concurrency)
-    return (spread.mapInArrow(run, FETCHED)
-            .withColumn("fetched_at", F.current_timestamp()))
+                    status, body, error = get(url)
+                except Exception as failure:
+                    status, body, error = None, None, f"{type(failure).__name__}: {failure}"
+                answers.append((url, status, error, body, dt.datetime.now(dt.timezone.utc)))
+            types = [pa.string(), pa.int32(), pa.string(), pa.string(), pa.timestamp("us", "UTC")]
+            columns = zip(*answers) if answers else [[]] * len(types)
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)],
+                                             ["url", "http_status", "error", "body", "fetched_at"])
+
+    return lambda urls: urls.select("url").repartition(concurrency).mapInArrow(run, ANSWERS)
+
+
+def fetch_payloads(requests: DataFrame, provider: Provider) -> DataFrame:
+    """Fetch the URL of every request: each distinct URL once, failures as rows.
+
+    ``requests`` has payload_id, request_id, object_key and url. Returns them with
+    fetched_at, http_status (NULL if no answer came), error (never empty unless the status
+    is 200) and body (only with status 200). Fetching happens again whenever the
+    result is evaluated again; land it first.
+    """
+    answers = provider(requests.select("url").distinct())
+    fine = F.coalesce(F.col("http_status") == 200, F.lit(False))
+    told = F.when(F.trim("error") != "", F.col("error"))
+    status = F.concat(F.lit("HTTP status "), F.col("http_status").cast("string"))
+    return (requests.join(answers, "url", "left")
+            .select("payload_id", "request_id", "url", "object_key",
+                    F.coalesce("fetched_at", F.current_timestamp()).alias("fetched_at"), "http_status",
+                    F.when(~fine, F.coalesce(told, status, F.lit("no answer"))).alias("error"),
+                    F.when(fine, F.col("body")).alias("body")))

@@ -5,23 +5,16 @@ is a dynamic partition overwrite: only partitions that receive rows change, so
 other tickers stay intact and a retried write gives the same result.
 """
 
-from collections.abc import Iterable
-
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Characters Spark escapes as %XX in a partition directory name (besides
-# control characters below 0x20): its documented partition-path escape set.
-PARTITION_ESCAPED = '"#%\'*/:=?\\\x7f{[]^'
-
-
-def partition_dir_name(column: str, value: str) -> str:
-    """The directory Spark writes for a string partition value."""
-    def esc(ch: str) -> str:
-        return f"%{ord(ch):02X}" if ch in PARTITION_ESCAPED or ord(ch) < 0x20 else ch
-    return f"{column}={''.join(esc(c) for c in value)}"
+# Partition column of tables kept per ticker, and the flag of the rows that hold data.
+TICKER_KEY = "ticker_key"
+IS_DATA = "is_data"
+# Up to so many tickers are named in a filter on partitions; more are joined.
+LISTED_TICKERS = 1000
 
 
 def read_or_none(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:
@@ -46,28 +39,57 @@ def write_snapshot(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def _spread(df: DataFrame, key: str, spread: int) -> DataFrame:
-    """Hash rows on (key, a salt) so one hot key spans `spread` tasks and files."""
-    salt = F.pmod(F.xxhash64(*[c for c in df.columns if c != key]), F.lit(spread))
-    return df.repartition(key, salt)
-
+def write_partitions(df: DataFrame, path: str, key: str) -> None:
+    """Replace the partitions of `key` that df has rows for; leave others intact.
 
-def write_partitions(df: DataFrame, path: str, key: str, spread: int = 4) -> None:
-    """Replace the partitions of `key` that df has rows for; leave others intact."""
-    (_spread(df, key, spread).write
+    Rows are first gathered by key. The rebalance hint lets adaptive execution put
+    small keys together in one task and split a hot one among several.
+    """
+    (df.hint("rebalance", key).write
      .option("partitionOverwriteMode", "dynamic")
      .mode("overwrite")
      .partitionBy(key)
      .parquet(path))
 
 
-def empty_partitions(spark: SparkSession, path: str, key: str, values: Iterable[str],
-                     schema: T.StructType) -> None:
-    """Make each listed partition hold no rows (an overwrite with an empty frame)."""
-    data_schema = T.StructType([f for f in schema.fields if f.name != key])
-    empty = spark.createDataFrame([], data_schema)
-    for v in values:
-        empty.coalesce(1).write.mode("overwrite").parquet(f"{path.rstrip('/')}/{partition_dir_name(key, v)}")
+def ticker_key(ticker: Column) -> Column:
+    """Names a ticker's partition. Never empty: Spark would read an empty partition value back as NULL."""
+    return F.coalesce(F.concat(F.lit("t"), ticker), F.lit("none"))
+
+
+def write_tickers(rows: DataFrame, path: str, loaded: DataFrame | None = None) -> None:
+    """Replace the stored rows of every ticker in `loaded`, or of those `rows` holds; leave others intact.
+
+    Each ticker, the NULL and the empty one included, has a partition of its own. A loaded
+    ticker also gets one marker row, so that the same write empties the partition of
+    one that has no rows any more. `read_tickers` leaves the markers out.
+    """
+    stored = rows.select(ticker_key(F.col("ticker")).alias(TICKER_KEY), F.lit(True).alias(IS_DATA),
+                         *[c for c in rows.columns if c != "ticker"])
+    if loaded is not None:
+        markers = loaded.select(ticker_key(F.col("ticker")).alias(TICKER_KEY)).distinct()
+        stored = stored.unionByName(markers.withColumn(IS_DATA, F.lit(False)), allowMissingColumns=True)
+    write_partitions(stored, path, TICKER_KEY)
+
+
+def read_tickers(spark: SparkSession, path: str, schema: T.StructType, only: DataFrame | None = None) -> DataFrame | None:
+    """A table kept by `write_tickers`, or None when nothing is stored yet.
+
+    With `only`, the rows of its tickers: where these are few, no other partition is read. The
+    ticker comes from the partition's name, so a filter on it prunes partitions too.
+    """
+    stored = [f for f in schema.fields if f.name != "ticker"]
+    keys = [T.StructField(IS_DATA, T.BooleanType()), T.StructField(TICKER_KEY, T.StringType())]
+    table = read_or_none(spark, path, T.StructType(stored + keys))
+    if table is None:
+        return None
+    table = table.where(IS_DATA)
+    if only is not None:
+        wanted = only.select(ticker_key(F.col("ticker")).alias(TICKER_KEY)).distinct()
+        few = [r[0] for r in wanted.limit(LISTED_TICKERS + 1).collect()]
+        table = table.where(F.col(TICKER_KEY).isin(few)) if len(few) <= LISTED_TICKERS else table.join(wanted, TICKER_KEY, "left_semi")
+    ticker = F.when(F.col(TICKER_KEY).startswith("t"), F.substring(TICKER_KEY, 2, 1 << 30))
+    return table.withColumn("ticker", ticker).select(*schema.fieldNames())
 
 
 def append(df: DataFrame, path: str, partition_by: str | None = None) -> None:
@@ -101,22 +123,14 @@ def committed(spark: SparkSession, path: str) -> bool:
         raise
 
 
-def stage_once(df: DataFrame, staging_root: str, batch_id: int) -> DataFrame:
-    """Like stage, but a retried batch reuses what its first attempt committed.
+def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> None:
+    """Add a micro-batch's rows to a table, in partitions of the batch's own.
 
-    For snapshots that must be taken before the batch changes their source. A
-    one-row marker written after the slot records which batch the slot holds.
+    A retried batch replaces what its first attempt wrote, so the table belongs to one checkpoint.
     """
-    spark = df.sparkSession
-    root = staging_root.rstrip("/")
-    marker = f"{root}/batch"
-    if committed(spark, marker) and committed(spark, f"{root}/current"):
-        held = spark.read.parquet(marker).first()
-        if held is not None and held.batch_id == batch_id:
-            return spark.read.schema(df.schema).parquet(f"{root}/current")
-    staged = stage(df, root)
-    spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("overwrite").parquet(marker)
-    return staged
+    (df.withColumn("batch", F.lit(batch_id)).write
+     .option("partitionOverwriteMode", "dynamic").mode("overwrite")
+     .partitionBy(*partition_by, "batch").parquet(path))
 
 
 def bucket_of(key_cols: list[str], buckets: int):
@@ -144,5 +158,5 @@ def upsert_latest(updates: DataFrame, path: str, key_cols: list[str], order_cols
     winners = winners.select(*key_cols, "bucket", *[F.col(f"_w.{c}").alias(c) for c in data_cols
                                                     if c not in key_cols])
     staged = stage(winners, f"{path.rstrip('/')}/_staging")
-    write_partitions(staged, path, "bucket", spread=1)
+    write_partitions(staged, path, "bucket")
     return staged.drop("bucket")

@@ -92,9 +92,9 @@ def decode_bars(payloads: DataFrame) -> DataFrame:
             .drop("_doc"))
 
 
-def catalog(decoded: DataFrame) -> DataFrame:
-    """Narrow per-payload facts: key, time, state and element count (no body)."""
-    cols = ["payload_id", "object_key", "fetched_at", "http_status", "state"]
+def catalog(decoded: DataFrame, *keep: str) -> DataFrame:
+    """Narrow per-payload facts: key, time, state and element count (no body), and the columns to keep."""
+    cols = ["payload_id", "object_key", "fetched_at", "http_status", "state", *keep]
     if "doc_ticker" in decoded.columns:
         cols.append("doc_ticker")
     if "request_id" in decoded.columns:
@@ -102,17 +102,18 @@ def catalog(decoded: DataFrame) -> DataFrame:
     return decoded.select(*cols, F.coalesce(F.size("results"), F.lit(0)).alias("elements"))
 
 
-def latest_usable(cat: DataFrame) -> DataFrame:
-    """Per object_key, the winning usable non-empty payload.
+def latest_usable(cat: DataFrame, order: tuple[str, ...] = ("fetched_at", "payload_id")) -> DataFrame:
+    """Per object_key, the winning usable non-empty payload: the last one by `order`.
 
     Returns object_key, payload_id, fetched_at (and doc_ticker for bars).
-    ``max`` over a struct orders by fetched_at, then payload_id.
+    ``max`` over a struct compares its first fields first.
     """
-    fields = ["fetched_at", "payload_id"] + (["doc_ticker"] if "doc_ticker" in cat.columns else [])
+    found = ["fetched_at", "payload_id"] + (["doc_ticker"] if "doc_ticker" in cat.columns else [])
+    fields = [*order, *(f for f in found if f not in order)]
     won = (cat.where((F.col("state") == "ok") & (F.col("elements") > 0))
            .groupBy("object_key")
            .agg(F.max(F.struct(*fields)).alias("w")))
-    return won.select("object_key", *[F.col(f"w.{f}").alias(f) for f in fields])
+    return won.select("object_key", *[F.col(f"w.{f}").alias(f) for f in found])
 
 
 def winning_bodies(payloads: DataFrame, winners: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ touches (the trade date or event date that copies of a row share).
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -25,12 +25,16 @@ from tickerlake.operators import listing as L
 from tickerlake.operators import requests as R
 from tickerlake.operators import runs as RU
 from tickerlake.operators import trades as TR
-from tickerlake.plans.jobs import Lake, quarantine_payloads
+from tickerlake.plans.jobs import Lake, quarantine_payloads, stored_gold
 from tickerlake.sources import lake
 from tickerlake.sources import payloads as P
 from tickerlake.sources.tables import stream_table
 
 
+Launcher = Callable[[str, str, int], None]
+LAUNCHES = "event_id long, job_name string, s3_key string, event_date date, batch int"
+
+
 def _start(stream: DataFrame, batch_fn: Callable[[DataFrame, int], None], checkpoint: str,
            available_now: bool) -> StreamingQuery:
     writer = stream.writeStream.foreachBatch(batch_fn).option("checkpointLocation", checkpoint)
@@ -102,7 +106,7 @@ def daily_bars_stream(trades: DataFrame, clean_store: str, bars_store: str, chec
                         .select(*fresh.columns))
                 fresh = kept.unionByName(fresh)
             staged = lake.stage(fresh, f"{bars_store}/_staging")
-            lake.write_partitions(staged, bars_store, "trade_date", spread=1)
+            lake.write_partitions(staged, bars_store, "trade_date")
         batch.unpersist()
     return _start(trades, batch_fn, checkpoint, available_now)
 
@@ -146,142 +150,177 @@ def route_events_stream(events: DataFrame, dispatch_store: str, checkpoint: str,
     return _start(events, batch_fn, checkpoint, available_now)
 
 
-def notification_rows(terminal: DataFrame) -> DataFrame:
-    """Per run, the latest terminal event as a notification row."""
-    latest = (terminal.where(F.col("job_run_id").isNotNull())
-              .groupBy("job_run_id")
-              .agg(F.max(F.struct("event_time", "event_id", "job_name", "state")).alias("e")))
-    e = F.col("e")
-    return latest.select(
-        "job_run_id", e["job_name"].alias("job_name"), e["state"].alias("state"),
-        e["event_id"].alias("event_id"), e["event_time"].alias("event_time"),
+def launches_stream(events: DataFrame, log: str, checkpoint: str, launch: Launcher | None = None,
+                    available_now: bool = False) -> StreamingQuery:
+    """Launch the job of every routed fetch-done event, once, and keep a durable log of the launches.
+
+    A batch first logs its launches (event_id, job_name, s3_key), less those that other batches logged, in
+    partitions of its own. Then ``launch(job_name, s3_key, event_id)`` starts them on the
+    executors, and the log notes that the batch is launched. A batch that is retried after that starts
+    nothing; one that stopped in between starts its jobs with the same event ids, by which the
+    launcher tells a repetition. Copies of an event have its date, so only those dates of the log are read.
+    The log belongs to one checkpoint.
+    """
+    def batch_fn(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        done = f"{log.rstrip('/')}/_launched/batch={batch_id}"
+        if lake.committed(spark, done):
+            return
+        routed = (E.dispatch_bronze_events(batch).where(F.col("route").isin(settings.LISTING_JOB, settings.BARS_JOB))
+                  .select("event_id", F.col("route").alias("job_name"), "s3_key", utc_date("event_time").alias("event_date")).distinct())
+        logged = lake.read_or_none(spark, log, LAUNCHES)
+        if logged is not None:
+            dates = [r.event_date for r in routed.select("event_date").distinct().collect()]
+            logged = logged.where(F.col("event_date").isin(dates) & (F.col("batch") != batch_id))
+            routed = routed.join(logged, "event_id", "left_anti")
+        lake.write_batch(routed, log, batch_id, ("event_date",))
+        if launch is not None:
+            own = lake.read_or_none(spark, log, LAUNCHES)
+            if own is not None:
+                E.launch_routed(own.where(F.col("batch") == batch_id).withColumnRenamed("job_name", "route"), launch)
+        spark.range(1).write.mode("overwrite").parquet(done)
+    return _start(events, batch_fn, checkpoint, available_now)
+
+
+def read_launches(spark: SparkSession, log: str) -> DataFrame:
+    """The launches logged so far: event_id, job_name and s3_key."""
+    logged = lake.read_or_none(spark, log, LAUNCHES)
+    return (spark.createDataFrame([], LAUNCHES) if logged is None else logged).select("event_id", "job_name", "s3_key")
+
+
+NOTIFICATIONS = "job_run_id string, job_name string, state string, event_id long, event_time timestamp, subject string, message string, batch int"
+
+
+def latest_event(terminal: DataFrame) -> DataFrame:
+    """Per run, its latest terminal event."""
+    return (terminal.where(F.col("job_run_id").isNotNull())
+            .groupBy("job_run_id")
+            .agg(F.max(F.struct("event_time", "event_id", "job_name", "state")).alias("e"))
+            .select("job_run_id", "e.*"))
+
+
+def with_message(events: DataFrame) -> DataFrame:
+    """Terminal events as notifications: with a subject and a message."""
+    return events.select(
+        "job_run_id", "job_name", "state", "event_id", "event_time",
         F.lit(settings.NOTIFICATION_SUBJECT).alias("subject"),
-        RU.notification_message(e["job_name"], e["state"]).alias("message"))
+        RU.notification_message(F.col("job_name"), F.col("state")).alias("message"))
 
 
 def run_notifications_stream(events: DataFrame, outbox: str, checkpoint: str,
-                             available_now: bool = False, buckets: int = 64) -> StreamingQuery:
-    """Keep one notification per finished run in the outbox.
+                             available_now: bool = False) -> StreamingQuery:
+    """Append a notification for every run that a batch shows as finished.
 
-    The outbox is keyed by run: a replayed batch or a repeated event changes
-    nothing, and a later terminal event for the same run replaces the earlier
-    notification instead of adding a second one.
+    A batch appends in a partition of its own, which a retry replaces; nothing stored is
+    read or rewritten. `current_notifications` shows one per run. The outbox belongs to one checkpoint.
     """
     def batch_fn(batch: DataFrame, batch_id: int) -> None:
-        rows = notification_rows(E.terminal_events(batch))
-        lake.upsert_latest(rows, outbox, ["job_run_id"], ["event_time", "event_id"], buckets)
+        lake.write_batch(with_message(latest_event(E.terminal_events(batch))), outbox, batch_id)
     return _start(events, batch_fn, checkpoint, available_now)
 
 
+def current_notifications(spark: SparkSession, outbox: str) -> DataFrame:
+    """The outbox with one notification per run, that of its latest event, however often or late events came."""
+    stored = lake.read_or_none(spark, outbox, NOTIFICATIONS)
+    return with_message(latest_event(spark.createDataFrame([], NOTIFICATIONS) if stored is None else stored))
+
+
 # Lake refresh ------------------------------------------------------------------------
 
-PAYLOAD_STREAM_COLUMNS = ["kind", "payload_id", "request_id", "object_key", "fetched_at",
-                          "http_status", "error", "body"]
+PAYLOAD_COLUMNS = ["payload_id", "object_key", "fetched_at", "http_status", "body"]
 
 
 def payload_stream(listing: DataFrame, bars: DataFrame) -> DataFrame:
     """Both payload streams as one, tagged by kind."""
-    lst = listing.select(F.lit("listing").alias("kind"), "payload_id",
-                         F.lit(None).cast("bigint").alias("request_id"), "object_key", "fetched_at",
-                         "http_status", "error", "body")
-    brs = bars.select(F.lit("bars").alias("kind"), *PAYLOAD_STREAM_COLUMNS[1:])
-    return lst.unionByName(brs)
+    return (listing.select(F.lit("listing").alias("kind"), *PAYLOAD_COLUMNS)
+            .unionByName(bars.select(F.lit("bars").alias("kind"), *PAYLOAD_COLUMNS)))
 
 
-def _without_rows(tickers: DataFrame, rows: DataFrame) -> list[str]:
-    """Tickers of `tickers` with no row in `rows`: partitions to empty.
+def kind_of_key(object_key: Column) -> Column:
+    """What a landed payload is, by its key alone: listing, bars or NULL."""
+    return (F.when(object_key.endswith(settings.LISTING_KEY_SUFFIX), "listing")
+            .when(object_key.endswith(settings.BARS_KEY_SUFFIX), "bars"))
 
-    Only these names reach the driver, usually none or a handful per batch.
-    """
-    missing = tickers.join(rows.select("ticker").distinct(), "ticker", "left_anti")
-    return [r.ticker for r in missing.collect()]
+
+def _newer(found: DataFrame, current: DataFrame | None) -> DataFrame:
+    """Of usable payloads with elements, the latest per key, if later than the one in use."""
+    order = F.struct("fetched_at", "payload_id")
+    latest = found.groupBy("object_key").agg(F.max(order).alias("new"))
+    if current is not None:
+        latest = (latest.join(current.select("object_key", order.alias("old")), "object_key", "left")
+                  .where(F.col("old").isNull() | (F.col("new") > F.col("old"))))
+    return latest.select("object_key", F.col("new.payload_id").alias("payload_id"), F.col("new.fetched_at").alias("fetched_at"))
 
 
-def _refresh_batch(batch: DataFrame, batch_id: int, target: Lake, buckets: int = 64) -> None:
+def refresh_batch(batch: DataFrame, target: Lake, buckets: int = 64) -> None:
+    """Apply landed payloads (kind and PAYLOAD_COLUMNS) to the dimension, silver and gold.
+
+    Which payload of each key is in use is stored last. Until then a retry finds the same
+    new payloads and rewrites the same partitions; after that it finds none. Gold is rebuilt for
+    tickers with new bars, and for those whose listing differs from the stored dimension.
+    """
     spark = batch.sparkSession
-    winners_store = target.path("state/winning_payloads")
     batch = batch.persist()
-    listing = batch.where(F.col("kind") == "listing").drop("kind", "request_id")
-    bars = batch.where(F.col("kind") == "bars").drop("kind")
-
-    decoded_listing = P.decode_listing(listing).persist()
-    decoded_bars = P.decode_bars(bars).persist()
-
-    # Quarantine, once per payload, in the table that batch loads also fill.
-    for kind, payloads, decoded in (("listing", listing, decoded_listing), ("bars", bars, decoded_bars)):
-        quarantine_payloads(payloads, decoded, kind, target)
-
-    # Candidates: usable non-empty payloads of this batch, with their body.
-    def candidates(decoded: DataFrame, kind: str) -> DataFrame:
-        ticker = F.col("doc_ticker") if "doc_ticker" in decoded.columns else F.lit(None).cast("string")
-        return (decoded.where((F.col("state") == "ok") & (F.size("results") > 0))
-                .select(F.lit(kind).alias("kind"), "object_key", "fetched_at", "payload_id",
-                        ticker.alias("doc_ticker"), "body"))
-
-    updates = candidates(decoded_listing, "listing").unionByName(candidates(decoded_bars, "bars"))
-    if lake.is_empty(updates):
-        for kept in (decoded_bars, decoded_listing, batch):
-            kept.unpersist()
-        return
-    previous = lake.read_or_none(spark, winners_store)
-    previous_keys = (previous.select("kind", "object_key", F.col("payload_id").alias("old_id"),
-                                     F.col("doc_ticker").alias("old_ticker"))
-                     if previous is not None else None)
-    if previous_keys is not None:
-        previous_keys = previous_keys.join(updates.select("kind", "object_key").distinct(),
-                                           ["kind", "object_key"], "left_semi")
-        # Taken before the winners change; a retried batch reuses this snapshot.
-        previous_keys = lake.stage_once(previous_keys, f"{winners_store}/_previous", batch_id)
-    won = lake.upsert_latest(updates, winners_store, ["kind", "object_key"], ["fetched_at", "payload_id"],
-                             buckets)
-    changed = won.join(updates.select("kind", "object_key", "payload_id"),
-                       ["kind", "object_key", "payload_id"], "left_semi")
-    if previous_keys is not None:
-        changed_old = previous_keys.join(changed.select("kind", "object_key"), ["kind", "object_key"], "left_semi")
-    else:
-        changed_old = None
-    winners = spark.read.parquet(winners_store)
-
-    # Listing pages first: rebuild the dimension when a page changed.
-    dimension_changed = not lake.is_empty(changed.where(F.col("kind") == "listing"))
-    if dimension_changed:
-        pages = P.decode_listing(winners.where(F.col("kind") == "listing")
-                                 .select("payload_id", "object_key", "fetched_at",
-                                         F.lit(200).alias("http_status"), "body"))
-        lake.write_snapshot(pages.select(F.inline("results")).select(*L.DIMENSION_COLUMNS), target.dimension)
-
-    # Bars: tickers whose winning documents changed, old tickers included.
-    affected = changed.where(F.col("kind") == "bars").select(F.col("doc_ticker").alias("ticker"))
-    if changed_old is not None:
-        affected = affected.unionByName(
-            changed_old.where(F.col("kind") == "bars").select(F.col("old_ticker").alias("ticker")))
-    affected = lake.stage(affected.where(F.col("ticker").isNotNull()).distinct(),
-                          target.path("state/affected_tickers"))
-    any_affected = not lake.is_empty(affected)
-    if any_affected:
-        docs = (winners.where(F.col("kind") == "bars")
-                .join(affected.withColumnRenamed("ticker", "doc_ticker"), "doc_ticker", "left_semi")
-                .select("payload_id", "object_key", "fetched_at", F.lit(200).alias("http_status"), "body"))
-        silver = B.bar_rows(P.decode_bars(docs).where(F.col("state") == "ok"))
-        lake.write_partitions(silver, target.silver_bars, "ticker")
-        lake.empty_partitions(spark, target.silver_bars, "ticker",
-                              _without_rows(affected, silver), schemas.SILVER_BARS)
-
-    # Gold: every stored ticker when the dimension changed, else the affected ones.
-    dimension = lake.read_or_none(spark, target.dimension, schemas.DIMENSION)
-    stored_silver = lake.read_or_none(spark, target.silver_bars, schemas.SILVER_BARS)
-    if dimension is not None and stored_silver is not None and (dimension_changed or any_affected):
-        scope = stored_silver if dimension_changed else stored_silver.join(affected, "ticker", "left_semi")
-        scope = lake.stage(scope, f"{target.silver_bars}/_staging")
-        gold = B.gold_bars(dimension, scope)
-        lake.write_partitions(gold, target.gold_bars, "ticker")
-        # Tickers in scope, and affected tickers that lost their silver rows,
-        # keep no stale gold.
-        checked = scope.select("ticker").unionByName(affected).distinct()
-        lake.empty_partitions(spark, target.gold_bars, "ticker", _without_rows(checked, gold), schemas.GOLD)
-    decoded_bars.unpersist()
-    decoded_listing.unpersist()
-    batch.unpersist()
+    pages_in_use, documents_in_use = target.path("state/listing_pages"), target.path("state/bar_documents")
+    old_pages, old_documents = lake.read_or_none(spark, pages_in_use), lake.read_or_none(spark, documents_in_use)
+    decoded = {}
+    for kind, decode in (("listing", P.decode_listing), ("bars", P.decode_bars)):
+        payloads = batch.where(F.col("kind") == kind).drop("kind")
+        decoded[kind] = decode(payloads).persist()
+        quarantine_payloads(payloads, decoded[kind], kind, target)
+    usable = {kind: found.where((F.col("state") == "ok") & (F.size("results") > 0)) for kind, found in decoded.items()}
+    keys = ["object_key", "payload_id", "fetched_at"]
+
+    # The new dimension: pages in use, less those replaced, and the new ones.
+    new_pages = lake.stage(usable["listing"].join(_newer(usable["listing"], old_pages), keys, "left_semi")
+                           .dropDuplicates(["object_key"]).select(*keys, "body"), target.path("state/_new_pages"))
+    any_pages = not lake.is_empty(new_pages)
+    stored_dimension = dimension = lake.read_or_none(spark, target.dimension, schemas.DIMENSION)
+    if any_pages:
+        pages = new_pages if old_pages is None else new_pages.unionByName(
+            old_pages.select(new_pages.columns).join(new_pages, "object_key", "left_anti"))
+        elements = P.decode_listing(pages.withColumn("http_status", F.lit(200))).select(F.inline("results"))
+        dimension = lake.stage(elements.select(*L.DIMENSION_COLUMNS), target.path("state/_new_dimension"))
+
+    # Silver: of each affected ticker, the stored bars of documents still in use and the new ones.
+    new_documents = lake.stage(_newer(usable["bars"], old_documents), target.path("state/_new_documents"))
+    new_bars = B.bar_rows(usable["bars"].join(new_documents, keys, "left_semi").dropDuplicates(["object_key"]), "object_key")
+    named = usable["bars"].join(new_documents, keys, "left_semi").select("object_key", F.col("doc_ticker").alias("ticker"))
+    affected = named.select("ticker")
+    if old_documents is not None:
+        affected = affected.union(old_documents.join(new_documents, "object_key", "left_semi").select("ticker"))
+    affected = lake.stage(affected.distinct(), target.path("state/_affected_tickers"))
+    if not lake.is_empty(affected):
+        stored = lake.read_tickers(spark, target.silver_bars, schemas.STORED_SILVER, affected)
+        if stored is not None:
+            kept = stored.join(new_documents, "object_key", "left_anti")
+            new_bars = lake.stage(new_bars.unionByName(kept), target.path("state/_new_silver"))
+        lake.write_tickers(schemas.conform(new_bars, schemas.STORED_SILVER), target.silver_bars, affected)
+
+    if dimension is not None:
+        if stored_dimension is None:  # the first one: all bars stored so far wait for it
+            everything = lake.read_tickers(spark, target.silver_bars, schemas.SILVER_BARS)
+            affected = affected if everything is None else everything.select("ticker").distinct()
+        elif any_pages:
+            affected = affected.union(_differing(stored_dimension, dimension)).distinct()
+        silver = lake.read_tickers(spark, target.silver_bars, schemas.SILVER_BARS, affected)
+        if silver is not None:
+            lake.write_tickers(B.gold_bars(dimension, silver), target.gold_bars, affected)
+    if any_pages:
+        lake.write_snapshot(dimension, target.dimension)
+        lake.upsert_latest(new_pages, pages_in_use, ["object_key"], ["fetched_at", "payload_id"], buckets)
+    lake.upsert_latest(new_documents.join(named.distinct(), "object_key"), documents_in_use, ["object_key"],
+                       ["fetched_at", "payload_id"], buckets)
+    for kept in (*decoded.values(), batch):
+        kept.unpersist()
+
+
+def _differing(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Tickers whose listings, as gold shows them, aren't the same in both dimensions."""
+    columns = list(schemas.GOLD_DIMENSION_COLUMNS)
+    counted = (before.select(*columns, F.lit(-1).alias("n")).union(after.select(*columns, F.lit(1)))
+               .groupBy(*columns).agg(F.sum("n").alias("n")))
+    return counted.where(F.col("n") != 0).select("ticker").distinct()
 
 
 def lake_refresh_stream(listing: DataFrame, bars: DataFrame, target: Lake, checkpoint: str,
@@ -289,19 +328,34 @@ def lake_refresh_stream(listing: DataFrame, bars: DataFrame, target: Lake, check
     """Keep the dimension, silver and gold current as payloads land.
 
     Per object key the latest usable non-empty payload wins by (fetched_at,
-    payload_id), whatever the arrival order: winners are kept in a keyed
-    table, so an older payload arriving late never replaces a newer one.
+    payload_id), whatever the arrival order: an older payload arriving late never replaces a newer one.
     Listing pages are applied before the bars of the same batch. Bars that
     arrive before any dimension are stored in silver, and gold is built once a
-    dimension lands. `buckets` splits the keyed winners table: a batch
+    dimension lands. `buckets` splits the tables of payloads in use: a batch
     rewrites only the buckets its keys fall in, so raise it with the number
     of keys.
     """
     def batch_fn(batch: DataFrame, batch_id: int) -> None:
-        _refresh_batch(batch, batch_id, target, buckets)
+        refresh_batch(batch, target, buckets)
     return _start(payload_stream(listing, bars), batch_fn, checkpoint, available_now)
 
 
+def bronze_refresh_stream(landed: DataFrame, target: Lake, checkpoint: str,
+                          available_now: bool = False, buckets: int = 64) -> StreamingQuery:
+    """Keep the lake current from one stream of landed payloads, told apart by their keys.
+
+    Payloads with other keys go to the lake's table of rejects with a reason.
+    """
+    def batch_fn(batch: DataFrame, batch_id: int) -> None:
+        sorted_out = batch.withColumn("kind", kind_of_key(F.col("object_key"))).persist()
+        rejected = sorted_out.where(F.col("kind").isNull()).select(
+            *PAYLOAD_COLUMNS, F.when(F.coalesce("object_key", F.lit("")) == "", "missing_key").otherwise("unknown_key").alias("reason"))
+        lake.write_batch(rejected, target.rejected, batch_id)
+        refresh_batch(sorted_out.where(F.col("kind").isNotNull()).select("kind", *PAYLOAD_COLUMNS), target, buckets)
+        sorted_out.unpersist()
+    return _start(landed, batch_fn, checkpoint, available_now)
+
+
 # Queries over the input tables read as streams ------------------------------------------
 
 def work_folder(spark: SparkSession, name: str) -> str:
@@ -358,8 +412,7 @@ def stream_run_notifications_query(spark: SparkSession, tables_dir: str) -> Data
     work = work_folder(spark, "run_notifications")
     _run(run_notifications_stream(stream_table(spark, tables_dir, "bus_events", 1),
                                   f"{work}/outbox", f"{work}/checkpoint", available_now=True))
-    return spark.read.parquet(f"{work}/outbox").select(
-        "job_run_id", "job_name", "state", "event_id", "subject", "message")
+    return current_notifications(spark, f"{work}/outbox").drop("event_time")
 
 
 def stream_lake_refresh_query(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -369,10 +422,7 @@ def stream_lake_refresh_query(spark: SparkSession, tables_dir: str) -> DataFrame
     _run(lake_refresh_stream(stream_table(spark, tables_dir, "listing_payloads", 1),
                              stream_table(spark, tables_dir, "bar_payloads", 1),
                              target, f"{work}/checkpoint", available_now=True))
-    gold = lake.read_or_none(spark, target.gold_bars, schemas.GOLD)
-    if gold is None:
-        return spark.createDataFrame([], schemas.GOLD).select(*schemas.GOLD_COLUMNS)
-    return gold.select(*schemas.GOLD_COLUMNS)
+    return stored_gold(spark, target)
 
 
 # DuckDB statement of the notification outbox over the raw `bus_events`

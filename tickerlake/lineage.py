@@ -1,5 +1,7 @@
 """Lineage cutting for iterative jobs."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -20,6 +22,16 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return None
 
 
+def work_folder(spark: SparkSession, name: str) -> str:
+    """A fresh folder for what one run stores.
+
+    It lies under the shared checkpoint folder the session names, else under
+    the session's warehouse folder; both are shared storage on a cluster.
+    """
+    base = checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir")
+    return f"{base.rstrip('/')}/tickerlake/{name}-{uuid.uuid4().hex}"
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise df in the shared checkpoint folder when one is configured.
 

@@ -8,6 +8,8 @@ from tickerlake.functions.time import utc_date_from_epoch_millis
 from tickerlake.operators.joins import broadcast_if_small
 from tickerlake.sources import payloads as P
 
+# A provider bar's fields and the measures they are stored as.
+BAR_FIELDS = dict(zip(("o", "h", "l", "c", "v", "vw", "n"), schemas.BAR_MEASURES))
 SILVER_COLUMNS = [f.name for f in schemas.SILVER_BARS.fields]
 
 
@@ -22,13 +24,7 @@ def bar_rows(decoded: DataFrame, *keep: str) -> DataFrame:
         *keep,
         "ticker",
         utc_date_from_epoch_millis("t").alias("trade_date"),
-        F.col("o").alias("open"),
-        F.col("h").alias("high"),
-        F.col("l").alias("low"),
-        F.col("c").alias("close"),
-        F.col("v").alias("volume"),
-        F.col("vw").alias("vwap"),
-        F.col("n").alias("trade_count"),
+        *[F.col(field).alias(name) for field, name in BAR_FIELDS.items()],
     )
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerlake.functions.json import is_json_text
+from tickerlake.functions.json import STRICT_JSON_OPTIONS, is_json_object_text, is_json_text
 from tickerlake.sources import payloads as P
 
 
@@ -51,3 +51,23 @@ def quarantined_payloads(decoded: DataFrame, kind: str) -> DataFrame:
     return (decoded.where(F.col("state").isin("not_json", "bad_type"))
             .select(F.lit(kind).alias("kind"), "payload_id", "object_key", "fetched_at",
                     "http_status", F.col("state").alias("reason"), "body"))
+
+
+def audit_documents(documents: DataFrame) -> DataFrame:
+    """Adds to documents read whole (column text) whether they are readable and complete.
+
+    readable: the text is exactly one JSON object. elements is the length of its results and declared its count,
+    NULL where these aren't an array and an integer. has_more: the provider linked a further page. What
+    the results hold doesn't matter here.
+    """
+    doc = F.from_json("text", "results variant, count variant, next_url variant", STRICT_JSON_OPTIONS)
+    parsed = documents.withColumn("readable", is_json_object_text(F.col("text"))).withColumn("_doc", doc)
+    field = lambda name, kind: F.try_variant_get(F.col("_doc")[name], "$", kind)
+    of_type = lambda name, kind: F.schema_of_variant(F.col("_doc")[name]) == kind
+    elements = field("results", "array<variant>")
+    return (parsed
+            .withColumn("elements", F.when(F.col("readable") & elements.isNotNull(), F.size(elements)).cast("long"))
+            .withColumn("declared", F.when(F.col("readable") & of_type("count", "BIGINT"), field("count", "bigint")))
+            .withColumn("has_more", F.when(F.col("readable"), F.coalesce(
+                of_type("next_url", "STRING") & (field("next_url", "string") != ""), F.lit(False))))
+            .drop("_doc"))

@@ -11,8 +11,6 @@ from tickerlake.operators.bars import GOLD_BARS_SQL
 from tickerlake.operators.trades import DAILY_BARS_SQL
 from tickerlake.sources import payloads as P
 
-MAX_RUNS = 1 << 20
-
 VERDICTS = ("bad_format", "bad_date", "start_out_of_range", "end_out_of_range",
             "start_after_end", "missing_parameter", "ok")
 
@@ -118,12 +116,12 @@ def fetches(requests: DataFrame, run: int, base_url: str = settings.PROVIDER_BAS
             as_of: str = settings.DEFAULT_AS_OF) -> DataFrame:
     """What to fetch for each valid request: payload_id, request_id, object_key and url.
 
-    The payload's id comes from the request's and the run's number, so that a repeated run
-    gives the same ids and different runs (fewer than a million) never share one.
+    The payload's id mixes the request's with the run's number: it is unique in a run, the
+    same when the run is repeated, and another in each run.
     """
     keys = layer_keys(requests).select("request_id", F.col("bronze_key").alias("object_key"))
     return (request_urls(requests, base_url, as_of).join(keys, "request_id")
-            .select((F.col("request_id") * MAX_RUNS + run).alias("payload_id"), "request_id", "object_key", "url"))
+            .select(F.col("request_id").bitwiseXOR(F.xxhash64(F.lit(run))).alias("payload_id"), "request_id", "object_key", "url"))
 
 
 def layer_keys(requests: DataFrame,

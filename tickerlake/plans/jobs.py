@@ -4,6 +4,7 @@ Layout under a lake root (all Parquet):
 
 * ``silver/tickers``: the ticker dimension, one snapshot;
 * ``silver/bars``: silver daily bars, one partition per ticker (see lake.write_tickers);
+* ``silver/merged_bars``: complete daily series, stored alike;
 * ``gold/bars``: enriched bars, stored alike;
 * ``quarantine/payloads``: corrupt payloads kept whole, partitioned by kind;
 * ``ledger/loads``: per-ticker load ledger, partitioned by run_id;
@@ -25,6 +26,7 @@ from tickerlake.operators import listing as L
 from tickerlake.operators import requests as R
 from tickerlake.operators import runs as RU
 from tickerlake.operators import trades as TR
+from tickerlake.operators.series import merged_bar_history
 from tickerlake.sources import lake
 from tickerlake.sources import payloads as P
 from tickerlake.sources.fetch import Provider, fetch_payloads
@@ -48,6 +50,10 @@ class Lake:
     def silver_bars(self) -> str:
         return self.path("silver/bars")
 
+    @property
+    def merged_bars(self) -> str:
+        return self.path("silver/merged_bars")
+
     @property
     def gold_bars(self) -> str:
         return self.path("gold/bars")
@@ -64,6 +70,10 @@ class Lake:
     def load_ledger(self) -> str:
         return self.path("ledger/loads")
 
+    @property
+    def job_runs(self) -> str:
+        return self.path("ledger/job_runs")
+
     @property
     def deletable_files(self) -> str:
         return self.path("ledger/deletable_files")
@@ -250,6 +260,11 @@ def load_requested_tickers(requests: DataFrame, provider: Provider, target: Lake
     return loaded
 
 
+def store_merged_history(bar_payloads: DataFrame, target: Lake) -> None:
+    """Store the complete daily series, merged from every fetch, per ticker."""
+    lake.write_tickers(merged_bar_history(bar_payloads), target.merged_bars)
+
+
 def store_clean_trades(trades: DataFrame, target: Lake) -> None:
     """Write distinct prints partitioned by UTC trade date (dates in the input replaced)."""
     clean = TR.clean_trades(trades).withColumn("trade_date", utc_date("traded_at"))
@@ -261,6 +276,9 @@ def store_gold_bars_from_trades(trades: DataFrame, dimension: DataFrame, path: s
     lake.write_tickers(TR.gold_bars_from_trades(dimension, TR.daily_bars(trades)), path)
 
 
+JOB_RUNS = ("job_run_id", "job_name", "final_state", "timed_out", "input_key", "output_key", "detail")
+
+
 def record_job_runs(polls: DataFrame, events: DataFrame, target: Lake, buckets: int = 16) -> DataFrame:
     """Record each run's outcome and completion event in the run ledger.
 
@@ -272,4 +290,4 @@ def record_job_runs(polls: DataFrame, events: DataFrame, target: Lake, buckets:
     events_out = RU.encode_completion_events(tracked)
     rows = (tracked.join(events_out, "job_run_id")
             .withColumn("recorded_at", F.current_timestamp()))
-    return lake.upsert_latest(rows, target.path("ledger/job_runs"), ["job_run_id"], ["recorded_at"], buckets)
+    return lake.upsert_latest(rows, target.job_runs, ["job_run_id"], ["recorded_at"], buckets)

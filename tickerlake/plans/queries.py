@@ -9,14 +9,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerlake import settings
+from tickerlake.lineage import work_folder
 from tickerlake.operators import bars as B
 from tickerlake.operators import events as E
 from tickerlake.operators import listing as L
 from tickerlake.operators import payloads as PR
+from tickerlake.operators import periods as PD
 from tickerlake.operators import requests as R
 from tickerlake.operators import retention as RT
 from tickerlake.operators import runs as RU
+from tickerlake.operators import series as SR
+from tickerlake.operators import tracing as TC
 from tickerlake.operators import trades as TR
+from tickerlake.plans import jobs
+from tickerlake.sources import lake
 from tickerlake.sources import payloads as P
 from tickerlake.sources.tables import read_table
 
@@ -66,6 +72,11 @@ def listing_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return L.listing_changes(read_table(spark, tables_dir, "listing_payloads"))
 
 
+def ticker_attribute_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """From when to when each ticker was listed with which attributes."""
+    return PD.ticker_attribute_periods(read_table(spark, tables_dir, "listing_payloads"))
+
+
 def issuer_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tickers grouped by shared cik or composite_figi across all listing fetches."""
     return L.issuer_groups(L.listing_history(read_table(spark, tables_dir, "listing_payloads")))
@@ -136,6 +147,24 @@ def ticker_load_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     return B.ticker_load_ledger(winners, B.bar_rows(decoded), _dimension(spark, tables_dir))
 
 
+def merged_bar_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The complete daily series of every ticker, merged from every fetch; stored, then read back."""
+    target = jobs.Lake(work_folder(spark, "merged_bars"))
+    payloads = read_table(spark, tables_dir, "bar_payloads")
+    jobs.store_merged_history(payloads, target)
+    return lake.read_tickers(spark, target.merged_bars, SR.merged_bar_history(payloads).schema)
+
+
+def price_indicators(spark: SparkSession, tables_dir: str, window: int = 20) -> DataFrame:
+    """Daily return and moving average price per ticker over its complete series."""
+    return SR.price_indicators(SR.merged_bar_history(read_table(spark, tables_dir, "bar_payloads")), window)
+
+
+def ticker_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Total return, volatility and deepest fall per ticker over its complete series."""
+    return SR.ticker_performance(SR.merged_bar_history(read_table(spark, tables_dir, "bar_payloads")))
+
+
 # Trade prints -----------------------------------------------------------------------
 
 def _trades(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -265,6 +294,16 @@ def request_fetch_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
                                    read_table(spark, tables_dir, "bar_payloads"))
 
 
+def trace_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every bar request with the stage it has reached, from checks to its ETL run."""
+    return TC.trace_requests(_requests(spark, tables_dir), read_table(spark, tables_dir, "bar_payloads"), _events(spark, tables_dir))
+
+
+def ranges_left_to_fetch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per ticker, the date ranges that requests want and no successful fetch has covered."""
+    return TC.ranges_left_to_fetch(_requests(spark, tables_dir), read_table(spark, tables_dir, "bar_payloads"))
+
+
 # Landed payloads --------------------------------------------------------------------
 
 def _payload_tables(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -344,6 +383,14 @@ def track_job_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _tracked(spark, tables_dir).drop("started_at")
 
 
+def job_run_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored run ledger after all runs were recorded twice, as a retry would."""
+    target = jobs.Lake(work_folder(spark, "job_runs"))
+    for _ in range(2):
+        jobs.record_job_runs(_polls(spark, tables_dir), _events(spark, tables_dir), target)
+    return spark.read.parquet(target.job_runs).select(*jobs.JOB_RUNS)
+
+
 def encode_completion_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One completion event per tracked run."""
     return RU.encode_completion_events(_tracked(spark, tables_dir))

@@ -9,7 +9,6 @@ are checked against the stored table, read only in the partitions the batch
 touches (the trade date or event date that copies of a row share).
 """
 
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickerlake import schemas, settings
 from tickerlake.functions.time import utc_date
-from tickerlake.lineage import checkpoint_dir
+from tickerlake.lineage import work_folder
 from tickerlake.operators import bars as B
 from tickerlake.operators import events as E
 from tickerlake.operators import listing as L
@@ -358,16 +357,6 @@ def bronze_refresh_stream(landed: DataFrame, target: Lake, checkpoint: str,
 
 # Queries over the input tables read as streams ------------------------------------------
 
-def work_folder(spark: SparkSession, name: str) -> str:
-    """A fresh folder for one run's sinks and checkpoints.
-
-    It lies under the shared checkpoint folder the session names, else under
-    the session's warehouse folder; both are shared storage on a cluster.
-    """
-    base = checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir")
-    return f"{base.rstrip('/')}/tickerlake-streams/{name}-{uuid.uuid4().hex}"
-
-
 def _run(query: StreamingQuery) -> None:
     query.awaitTermination()
     if query.exception() is not None:

@@ -163,3 +163,13 @@ def test_recording_job_runs_twice_adds_nothing(spark, scratch_dir, data_root):
     got = {r.job_run_id: (r.final_state, r.input_key, r.detail) for r in ledger.collect()}
     want = {r.job_run_id: r.detail for r in Q.encode_completion_events(spark, odd).collect()}
     assert {k: v[2] for k, v in got.items()} == want
+
+
+def test_completion_event_is_written_out_as_announced(spark):
+    from tickerlake.operators import runs
+    tracked = spark.createDataFrame([("jr_1", "bars_etl", "FAILED", 'bronzeLayer/"A"userData.json'), ("jr_2", "bars_etl", None, None)],
+                                    "job_run_id string, job_name string, final_state string, input_key string")
+    assert [tuple(r) for r in runs.encode_completion_events(tracked).orderBy("job_run_id").collect()] == [
+        ("jr_1", "app.job_trigger", "JobCompletion",
+         '{"job_name":"bars_etl","job_run_id":"jr_1","status":"FAILED","s3_key":"bronzeLayer/\\"A\\"userData.json"}'),
+        ("jr_2", "app.job_trigger", "JobCompletion", '{"job_name":"bars_etl","job_run_id":"jr_2","status":null,"s3_key":null}')]

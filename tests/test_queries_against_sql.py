@@ -9,9 +9,12 @@ from tests.compare import assert_same_rows, duck
 from tickerlake.operators import bars as B
 from tickerlake.operators import events as E
 from tickerlake.operators import listing as L
+from tickerlake.operators import periods as PD
 from tickerlake.operators import requests as R
 from tickerlake.operators import retention as RT
 from tickerlake.operators import runs as RU
+from tickerlake.operators import series as SR
+from tickerlake.operators import tracing as TC
 from tickerlake.operators import trades as TR
 from tickerlake.plans import queries as Q
 from tickerlake.sources import payloads as P
@@ -70,6 +73,12 @@ CHECKED = [
     (Q.render_notifications, RU.RENDER_NOTIFICATIONS_SQL),
     (Q.job_failure_rates, RU.JOB_FAILURE_RATES_SQL),
     (Q.runs_to_relaunch, RU.RUNS_TO_RELAUNCH_SQL),
+    (Q.ranges_left_to_fetch, TC.RANGES_LEFT_TO_FETCH_SQL),
+    (Q.trace_requests, TC.TRACE_REQUESTS_SQL),
+    (Q.ticker_attribute_periods, PD.TICKER_ATTRIBUTE_PERIODS_SQL),
+    (Q.merged_bar_history, SR.MERGED_BAR_HISTORY_SQL),
+    (Q.price_indicators, SR.PRICE_INDICATORS_SQL),
+    (Q.ticker_performance, SR.TICKER_PERFORMANCE_SQL),
     (Q.list_bronze_objects, RT.LIST_BRONZE_OBJECTS_SQL),
     (Q.purge_processed_bronze, RT.PURGE_PROCESSED_BRONZE_SQL),
     (Q.unprocessed_bronze_objects, RT.UNPROCESSED_BRONZE_OBJECTS_SQL),

@@ -176,3 +176,57 @@ def test_route_stream_launches_each_routed_event_once(spark, scratch_dir, odd):
                 if r.route in ("listing_etl", "bars_etl")}
     assert set(os.listdir(marks)) == expected
     assert all(open(os.path.join(marks, m)).read() == "x" for m in expected)
+
+
+def test_bronze_stream_sorts_payloads_by_key_and_resumes(spark, scratch_dir):
+    """Odd tickers, unknown keys and late payloads; the stored tables equal a batch load."""
+    from pyspark.sql import functions as F
+    from tests.payload_builders import bar, bar_frame, bar_row, element, listing_frame, listing_row
+    from tickerlake.operators import bars as B, listing as L
+    from tickerlake.sources.files import land_bronze, stream_bronze
+
+    listing = listing_frame(spark, [listing_row(1, [element(""), element("AAA"), element("GONE")]),
+                                    listing_row(2, [element(""), element("AAA", name="renamed"), element("AAA")], minutes=7)])
+    payloads = bar_frame(spark, [
+        bar_row(10, "AAA", [bar("2024-01-02")], minutes=5), bar_row(11, "AAA", [bar("2024-01-03")]), bar_row(12, "", [bar("2024-01-04")]),
+        bar_row(13, None, [bar("2024-01-05")]), bar_row(14, "GONE", [bar("2024-01-06")]), bar_row(15, "AAA", [], minutes=9)])
+    other = bar_frame(spark, [bar_row(20, "AAA", [bar("2024-01-09")], key="bronzeLayer/AAAuserdata.json")])
+    target, landing = jobs.Lake(f"{scratch_dir}/lake"), f"{scratch_dir}/landing"
+
+    def refresh():
+        query = S.bronze_refresh_stream(stream_bronze(spark, landing), target, f"{scratch_dir}/ckpt", True)
+        query.awaitTermination()
+        assert query.exception() is None
+
+    for part in ("payload_id IN (1, 10, 12, 14)", "payload_id NOT IN (1, 10, 12, 14)"):
+        for table in (payloads, listing, other):
+            land_bronze(table.where(part).coalesce(1), landing)
+        refresh()
+    silver = lake.read_tickers(spark, target.silver_bars, schemas.SILVER_BARS)
+    _same(silver, B.load_bars_silver(payloads))
+    assert {r.ticker for r in silver.collect()} == {"AAA", "", None, "GONE"}
+    _same(jobs.stored_gold(spark, target), B.gold_bars(L.refresh_ticker_listing(listing), B.load_bars_silver(payloads)))
+    assert [(r.payload_id, r.reason) for r in spark.read.parquet(target.rejected).collect()] == [(20, "unknown_key")]
+    batch = jobs.Lake(f"{scratch_dir}/batch")
+    jobs.refresh_ticker_listing(listing, batch)
+    jobs.load_bars(payloads, batch, "run")
+    _same(lake.read_tickers(spark, batch.silver_bars, schemas.SILVER_BARS), silver)
+    _same(jobs.stored_gold(spark, batch), jobs.stored_gold(spark, target))
+
+
+def test_launches_are_logged_and_started_once(spark, scratch_dir, odd):
+    land, marks = f"{scratch_dir}/land", f"{scratch_dir}/launched"
+    os.makedirs(marks)
+
+    def launch(job, key, event_id):  # stands in for a job launcher; records each start
+        with open(os.path.join(marks, f"{event_id}-{job}"), "a") as f:
+            f.write("x")
+
+    paths = _land(f"{odd}/bus_events.parquet", land, "bus_events", 3)
+    again = _land(f"{odd}/bus_events.parquet", land, "copies", 1)  # every event arrives once more
+    _run_twice(spark, paths + again, lambda: S.launches_stream(
+        _stream(spark, land, "bus_events"), f"{scratch_dir}/log", f"{scratch_dir}/ckpt", launch, True))
+    expected = Q.dispatch_bronze_events(spark, odd).where("route IN ('listing_etl', 'bars_etl')").select("event_id", "route", "s3_key")
+    _same(S.read_launches(spark, f"{scratch_dir}/log"), expected)
+    assert set(os.listdir(marks)) == {f"{r.event_id}-{r.route}" for r in expected.collect()}
+    assert all(open(os.path.join(marks, m)).read() == "x" for m in os.listdir(marks))

@@ -63,7 +63,7 @@ def _state(http_status: Column, body: Column, doc: Column, extra_bad: Column) ->
         ~F.exists(doc["results"], lambda e: e.isNull()), F.lit(True))
     decoded = doc.isNotNull() & doc[schemas.CORRUPT_COLUMN].isNull() & ~extra_bad & elements_ok
     return (
-        F.when(http_status != 200, F.lit("http_error"))
+        F.when(~http_status.eqNullSafe(200), F.lit("http_error"))
         .when(decoded & nothing_after_value(body), F.lit("ok"))
         .when(~is_json_text(body), F.lit("not_json"))
         .otherwise(F.lit("bad_type"))

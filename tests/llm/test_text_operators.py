@@ -88,6 +88,31 @@ def test_repeated_and_nearly_repeated_lines_stay_once(spark):
     assert got == [(0, b, 0), (1, f"{a}\n{c}", 1), (2, "", 2), (3, "", 1), (4, None, 0), (5, "", 0), (5, "", 0)]
 
 
+def test_lines_equal_those_that_brute_force_keeps(spark):
+    rng = random.Random(11)
+    bases = [" ".join(words(k, rng.randint(3, 14))) for k in range(30)]
+
+    def varied(line):
+        for _ in range(rng.choice([0, 0, 1, 1, 2, 4])):
+            at = rng.randrange(len(line))
+            line = line[:at] + rng.choice("xyz ") + line[at + 1:]
+        return rng.choice(["", " "]) + line + rng.choice(["", "\r", "\t"])
+
+    texts = [[rng.choice(["", "\r", varied(rng.choice(bases))]) for _ in range(rng.randint(1, 9))] for _ in range(60)]
+    sets = lambda line: {line[k:k + 5] for k in range(max(len(line) - 4, 1))}
+    kept = [(d, k, sets(line.strip().lower())) for d, own in enumerate(texts) for k, line in enumerate(own) if line.strip()]
+    group = list(range(len(kept)))
+    for x, (*_, a) in enumerate(kept):
+        for y, (*_, b) in enumerate(kept[:x]):
+            if len(a & b) >= 0.8 * len(a | b) and group[x] != group[y]:
+                old, new = max(group[x], group[y]), min(group[x], group[y])
+                group = [new if g == old else g for g in group]
+    gone = {kept[x][:2] for x in range(len(kept)) if group[x] != x}
+    expected = ["\n".join(line for k, line in enumerate(own) if (d, k) not in gone) for d, own in enumerate(texts)]
+    docs = spark.createDataFrame([(d, "\n".join(own)) for d, own in enumerate(texts)], "doc_id long, text string")
+    assert [r.text for r in line_dedup.drop_repeated_lines(docs).orderBy("doc_id").collect()] == expected
+
+
 def test_short_lines_that_differ_in_their_last_word_all_stay(spark):
     # The numbers are made up for this test.
     lines = ["Phone 0301234567", "Phone 0301234999", "Order number 20240001", "Order number 20249876", "internationalization", "internationalizing"]

@@ -25,8 +25,14 @@ SHINGLE_CHARACTERS = 5
 #: Of pairs with a similarity of 0.8, 99.7 % agree on a band.
 BANDS, BAND_ROWS = 11, 4
 SIMILARITY = 0.8
+#: Bits of a line's signature that go along with its buckets; hashes beyond the first ones give a single bit.
+SKETCH_BITS = 64
+#: White space that doesn't count at a line's ends; what newlines of other systems leave there too.
+BLANKS = " \t\r\f\v"
 #: Pairs that are still apart are compared in full once there are so few for each line of a bucket.
 PAIRS_PER_LINE = 16
+#: Pairs whose shingles one task counts.
+PAIRS_IN_TASK = 5000
 #: Tables of fixed width are broadcast up to this many rows; beyond it both sides are shuffled.
 MOST_BROADCAST_ROWS = 2_000_000
 
@@ -47,10 +53,11 @@ def drop_repeated_lines(docs: DataFrame, similarity: float = SIMILARITY, text: s
     work = Workspace(docs.sparkSession, "line-dedup")
     rows = docs.select(F.col("doc_id").alias("doc"), F.xxhash64("doc_id", text).alias("row"), F.col(f"`{text}`").alias("text"))
     lines = (rows.select("doc", "row", F.posexplode(F.split("text", "\n")).alias("at", "line"))
-             .withColumn("line", F.lower(F.trim("line"))).where("line != ''").withColumn("key", F.xxhash64("line")))
+             .withColumn("line", F.lower(F.trim("line", F.lit(BLANKS)))).where("line != ''").withColumn("key", F.xxhash64("line")))
 
     buckets = work.keep(_shared_buckets(lines.select("key", "line")), "buckets")
     alike = _similar_lines(lines, buckets, similarity, work)
+    work.drop(buckets)
 
     # Copies share their key; near copies share a component.
     places = lines.select("doc", "row", "at", "key").join(
@@ -60,6 +67,7 @@ def drop_repeated_lines(docs: DataFrame, similarity: float = SIMILARITY, text: s
     first = places.groupBy("group").agg(F.min("place").alias("first"), F.count("*").alias("n")).where("n > 1")
     repeated = places.join(first, "group").where(F.col("place") != F.col("first"))
     gone = work.keep(repeated.groupBy("row").agg(F.collect_set("place.at").alias("gone")), "repeated")
+    work.drop(places)
 
     columns = [c for c in docs.columns if c.lower() != "lines_removed"]
     joined = docs.withColumn("_row", F.xxhash64("doc_id", text)).join(
@@ -69,24 +77,13 @@ def drop_repeated_lines(docs: DataFrame, similarity: float = SIMILARITY, text: s
                          F.coalesce(F.size("_gone"), F.lit(0)).alias("lines_removed"))
 
 
-def shingles(line: Column) -> Column:
-    """Hashes of a line's distinct shingles: five characters from every position on, or the whole of a shorter line."""
-    # As an array's element, the wide line is made once and not for every shingle.
-    hashes = F.transform(F.array(_wide(line)), lambda wide: F.transform(_positions(line), lambda at: F.xxhash64(_shingle(wide, at))))
-    return F.array_distinct(hashes[0])
-
-
-def _wide(line: Column) -> Column:
-    """The line with four bytes for every character, so that any of them is found at once."""
-    return F.encode(line, "UTF-32")
-
-
-def _positions(line: Column) -> Column:
-    return F.sequence(F.lit(0), F.greatest(F.length(line) - SHINGLE_CHARACTERS, F.lit(0)))
-
-
-def _shingle(wide: Column, at: Column) -> Column:
-    return F.substring(wide, 4 * at + 1, F.lit(4 * SHINGLE_CHARACTERS))
+def _exploded_shingles(lines: DataFrame, *keep: str) -> DataFrame:
+    """A row with a hash for every shingle of a line: five characters from each position on, or the whole of a shorter line."""
+    # With four bytes for every character, any of them is found at once. The wide line is made before it is exploded, not for each row.
+    wide = lines.select(*keep, F.encode("line", "UTF-32").alias("wide"),
+                        F.sequence(F.lit(0), F.greatest(F.length("line") - SHINGLE_CHARACTERS, F.lit(0))).alias("places"))
+    rows = wide.select(*keep, "wide", F.explode("places").alias("at"))
+    return rows.select(*keep, F.xxhash64(F.substring("wide", 4 * F.col("at") + 1, F.lit(4 * SHINGLE_CHARACTERS))).alias("shingle"))
 
 
 def _without(lines: Column, gone: Column) -> Column:
@@ -103,49 +100,69 @@ def _bounded(table: DataFrame) -> DataFrame:
 def _shared_buckets(lines: DataFrame) -> DataFrame:
     """(bucket, key, bits) of the lines that agree with another line on a band of their signatures."""
     factors = random.Random(BANDS * BAND_ROWS)
-    one = lines.select("key", _wide(F.col("line")).alias("wide"), _positions(F.col("line")).alias("at"))
-    one = one.select("key", "wide", F.explode("at").alias("at")).select("key", F.hash(_shingle(F.col("wide"), F.col("at"))).cast("long").alias("h"))
+    one = _exploded_shingles(lines, "key").select("key", F.shiftright("shingle", 32).alias("h"))
     # An odd factor puts the lower halves of the products into another order each time. Copies of a line are merged before the shuffle.
     signed = one.groupBy("key").agg(*[F.min((F.col("h") * F.lit(factors.randrange(1, 1 << 31, 2))).bitwiseAND(F.lit(0xFFFFFFFF))).alias(f"m{k}")
                                       for k in range(BANDS * BAND_ROWS)])
     bands = [F.xxhash64(F.lit(b), *[f"m{b * BAND_ROWS + r}" for r in range(BAND_ROWS)]) for b in range(BANDS)]
-    bits = [F.shiftleft(F.shiftright(f"m{k}", 8).bitwiseAND(F.lit(1)), k) for k in range(BANDS * BAND_ROWS)]
+    bits = [F.shiftleft(F.shiftright(f"m{hashed}", 8 + again).bitwiseAND(F.lit(1)), k) for k, (hashed, again) in enumerate(_sketched())]
     rows = signed.select("key", reduce(Column.bitwiseOR, bits).alias("bits"), F.explode(F.array(*bands)).alias("bucket"))
     return rows.withColumn("n", F.count("*").over(Window.partitionBy("bucket"))).where("n > 1").select("bucket", "key", "bits")
 
 
+def _sketched() -> list[tuple[int, int]]:
+    """Which hash each bit of a sketch comes from, and whether it is the hash's first or second bit."""
+    return [divmod(k, BANDS * BAND_ROWS)[::-1] for k in range(SKETCH_BITS)]
+
+
+def _most_differing(similarity: float) -> int:
+    """How many bits may differ between similar lines; four standard deviations are allowed.
+
+    A hash that two lines don't share gives them different bits half of the time.
+    """
+    apart, hashes = 1 - similarity, BANDS * BAND_ROWS
+    twice = SKETCH_BITS - hashes
+    spread = (hashes - twice) * (apart / 2) * (1 - apart / 2) + twice * (1.5 * apart - apart ** 2)
+    return math.ceil(SKETCH_BITS * apart / 2 + 4 * math.sqrt(spread))
+
+
 def _close(bits: Column, other: Column, similarity: float) -> Column:
-    """Whether so few bits differ as between similar lines; six standard deviations are allowed."""
-    n, p = BANDS * BAND_ROWS, (1 - similarity) / 2
-    return F.bit_count(bits.bitwiseXOR(other)) <= math.ceil(n * p + 6 * math.sqrt(n * p * (1 - p)))
+    return F.bit_count(bits.bitwiseXOR(other)) <= _most_differing(similarity)
 
 
 def _similar_lines(lines: DataFrame, buckets: DataFrame, similarity: float, work: Workspace) -> DataFrame:
-    """Components of similar lines: (node, component) by key, for lines that aren't alone."""
-    keys = buckets.select("key").distinct()
-    texts = work.keep(lines.select("key", "line").join(_bounded(keys), "key", "left_semi").distinct(), "texts")
+    """Components of similar lines: (node, component) by key, for lines that aren't alone.
+
+    Tables of earlier turns are deleted as soon as nothing reads them.
+    """
     size = buckets.count()
-    links, groups, apart = None, None, None
+    now, links, groups, apart = buckets.withColumn("group", F.col("key")), None, None, None
     for turn in range(1 << 30):
-        now = buckets.withColumn("group", F.col("key")) if groups is None else buckets.join(
-            groups.select(F.col("node").alias("key"), "component"), "key", "left").select(
-            "bucket", "key", "bits", F.coalesce("component", "key").alias("group"))
-        now = work.keep(now, "grouped")
         counts = now.groupBy("bucket", "group").count().groupBy("bucket").agg(
             ((F.sum("count") * F.sum("count") - F.sum(F.col("count") * F.col("count"))) / 2).alias("pairs"))
         before, apart = apart, counts.agg(F.sum("pairs")).first()[0] or 0
-        last = apart <= PAIRS_PER_LINE * size or before is not None and 2 * apart > before
-        pairs = _pairs_apart(now, similarity) if last else _with_leader(now, turn, similarity)
-        found = work.keep(_confirmed(pairs, texts, similarity), "links")
-        links = found if links is None else links.union(found)
-        groups = work.keep(connected_components(links, work), "components")
+        last = before is not None and (apart <= PAIRS_PER_LINE * size or 2 * apart > before)
+        pairs = work.keep(_pairs_apart(now, similarity) if last else _with_leader(now, turn, similarity), "pairs")
+        found = _confirmed(pairs, lines, similarity)
+        used = [pairs, *(table for table in (links, groups) if table is not None), *([now] if turn else [])]
+        links = work.keep(found if links is None else links.union(found), "links")
+        groups = connected_components(links, work)
+        if not last:
+            groups = work.keep(groups, "components")
+            now = work.keep(buckets.join(groups.select(F.col("node").alias("key"), "component"), "key", "left").select(
+                "bucket", "key", "bits", F.coalesce("component", "key").alias("group")), "grouped")
+        for table in used:
+            work.drop(table)
         if last:
             return groups
 
 
 def _with_leader(now: DataFrame, turn: int, similarity: float) -> DataFrame:
-    """Each line with one line of its bucket, another one every turn."""
-    leaders = now.groupBy("bucket").agg(F.min(F.struct(F.xxhash64("key", "bucket", F.lit(turn)), "key", "bits", "group")).alias("lead"))
+    """Each line with one line of its bucket, another one every turn.
+
+    Near copies share most buckets and have the same leader in them, so that few pairs are made of each.
+    """
+    leaders = now.groupBy("bucket").agg(F.min(F.struct(F.xxhash64("key", F.lit(turn)), "key", "bits", "group")).alias("lead"))
     return (now.join(leaders, "bucket").where((F.col("group") != F.col("lead.group")) & _close(F.col("bits"), F.col("lead.bits"), similarity))
             .select(F.least("key", "lead.key").alias("a"), F.greatest("key", "lead.key").alias("b")).distinct())
 
@@ -158,15 +175,18 @@ def _pairs_apart(now: DataFrame, similarity: float) -> DataFrame:
             .select(F.col("key").alias("a"), "b").distinct())
 
 
-def _confirmed(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
-    """The pairs whose whole shingle sets are similar enough."""
-    both = (pairs.join(texts.select(F.col("key").alias("a"), F.col("line").alias("line_a")), "a")
-            .join(texts.select(F.col("key").alias("b"), F.col("line").alias("line_b")), "b"))
-
-    def similar(sets: Column) -> Column:
-        common = F.size(F.array_intersect(sets["a"], sets["b"]))
-        return common >= similarity * (F.size(sets["a"]) + F.size(sets["b"]) - common)
+def _confirmed(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
+    """The pairs whose whole shingle sets are similar enough. Only their lines are fetched.
 
-    # As an array's element, the sets are made once for each pair.
-    sets = F.array(F.struct(shingles(F.col("line_a")).alias("a"), shingles(F.col("line_b")).alias("b")))
-    return both.where(F.exists(sets, similar)).select("a", "b")
+    Both lines of a pair are dealt to one task, where their shingles are counted: those of both, and all.
+    """
+    keys = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
+    texts = lines.select("key", "line").join(_bounded(keys), "key", "left_semi").distinct()
+    both = (pairs.join(texts.select(F.col("key").alias("a"), F.col("line").alias("line_a")), "a")
+            .join(texts.select(F.col("key").alias("b"), F.col("line").alias("line_b")), "b")
+            .repartition(pairs.count() // PAIRS_IN_TASK + 1, "a", "b"))
+    sides = F.array(*[F.struct(F.lit(side).alias("side"), F.col(line).alias("line")) for side, line in ((1, "line_a"), (2, "line_b"))])
+    found = _exploded_shingles(both.select("a", "b", F.inline(sides)), "a", "b", "side")
+    held = found.groupBy("a", "b", "shingle").agg(F.bit_or("side").alias("sides"))
+    counts = held.groupBy("a", "b").agg(F.count("*").alias("all"), F.count(F.when(F.col("sides") == 3, 1)).alias("common"))
+    return counts.where(F.col("common") >= similarity * F.col("all")).select("a", "b")

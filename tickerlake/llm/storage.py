@@ -42,3 +42,10 @@ class Workspace:
         """Delete a table that this workspace wrote."""
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.paths.pop(id(stored)))
         path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+
+    def release_shuffles(self) -> None:
+        """Let Spark delete the shuffle files of what was written so far.
+
+        It does so when the driver's JVM collects the finished plans, which for want of other garbage could be after the run.
+        """
+        self.spark._jvm.System.gc()

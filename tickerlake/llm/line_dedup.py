@@ -1,4 +1,8 @@
-"""Fuzzy line deduplication: MinHash over character shingles, all in DataFrame functions.
+"""Fuzzy line deduplication: MinHash over character shingles.
+
+Spark splits, deals and joins the lines; signatures and shingle sets are counted in
+numpy over Arrow batches, since forty-odd minima for every character cost DataFrame
+functions several times as much.
 
 Lines are compared by the shingles of characters that begin at each of their
 characters. Banded MinHash signatures put similar lines into common buckets, and one
@@ -13,12 +17,16 @@ from __future__ import annotations
 
 import math
 import random
-from functools import reduce
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickerlake.llm.arrow_groups import small_slices, text_bytes
 from tickerlake.llm.components import connected_components
+from tickerlake.llm.shingles import character_shingles, mix
 from tickerlake.llm.storage import Workspace
 
 SHINGLE_CHARACTERS = 5
@@ -31,10 +39,10 @@ SKETCH_BITS = 64
 BLANKS = " \t\r\f\v"
 #: Pairs that are still apart are compared in full once there are so few for each line of a bucket.
 PAIRS_PER_LINE = 16
-#: Pairs whose shingles one task counts.
-PAIRS_IN_TASK = 5000
-#: Tables of fixed width are broadcast up to this many rows; beyond it both sides are shuffled.
-MOST_BROADCAST_ROWS = 2_000_000
+#: Bytes of lines whose hashes are worked on at once, so that they stay in a processor's cache.
+SLICE_BYTES = 1 << 17
+#: A table is broadcast if it holds at most so many numbers; beyond it both sides are shuffled.
+MOST_BROADCAST_NUMBERS = 4_000_000
 
 
 def drop_repeated_lines(docs: DataFrame, similarity: float = SIMILARITY, text: str = "text") -> DataFrame:
@@ -57,8 +65,12 @@ def drop_repeated_lines(docs: DataFrame, similarity: float = SIMILARITY, text: s
 
     buckets = work.keep(_shared_buckets(lines.select("key", "line")), "buckets")
     work.release_shuffles()
-    alike = _similar_lines(lines, buckets, similarity, work)
+    shared = _bounded(buckets.select("key").distinct(), F.lit(1))
+    texts = work.keep(lines.select("key", "line").join(shared, "key", "left_semi").distinct(), "lines")
+    work.release_shuffles()
+    alike = _similar_lines(texts, buckets, similarity, work)
     work.drop(buckets)
+    work.drop(texts)
 
     # Copies share their key; near copies share a component.
     places = lines.select("doc", "row", "at", "key").join(
@@ -74,45 +86,52 @@ def drop_repeated_lines(docs: DataFrame, similarity: float = SIMILARITY, text: s
 
     columns = [c for c in docs.columns if c.lower() != "lines_removed"]
     joined = docs.withColumn("_row", F.xxhash64("doc_id", text)).join(
-        _bounded(gone.select(F.col("row").alias("_row"), F.col("gone").alias("_gone"))), "_row", "left")
+        _bounded(gone.select(F.col("row").alias("_row"), F.col("gone").alias("_gone")), F.size("_gone") + 1), "_row", "left")
     left = F.when(F.col("_gone").isNull(), F.col(f"`{text}`")).otherwise(_without(F.split(text, "\n"), F.col("_gone")))
     return joined.select(*[(left if c == text else F.col(f"`{c}`")).alias(c) for c in columns],
                          F.coalesce(F.size("_gone"), F.lit(0)).alias("lines_removed"))
 
 
-def _exploded_shingles(lines: DataFrame, *keep: str) -> DataFrame:
-    """A row with a hash for every shingle of a line: five characters from each position on, or the whole of a shorter line."""
-    # With four bytes for every character, any of them is found at once. The wide line is made before it is exploded, not for each row.
-    wide = lines.select(*keep, F.encode("line", "UTF-32").alias("wide"),
-                        F.sequence(F.lit(0), F.greatest(F.length("line") - SHINGLE_CHARACTERS, F.lit(0))).alias("places"))
-    rows = wide.select(*keep, "wide", F.explode("places").alias("at"))
-    return rows.select(*keep, F.xxhash64(F.substring("wide", 4 * F.col("at") + 1, F.lit(4 * SHINGLE_CHARACTERS))).alias("shingle"))
-
-
 def _without(lines: Column, gone: Column) -> Column:
     """The lines at all other places, joined again."""
     stay = lambda x: F.transform(F.array_except(F.sequence(F.lit(0), F.size(x) - 1), gone), lambda k: F.get(x, k))
     return F.array_join(F.transform(F.array(lines), stay)[0], "\n")
 
 
-def _bounded(table: DataFrame) -> DataFrame:
-    """Broadcast a table if it has few enough rows; else Spark shuffles."""
-    return F.broadcast(table) if table.limit(MOST_BROADCAST_ROWS + 1).count() <= MOST_BROADCAST_ROWS else table
+def _bounded(table: DataFrame, numbers: Column) -> DataFrame:
+    """Broadcast a table if its rows hold few enough numbers in all; else Spark shuffles."""
+    held = table.agg(F.sum(numbers)).first()[0] or 0
+    return F.broadcast(table) if held <= MOST_BROADCAST_NUMBERS else table
 
 
 def _shared_buckets(lines: DataFrame) -> DataFrame:
     """(bucket, key, bits) of the lines that agree with another line on a band of their signatures."""
-    factors = random.Random(BANDS * BAND_ROWS)
-    one = _exploded_shingles(lines, "key").select("key", F.shiftright("shingle", 32).alias("h"))
-    # An odd factor puts the lower halves of the products into another order each time. Copies of a line are merged before the shuffle.
-    signed = one.groupBy("key").agg(*[F.min((F.col("h") * F.lit(factors.randrange(1, 1 << 31, 2))).bitwiseAND(F.lit(0xFFFFFFFF))).alias(f"m{k}")
-                                      for k in range(BANDS * BAND_ROWS)])
-    bands = [F.xxhash64(F.lit(b), *[f"m{b * BAND_ROWS + r}" for r in range(BAND_ROWS)]) for b in range(BANDS)]
-    bits = [F.shiftleft(F.shiftright(f"m{hashed}", 8 + again).bitwiseAND(F.lit(1)), k) for k, (hashed, again) in enumerate(_sketched())]
-    rows = signed.select("key", reduce(Column.bitwiseOR, bits).alias("bits"), F.explode(F.array(*bands)).alias("bucket"))
+    rows = lines.mapInArrow(_signatures, "bucket long, key long, bits long").repartition("bucket").distinct()
     return rows.withColumn("n", F.count("*").over(Window.partitionBy("bucket"))).where("n > 1").select("bucket", "key", "bits")
 
 
+def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for each band of each line; copies of a line within a batch are merged first."""
+    draw = random.Random(BANDS * BAND_ROWS)
+    # An odd factor puts the lower halves of the products into another order each time.
+    factors = [np.uint32(draw.randrange(1, 1 << 32, 2)) for _ in range(BANDS * BAND_ROWS)]
+    for batch in batches:
+        _, once = np.unique(batch.column(0).to_numpy(), return_index=True)
+        for part in small_slices(batch.take(pa.array(once)), 1, SLICE_BYTES):
+            hashes, starts = character_shingles(*text_bytes(part.column(1)), SHINGLE_CHARACTERS)
+            hashes = (hashes >> np.uint64(32)).astype(np.uint32)
+            least = np.stack([np.minimum.reduceat(hashes * factor, starts) for factor in factors]).astype(np.uint64)
+            bits = np.zeros(part.num_rows, np.uint64)
+            for k, (hashed, again) in enumerate(_sketched()):
+                bits |= (least[hashed] >> np.uint64(8 + again) & np.uint64(1)) << np.uint64(k)
+            buckets = np.repeat(np.arange(BANDS, dtype=np.uint64)[:, None], part.num_rows, 1)
+            for row in range(BAND_ROWS):
+                buckets = mix((buckets << np.uint64(1)) + least[row::BAND_ROWS] + np.uint64(1))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(column.view(np.int64)) for column in (buckets.ravel(), np.tile(part.column(0).to_numpy(), BANDS), np.tile(bits, BANDS))],
+                names=["bucket", "key", "bits"])
+
+
 def _sketched() -> list[tuple[int, int]]:
     """Which hash each bit of a sketch comes from, and whether it is the hash's first or second bit."""
     return [divmod(k, BANDS * BAND_ROWS)[::-1] for k in range(SKETCH_BITS)]
@@ -133,7 +152,7 @@ def _close(bits: Column, other: Column, similarity: float) -> Column:
     return F.bit_count(bits.bitwiseXOR(other)) <= _most_differing(similarity)
 
 
-def _similar_lines(lines: DataFrame, buckets: DataFrame, similarity: float, work: Workspace) -> DataFrame:
+def _similar_lines(texts: DataFrame, buckets: DataFrame, similarity: float, work: Workspace) -> DataFrame:
     """Components of similar lines: (node, component) by key, for lines that aren't alone.
 
     Tables of earlier turns are deleted as soon as nothing reads them.
@@ -146,7 +165,7 @@ def _similar_lines(lines: DataFrame, buckets: DataFrame, similarity: float, work
         before, apart = apart, counts.agg(F.sum("pairs")).first()[0] or 0
         last = before is not None and (apart <= PAIRS_PER_LINE * size or 2 * apart > before)
         pairs = work.keep(_pairs_apart(now, similarity) if last else _with_leader(now, turn, similarity), "pairs")
-        found = _confirmed(pairs, lines, similarity)
+        found = _confirmed(pairs, texts, similarity)
         used = [pairs, *(table for table in (links, groups) if table is not None), *([now] if turn else [])]
         links = work.keep(found if links is None else links.union(found), "links")
         groups = connected_components(links, work)
@@ -179,18 +198,35 @@ def _pairs_apart(now: DataFrame, similarity: float) -> DataFrame:
             .select(F.col("key").alias("a"), "b").distinct())
 
 
-def _confirmed(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
-    """The pairs whose whole shingle sets are similar enough. Only their lines are fetched.
+def _confirmed(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """The pairs whose whole shingle sets are similar enough."""
+    both = (pairs.join(texts.select(F.col("key").alias("a"), F.col("line").alias("line_a")), "a")
+            .join(texts.select(F.col("key").alias("b"), F.col("line").alias("line_b")), "b"))
+
+    def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in small_slices(batch.select(["a", "b", "line_a", "line_b"]), 2, SLICE_BYTES):
+                common, held = _shared_shingles(part.column(2), part.column(3))
+                yield part.select(["a", "b"]).filter(pa.array(common >= similarity * held))
+
+    return both.mapInArrow(similar, "a long, b long")
 
-    Both lines of a pair are dealt to one task, where their shingles are counted: those of both, and all.
+
+def _shared_shingles(one: pa.Array, other: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """How many distinct shingles the two lines of each pair share, and how many they have in all.
+
+    A number holds a shingle's pair, its hash and, in the last bit, its side. Once
+    sorted, a shingle that both lines have stands beside itself.
     """
-    keys = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-    texts = lines.select("key", "line").join(_bounded(keys), "key", "left_semi").distinct()
-    both = (pairs.join(texts.select(F.col("key").alias("a"), F.col("line").alias("line_a")), "a")
-            .join(texts.select(F.col("key").alias("b"), F.col("line").alias("line_b")), "b")
-            .repartition(pairs.count() // PAIRS_IN_TASK + 1, "a", "b"))
-    sides = F.array(*[F.struct(F.lit(side).alias("side"), F.col(line).alias("line")) for side, line in ((1, "line_a"), (2, "line_b"))])
-    found = _exploded_shingles(both.select("a", "b", F.inline(sides)), "a", "b", "side")
-    held = found.groupBy("a", "b", "shingle").agg(F.bit_or("side").alias("sides"))
-    counts = held.groupBy("a", "b").agg(F.count("*").alias("all"), F.count(F.when(F.col("sides") == 3, 1)).alias("common"))
-    return counts.where(F.col("common") >= similarity * F.col("all")).select("a", "b")
+    pair_bits = np.uint64(max(len(one) - 1, 1).bit_length())
+    sides = []
+    for side, lines in enumerate((one, other)):
+        hashes, starts = character_shingles(*text_bytes(lines), SHINGLE_CHARACTERS)
+        pairs = np.repeat(np.arange(len(one), dtype=np.uint64), np.diff(np.append(starts, len(hashes))))
+        sides.append(pairs << (np.uint64(64) - pair_bits) | hashes >> (pair_bits + np.uint64(1)) << np.uint64(1) | np.uint64(side))
+    found = np.sort(np.concatenate(sides))
+    found = found[np.append(True, found[1:] != found[:-1])]
+    twice = np.append(False, found[1:] >> np.uint64(1) == found[:-1] >> np.uint64(1))
+    pairs = (found >> (np.uint64(64) - pair_bits)).astype(np.int64)
+    common = np.bincount(pairs[twice], minlength=len(one))
+    return common, np.bincount(pairs, minlength=len(one)) - common

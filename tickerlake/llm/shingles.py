@@ -87,6 +87,24 @@ def shingle_set(data: np.ndarray, size: int = SHINGLE_WORDS) -> np.ndarray:
     return total[np.append(True, total[1:] != total[:-1])]
 
 
+def character_shingles(data: np.ndarray, edges: np.ndarray, size: int = 5) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of the ``size`` characters from each character on, for UTF-8 texts that lie one after the other.
+
+    ``edges`` says where each text begins, and where the last one ends. A shorter text
+    has one shingle, the whole of it. Returns all hashes and where those of each text
+    begin. A-Z count as a-z.
+    """
+    places = np.append(np.flatnonzero((data & 0xC0) != 0x80), len(data))
+    first = np.searchsorted(places[:-1], edges)
+    held = np.maximum(np.diff(first) - size + 1, 1)
+    starts = np.cumsum(held) - held
+    at = np.arange(held.sum()) + np.repeat(first[:-1] - starts, held)
+    begin, end = places[at], places[np.minimum(at + size, np.repeat(first[1:], held))]
+    power, inverse = _cached_powers(len(data))
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_VALUES[data] * power[:len(data)])])
+    return mix((sums[end] - sums[begin]) * inverse[begin] + (end - begin).astype(np.uint64)), starts
+
+
 def text_bytes(texts: pa.Array) -> Iterator[np.ndarray]:
     """The UTF-8 bytes of each text of an Arrow array, without copies; none for null."""
     if pa.types.is_large_string(texts.type) or not pa.types.is_string(texts.type):

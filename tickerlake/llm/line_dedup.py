@@ -64,10 +64,8 @@ def drop_repeated_lines(docs: DataFrame, similarity: float = SIMILARITY, text: s
              .withColumn("line", F.lower(F.trim("line", F.lit(BLANKS)))).where("line != ''").withColumn("key", F.xxhash64("line")))
 
     buckets = work.keep(_shared_buckets(lines.select("key", "line")), "buckets")
-    work.release_shuffles()
     shared = _bounded(buckets.select("key").distinct(), F.lit(1))
     texts = work.keep(lines.select("key", "line").join(shared, "key", "left_semi").distinct(), "lines")
-    work.release_shuffles()
     alike = _similar_lines(texts, buckets, similarity, work)
     work.drop(buckets)
     work.drop(texts)
@@ -77,12 +75,10 @@ def drop_repeated_lines(docs: DataFrame, similarity: float = SIMILARITY, text: s
         alike.select(F.col("node").alias("key"), "component"), "key", "left").select(
         "row", F.struct("doc", "row", "at").alias("place"), F.coalesce("component", "key").alias("group"))
     places = work.keep(places, "places")
-    work.release_shuffles()
     first = places.groupBy("group").agg(F.min("place").alias("first"), F.count("*").alias("n")).where("n > 1")
     repeated = places.join(first, "group").where(F.col("place") != F.col("first"))
     gone = work.keep(repeated.groupBy("row").agg(F.collect_set("place.at").alias("gone")), "repeated")
     work.drop(places)
-    work.release_shuffles()
 
     columns = [c for c in docs.columns if c.lower() != "lines_removed"]
     joined = docs.withColumn("_row", F.xxhash64("doc_id", text)).join(
@@ -175,7 +171,6 @@ def _similar_lines(texts: DataFrame, buckets: DataFrame, similarity: float, work
                 "bucket", "key", "bits", F.coalesce("component", "key").alias("group")), "grouped")
         for table in used:
             work.drop(table)
-        work.release_shuffles()
         if last:
             return groups
 

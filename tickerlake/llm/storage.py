@@ -15,6 +15,10 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+#: With this setting Spark deletes a query's shuffle files as soon as the query has ended.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 class Workspace:
     """Tables that one run writes to cut its lineage.
 
@@ -30,10 +34,15 @@ class Workspace:
         self.count = 0
 
     def keep(self, df: DataFrame, name: str) -> DataFrame:
-        """Write df and return it as read from the written table."""
+        """Write df and return it as read from the written table. Its shuffle files go at once."""
         self.count += 1
         path = f"{self.root}/{self.count:03d}-{name}"
-        df.write.parquet(path)
+        before = self.spark.conf.get(SHUFFLE_CLEANUP, "false")
+        self.spark.conf.set(SHUFFLE_CLEANUP, "true")
+        try:
+            df.write.parquet(path)
+        finally:
+            self.spark.conf.set(SHUFFLE_CLEANUP, before)
         stored = self.spark.read.schema(df.schema).parquet(path)
         self.paths[id(stored)] = path
         return stored
@@ -42,10 +51,3 @@ class Workspace:
         """Delete a table that this workspace wrote."""
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.paths.pop(id(stored)))
         path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
-
-    def release_shuffles(self) -> None:
-        """Let Spark delete the shuffle files of what was written so far.
-
-        It does so when the driver's JVM collects the finished plans, which for want of other garbage could be after the run.
-        """
-        self.spark._jvm.System.gc()

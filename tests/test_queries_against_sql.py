@@ -10,10 +10,12 @@ from tickerlake.operators import bars as B
 from tickerlake.operators import events as E
 from tickerlake.operators import listing as L
 from tickerlake.operators import periods as PD
+from tickerlake.operators import point_in_time as PT
 from tickerlake.operators import requests as R
 from tickerlake.operators import retention as RT
 from tickerlake.operators import runs as RU
 from tickerlake.operators import series as SR
+from tickerlake.operators import suggestions as SG
 from tickerlake.operators import tracing as TC
 from tickerlake.operators import trades as TR
 from tickerlake.plans import queries as Q
@@ -77,6 +79,9 @@ CHECKED = [
     (Q.trace_requests, TC.TRACE_REQUESTS_SQL),
     (Q.ticker_attribute_periods, PD.TICKER_ATTRIBUTE_PERIODS_SQL),
     (Q.merged_bar_history, SR.MERGED_BAR_HISTORY_SQL),
+    (Q.bar_restatements, SR.BAR_RESTATEMENTS_SQL),
+    (Q.point_in_time_gold, PT.POINT_IN_TIME_GOLD_SQL),
+    (Q.suggest_tickers, SG.SUGGEST_TICKERS_SQL),
     (Q.price_indicators, SR.PRICE_INDICATORS_SQL),
     (Q.ticker_performance, SR.TICKER_PERFORMANCE_SQL),
     (Q.list_bronze_objects, RT.LIST_BRONZE_OBJECTS_SQL),

@@ -27,18 +27,36 @@ def merged_bar_history(bar_payloads: DataFrame) -> DataFrame:
     in_use = P.latest_usable(P.catalog(decoded)).select("payload_id", F.lit(True).alias("in_silver"))
     documents = (decoded.where((F.col("state") == "ok") & F.col("doc_ticker").isNotNull())
                  .join(in_use, "payload_id", "left"))
-    measures = [F.col(f"bar.{field}").alias(name) for field, name in BAR_FIELDS.items()]
-    bars = (documents.select(F.col("doc_ticker").alias("ticker"), "payload_id", "fetched_at",
-                             F.coalesce("in_silver", F.lit(False)).alias("in_silver"), F.posexplode("results").alias("position", "bar"))
-            .withColumn("trade_date", utc_date_from_epoch_millis("bar.t")).where(F.col("trade_date").isNotNull()))
-    last = (bars.groupBy("ticker", "trade_date", "payload_id", "fetched_at", "in_silver")
-            .agg(F.max(F.struct("position", F.struct(*measures).alias("measures")))["measures"].alias("measures")))
+    last = _bars_by_document(documents.withColumn("in_silver", F.coalesce("in_silver", F.lit(False))), "in_silver")
     return (last.groupBy("ticker", "trade_date")
             .agg(F.max(F.struct("fetched_at", "payload_id", "measures")).alias("newest"),
                  F.count(F.lit(1)).alias("documents"), F.max("in_silver").alias("in_silver"))
             .select("ticker", "trade_date", "newest.measures.*", "newest.payload_id", "newest.fetched_at", "documents", "in_silver"))
 
 
+def _bars_by_document(documents: DataFrame, *keep: str) -> DataFrame:
+    """The last bar for each date of each decoded document, its measures as one struct."""
+    measures = [F.col(f"bar.{field}").alias(name) for field, name in BAR_FIELDS.items()]
+    bars = (documents.select(F.col("doc_ticker").alias("ticker"), "payload_id", "fetched_at", *keep, F.posexplode("results").alias("position", "bar"))
+            .withColumn("trade_date", utc_date_from_epoch_millis("bar.t")).where(F.col("trade_date").isNotNull()))
+    return (bars.groupBy("ticker", "trade_date", "payload_id", "fetched_at", *keep)
+            .agg(F.max(F.struct("position", F.struct(*measures).alias("measures")))["measures"].alias("measures")))
+
+
+def bar_restatements(bar_payloads: DataFrame) -> DataFrame:
+    """Bars whose values differ from those that the document before gave for the same ticker and date.
+
+    Documents without the date are passed over. A measure that appears or vanishes counts as a difference.
+    """
+    documents = P.decode_bars(bar_payloads).where((F.col("state") == "ok") & F.col("doc_ticker").isNotNull())
+    fetches = Window.partitionBy("ticker", "trade_date").orderBy("fetched_at", "payload_id")
+    compared = _bars_by_document(documents).withColumn("previous", F.lag(F.struct("payload_id", "measures")).over(fetches))
+    return (compared.where(F.col("previous").isNotNull() & ~F.col("measures").eqNullSafe(F.col("previous.measures")))
+            .select("ticker", "trade_date", "payload_id", "fetched_at", F.col("previous.payload_id").alias("previous_payload_id"),
+                    F.col("previous.measures.close").alias("previous_close"), "measures.close",
+                    F.col("previous.measures.volume").alias("previous_volume"), "measures.volume"))
+
+
 def price_indicators(series: DataFrame, window: int = 20) -> DataFrame:
     """Daily return and moving average of the closes of each ticker; bars without a close are skipped.
 
@@ -108,3 +126,21 @@ SELECT ticker, min(trade_date) AS first_date, max(trade_date) AS last_date, coun
        stddev_samp(daily_return) AS volatility, min(CASE WHEN peak > 0 THEN close / peak - 1 END) AS max_drawdown
 FROM s GROUP BY ticker
 """
+
+BAR_RESTATEMENTS_SQL = f"""
+WITH bars AS (
+  SELECT payload_id, fetched_at, json_extract_string(body, '$.ticker') AS ticker, i, json_extract(body, '$.results[' || i || ']') AS e
+  FROM (SELECT *, unnest(range(elements)) AS i FROM ({P.DECODED_BARS_SQL}) WHERE state = 'ok' AND elements > 0)),
+dated AS (
+  SELECT *, DATE '1970-01-01' + CAST(floor(CAST(json_extract(e, '$.t') AS BIGINT) / 86400000) AS INT) AS trade_date,
+         {', '.join(f"CAST(json_extract(e, '$.{field}') AS DOUBLE) AS {name}" for field, name in BAR_FIELDS.items())} FROM bars),
+last AS (
+  SELECT * FROM dated WHERE ticker IS NOT NULL AND trade_date IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY ticker, trade_date, payload_id ORDER BY i DESC) = 1),
+compared AS (
+  SELECT *, lag(payload_id) OVER w AS previous_payload_id, {', '.join(f"lag({name}) OVER w AS previous_{name}" for name in BAR_FIELDS.values())}
+  FROM last WINDOW w AS (PARTITION BY ticker, trade_date ORDER BY fetched_at, payload_id))
+SELECT ticker, trade_date, payload_id, fetched_at, previous_payload_id, previous_close, close, previous_volume, volume
+FROM compared WHERE previous_payload_id IS NOT NULL
+  AND ({' OR '.join(f"{name} IS DISTINCT FROM previous_{name}" for name in BAR_FIELDS.values())})
+"""

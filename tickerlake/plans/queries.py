@@ -15,10 +15,12 @@ from tickerlake.operators import events as E
 from tickerlake.operators import listing as L
 from tickerlake.operators import payloads as PR
 from tickerlake.operators import periods as PD
+from tickerlake.operators import point_in_time as PT
 from tickerlake.operators import requests as R
 from tickerlake.operators import retention as RT
 from tickerlake.operators import runs as RU
 from tickerlake.operators import series as SR
+from tickerlake.operators import suggestions as SG
 from tickerlake.operators import tracing as TC
 from tickerlake.operators import trades as TR
 from tickerlake.plans import jobs
@@ -155,6 +157,17 @@ def merged_bar_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lake.read_tickers(spark, target.merged_bars, SR.merged_bar_history(payloads).schema)
 
 
+def bar_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily bars that the provider changed between two fetches, as after a split."""
+    return SR.bar_restatements(read_table(spark, tables_dir, "bar_payloads"))
+
+
+def point_in_time_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The complete daily series with the listing attributes known on each day."""
+    series = SR.merged_bar_history(read_table(spark, tables_dir, "bar_payloads"))
+    return PT.point_in_time_gold(series, read_table(spark, tables_dir, "listing_payloads"))
+
+
 def price_indicators(spark: SparkSession, tables_dir: str, window: int = 20) -> DataFrame:
     """Daily return and moving average price per ticker over its complete series."""
     return SR.price_indicators(SR.merged_bar_history(read_table(spark, tables_dir, "bar_payloads")), window)
@@ -222,6 +235,11 @@ def validate_requests(spark: SparkSession, tables_dir: str, as_of: str = setting
     return R.validate_requests(_requests(spark, tables_dir), as_of)
 
 
+def suggest_tickers(spark: SparkSession, tables_dir: str, max_distance: int = 1) -> DataFrame:
+    """The listed tickers most likely meant by requested names that aren't listed."""
+    return SG.suggest_tickers(_requests(spark, tables_dir), _dimension(spark, tables_dir), max_distance)
+
+
 def check_required_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each request has its three fields."""
     return R.check_required_fields(_requests(spark, tables_dir))

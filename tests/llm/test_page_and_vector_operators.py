@@ -92,3 +92,28 @@ def test_nearest_neighbours_reach_the_recall(spark):
 def test_empty_vectors_give_empty_results(spark):
     empty = spark.createDataFrame([], VECTORS)
     assert nn_descent.near_vectors(empty).count() == 0 and kmeans_tree.nearest_neighbours(empty, empty).count() == 0
+
+
+def test_one_bad_page_does_not_block_a_new_host_but_many_do_on_every_port(spark):
+    labelled = [(f"http://h{k}.com/{n}", k % 2 == 1) for k in range(50) for n in range(40)] + [("http://new.com/1", True)]
+    pages = spark.createDataFrame([(0, "http://new.com/2"), (1, "http://h1.com:8080/x"), (2, "http://h2.com/x"), (3, None)], "page_id long, url string")
+    judged = host_reputation.judge_urls(pages, spark.createDataFrame(labelled, "url string, bad boolean"), []).orderBy("page_id").collect()
+    assert [(r.host, r.verdict) for r in judged] == [("new.com", "allow"), ("h1.com:8080", "block"), ("h2.com", "allow"), ("", "allow")]
+
+
+def test_a_host_leaves_its_own_labels_out_of_its_prior(spark):
+    rows = [("http://a.x.com/", True)] * 9 + [("http://b.x.com/", False)] * 5 + [("http://c.y.com/", True)] * 2 + [("http://d.z.org/", False)] * 4
+    outcomes = spark.createDataFrame(rows, "url string, bad boolean")
+    found = {r.host: r.bad_rate for r in host_reputation.host_reputation(outcomes, outcomes).collect()}
+    counts = {"a.x.com": (9, 9), "b.x.com": (0, 5), "c.y.com": (2, 2), "d.z.org": (0, 4)}
+    def total(end, but=None):
+        return [sum(v[i] for h, v in counts.items() if h.endswith(end) and not (but and h.endswith(but))) for i in (0, 1)]
+    overall = 11.5 / 21
+    table = lambda groups: spark.createDataFrame([(k, n) for k, n in groups], "k long, n long")
+    strength = [host_reputation.prior_strength(table(g), overall) for g in (
+        [total("com"), total("org")], [total("x.com"), total("y.com"), total("z.org")], counts.values())]
+    for host, (k, n) in counts.items():
+        mean, domain = overall, host[2:]
+        for (bad, all_), s in zip((total(host[-3:], domain), total(domain, host), (k, n)), strength):
+            mean = (bad + mean * s) / (all_ + s)
+        assert abs(found[host] - mean) < 1e-9

@@ -186,3 +186,10 @@ def test_small_leaves_repeat_whole_epochs(spark):
 @pytest.mark.parametrize("apply", [odd_sketches.near_duplicates, line_dedup.drop_repeated_lines])
 def test_empty_tables_give_empty_results(spark, apply):
     assert apply(spark.createDataFrame([], DOCS)).count() == 0
+
+
+def test_unlisted_and_null_branches_share_the_weight_of_the_others(spark):
+    docs = spark.createDataFrame([(k, "a b", lang, "x") for k, lang in enumerate(["en", "xx", None] * 200)], "doc_id long, text string, lang string, source string")
+    found = mixing.mix_to_weights(docs, {"language": F.col("lang")}, {"language": {"en": 0.8, None: 0.1}},
+                                  tokens=mixing.white_space_tokens(F.col("text")), budget=400)
+    assert {r.lang: r["count"] for r in found.groupBy("lang").count().collect()} == {"en": 160, "xx": 20, None: 20}

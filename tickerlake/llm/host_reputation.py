@@ -36,6 +36,10 @@ def url_suffix(host: Column) -> Column:
     return F.when(last_two.isin(*LONG_SUFFIXES), last_two).otherwise(F.substring_index(host, ".", -1))
 
 
+def without_port(host: Column) -> Column:
+    return F.regexp_replace(host, r":\d*\z", "")
+
+
 def registered_domain(host: Column) -> Column:
     """The suffix and the label before it."""
     return F.when(F.substring_index(host, ".", -2).isin(*LONG_SUFFIXES), F.substring_index(host, ".", -3)).otherwise(
@@ -62,7 +66,8 @@ def judge_urls(pages: DataFrame, outcomes: DataFrame, rules: Sequence[tuple[str,
     for verdict, text, fit in reversed(fits):
         rule, fixed = F.when(fit, text).otherwise(rule), F.when(fit, verdict).otherwise(fixed)
     by_rate = F.when(F.col("bad_at_least") > most_bad, "block").otherwise("allow")
-    return parts.join(judged, "host", "left").select(
+    judged = judged.withColumnRenamed("host", "_site")
+    return parts.withColumn("_site", without_port(F.col("host"))).join(judged, "_site", "left").select(
         "page_id", "host", "path", rule.alias("rule"), F.coalesce(fixed, by_rate).alias("verdict"), "bad_rate", "bad_at_least")
 
 
@@ -73,10 +78,15 @@ def _fits(rule: str) -> Column:
 
 
 def host_reputation(pages: DataFrame, outcomes: DataFrame, certainty: float = CERTAINTY) -> DataFrame:
-    """Posterior share of bad pages of every host in ``pages``: host, labelled, bad_rate and bad_at_least."""
-    seen = outcomes.where(F.col("bad").isNotNull()).groupBy(url_host(F.col("url")).alias("host")).agg(
+    """Posterior share of bad pages of every host in ``pages``: host without its port, labelled, bad_rate and bad_at_least.
+
+    A host's prior comes from the other hosts of its domain, and a domain's from the other
+    domains of its suffix, so that no label counts twice.
+    """
+    site = without_port(url_host(F.col("url"))).alias("host")
+    seen = outcomes.where(F.col("bad").isNotNull()).groupBy(site).agg(
         F.count("*").alias("n"), F.sum(F.col("bad").cast("long")).alias("k"))
-    hosts = (pages.select(url_host(F.col("url")).alias("host")).distinct().join(seen, "host", "full")
+    hosts = (pages.select(site).distinct().join(seen, "host", "full")
              .na.fill(0, ["n", "k"])
              .withColumns({"domain": registered_domain(F.col("host")), "suffix": url_suffix(F.col("host"))}))
     domains = hosts.groupBy("domain", "suffix").agg(F.sum("n").alias("n"), F.sum("k").alias("k"))
@@ -84,18 +94,22 @@ def host_reputation(pages: DataFrame, outcomes: DataFrame, certainty: float = CE
 
     total = suffixes.agg(F.sum("n").alias("n"), F.sum("k").alias("k")).first()
     overall = ((total.k or 0) + 0.5) / ((total.n or 0) + 1)
-    means = suffixes.select("suffix", _drawn(F.lit(overall), prior_strength(suffixes, overall)).alias("prior"))
-    means = domains.join(means, "suffix").select("domain", "suffix", _drawn(F.col("prior"), prior_strength(domains, overall)).alias("prior"))
+    others = lambda rows, above, keys: rows.join(above.withColumnsRenamed({"n": "n_above", "k": "k_above"}), keys).withColumns(
+        {"n_others": F.col("n_above") - F.col("n"), "k_others": F.col("k_above") - F.col("k")})
+    drawn = lambda prior, strength: _drawn(F.col("k_others"), F.col("n_others"), prior, strength)
+    means = others(domains, suffixes, "suffix").select(
+        "domain", "suffix", "n", "k", drawn(F.lit(overall), prior_strength(suffixes, overall)).alias("prior"))
     strength = prior_strength(hosts, overall)
-    mean, weight = _drawn(F.col("prior"), strength), F.col("n") + strength
+    rated = others(hosts, means, ["domain", "suffix"]).withColumn("prior", drawn(F.col("prior"), prior_strength(domains, overall)))
+    mean, weight = _drawn(F.col("k"), F.col("n"), F.col("prior"), strength), F.col("n") + strength
     spread = F.sqrt(mean * (1 - mean) / (weight + 1))
-    return hosts.join(means, ["domain", "suffix"]).select(
-        "host", F.col("n").alias("labelled"), mean.alias("bad_rate"), F.greatest(F.lit(0.0), mean - certainty * spread).alias("bad_at_least"))
+    return rated.select("host", F.col("n").alias("labelled"), mean.alias("bad_rate"),
+                        F.greatest(F.lit(0.0), mean - certainty * spread).alias("bad_at_least"))
 
 
-def _drawn(prior: Column, strength: float) -> Column:
+def _drawn(bad: Column, labelled: Column, prior: Column, strength: float) -> Column:
     """The mean of a beta posterior whose prior counts as ``strength`` labelled pages."""
-    return (F.col("k") + prior * strength) / (F.col("n") + strength)
+    return (bad + prior * strength) / (labelled + strength)
 
 
 def prior_strength(groups: DataFrame, mean: float, least: float = 1.0, most: float = 1000.0) -> float:

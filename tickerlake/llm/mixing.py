@@ -24,14 +24,14 @@ def white_space_tokens(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(r"\S+")), F.lit(0)).cast("long")
 
 
-def mix_to_weights(docs: DataFrame, levels: dict[str, Column], weights: dict[str, dict[str, float]], *,
+def mix_to_weights(docs: DataFrame, levels: dict[str, Column], weights: dict[str, dict[str | None, float]], *,
                    tokens: Column, budget: int | None = None, share: float = 1.0, epochs: float = 1.0,
                    seed: int = SEED) -> DataFrame:
     """Choose documents so that branches reach their target weights.
 
     ``levels`` names the tree's levels from the root down, each with the column that
-    holds its branch. ``weights`` gives the weight of branches by level and name; a
-    branch without one counts 1. ``budget`` is the number of tokens wanted, or
+    holds its branch. ``weights`` gives the weight of branches by level and name, and under
+    the name None that of all others; without it they count 1. ``budget`` is the number of tokens wanted, or
     ``share`` of all there are. A leaf may repeat its documents up to ``epochs`` times.
 
     Returns the chosen rows of ``docs`` with all their columns and ``times``, how
@@ -64,7 +64,7 @@ def mix_to_weights(docs: DataFrame, levels: dict[str, Column], weights: dict[str
             .where(F.col("times") > 0).select(*names, "times"))
 
 
-def leaf_budgets(leaves: DataFrame, levels: list[str], weights: dict[str, dict[str, float]], total: int,
+def leaf_budgets(leaves: DataFrame, levels: list[str], weights: dict[str, dict[str | None, float]], total: int,
                  epochs: float) -> DataFrame:
     """The tokens that each leaf is to give: _leaf, _size and _budget.
 
@@ -75,9 +75,10 @@ def leaf_budgets(leaves: DataFrame, levels: list[str], weights: dict[str, dict[s
     tree = leaves.withColumns({"_path0": F.lit(""), "_part": F.lit(float(total))})
     for depth, level in enumerate(levels, 1):
         above, own = f"_path{depth - 1}", f"_path{depth}"
-        weight = F.lit(1.0)
-        if weights.get(level):
-            given = F.create_map(*[F.lit(x) for name, w in weights[level].items() for x in (name, float(w))])
+        named = dict(weights.get(level, {}))
+        weight = F.lit(float(named.pop(None, 1.0)))
+        if named:
+            given = F.create_map(*[F.lit(x) for name, w in named.items() for x in (name, float(w))])
             weight = F.coalesce(F.try_element_at(given, F.coalesce(f"_name{depth}", F.lit(""))), weight)
         branches = (tree.groupBy(above, own).agg(F.first(weight).alias("weight"), F.first("_part").alias("part"),
                                                  (F.sum("_size") * float(epochs)).alias("held"))

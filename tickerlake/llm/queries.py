@@ -23,8 +23,8 @@ from tickerlake.llm.site_style_tree import extract_main_text
 from tickerlake.llm.source_divergence import source_divergence
 from tickerlake.llm.storage import Workspace
 
-#: Wanted parts of the languages in a training mix.
-LANGUAGE_WEIGHTS = {"en": 0.4, "de": 0.2, "es": 0.2, "fr": 0.2}
+#: Wanted parts of the languages in a training mix; each other or unknown language has the last one.
+LANGUAGE_WEIGHTS = {"en": 0.4, "de": 0.2, "es": 0.2, "fr": 0.2, None: 0.02}
 MIXED_SHARE = 0.8
 URL_RULES = (("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"), ("allow", "com/fr/"), ("block", "com/de/"))
 

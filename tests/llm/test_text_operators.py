@@ -132,6 +132,10 @@ def test_bands_find_pairs_at_the_limit():
     assert 1 - (1 - line_dedup.SIMILARITY ** line_dedup.BAND_ROWS) ** line_dedup.BANDS >= 0.9967
 
 
+def test_lines_that_share_a_tenth_of_their_shingles_rarely_meet():
+    assert line_dedup.BANDS * 0.1 ** line_dedup.BAND_ROWS <= 0.0001
+
+
 def test_near_duplicates_equal_brute_force(spark):
     rng = random.Random(5)
     texts = []

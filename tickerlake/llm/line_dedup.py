@@ -5,8 +5,10 @@ numpy over Arrow batches, since forty-odd minima for every character cost DataFr
 functions several times as much.
 
 Lines are compared by the shingles of characters that begin at each of their
-characters. Banded MinHash signatures put similar lines into common buckets, and one
-bit of each hash goes along to tell chance meetings. In each bucket the lines are
+characters. Banded MinHash signatures put similar lines into common buckets, and a
+bit of many hashes goes along to tell chance meetings. Bands are wide, so that the lines
+which meet by chance stay few however many there are, and only some bands are
+shuffled at a time. In each bucket the lines are
 first compared with one of them, the leader, so that a large group of near copies
 costs one comparison a line; only pairs that are still apart are compared in
 full. Confirmed pairs are joined by a distributed union-find, and of every
@@ -18,22 +20,26 @@ from __future__ import annotations
 import math
 import random
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickerlake.llm.arrow_groups import small_slices, text_bytes
+from tickerlake.llm.arrow_groups import small_slices, text_bytes, widened
 from tickerlake.llm.components import connected_components
 from tickerlake.llm.shingles import character_shingles, mix
 from tickerlake.llm.storage import Workspace
 
 SHINGLE_CHARACTERS = 5
-#: Of pairs with a similarity of 0.8, 99.7 % agree on a band.
-BANDS, BAND_ROWS = 11, 4
+#: Of pairs with a similarity of 0.8, 99.8 % agree on a band; of those with 0.1, 2 in 100,000.
+BANDS, BAND_ROWS = 20, 6
+#: So many bands are shuffled at once.
+BANDS_AT_ONCE = 5
+BUCKETS = [f"bucket_{band}" for band in range(BANDS)]
 SIMILARITY = 0.8
-#: Bits of a line's signature that go along with its buckets; hashes beyond the first ones give a single bit.
+#: A bit of so many hashes goes along with a line's buckets.
 SKETCH_BITS = 64
 #: White space that doesn't count at a line's ends; what newlines of other systems leave there too.
 BLANKS = " \t\r\f\v"
@@ -63,18 +69,21 @@ def drop_repeated_lines(docs: DataFrame, similarity: float = SIMILARITY, text: s
     lines = (rows.select("doc", "row", F.posexplode(F.split("text", "\n")).alias("at", "line"))
              .withColumn("line", F.lower(F.trim("line", F.lit(BLANKS)))).where("line != ''").withColumn("key", F.xxhash64("line")))
 
-    buckets = work.keep(_shared_buckets(lines.select("key", "line")), "buckets")
+    signed = work.keep(lines.select("doc", "row", "at", "key", "line").mapInArrow(
+        _signatures, widened(lines.select("doc", "row", "at", "key").schema, f"bits long, {', '.join(f'{b} long' for b in BUCKETS)}")), "signatures")
+    parts = [work.keep(_shared_buckets(signed, BUCKETS[k:k + BANDS_AT_ONCE]), "buckets") for k in range(0, BANDS, BANDS_AT_ONCE)]
+    buckets = reduce(DataFrame.union, parts)
     shared = _bounded(buckets.select("key").distinct(), F.lit(1))
     texts = work.keep(lines.select("key", "line").join(shared, "key", "left_semi").distinct(), "lines")
     alike = _similar_lines(texts, buckets, similarity, work)
-    work.drop(buckets)
-    work.drop(texts)
+    for table in (texts, *parts):
+        work.drop(table)
 
     # Copies share their key; near copies share a component.
-    places = lines.select("doc", "row", "at", "key").join(
-        alike.select(F.col("node").alias("key"), "component"), "key", "left").select(
+    places = signed.join(alike.select(F.col("node").alias("key"), "component"), "key", "left").select(
         "row", F.struct("doc", "row", "at").alias("place"), F.coalesce("component", "key").alias("group"))
     places = work.keep(places, "places")
+    work.drop(signed)
     first = places.groupBy("group").agg(F.min("place").alias("first"), F.count("*").alias("n")).where("n > 1")
     repeated = places.join(first, "group").where(F.col("place") != F.col("first"))
     gone = work.keep(repeated.groupBy("row").agg(F.collect_set("place.at").alias("gone")), "repeated")
@@ -100,37 +109,45 @@ def _bounded(table: DataFrame, numbers: Column) -> DataFrame:
     return F.broadcast(table) if held <= MOST_BROADCAST_NUMBERS else table
 
 
-def _shared_buckets(lines: DataFrame) -> DataFrame:
-    """(bucket, key, bits) of the lines that agree with another line on a band of their signatures."""
-    rows = lines.mapInArrow(_signatures, "bucket long, key long, bits long").repartition("bucket").distinct()
-    return rows.withColumn("n", F.count("*").over(Window.partitionBy("bucket"))).where("n > 1").select("bucket", "key", "bits")
+def _shared_buckets(signed: DataFrame, bands: list[str]) -> DataFrame:
+    """(bucket, key, bits) of the lines that agree with another line on one of these bands."""
+    rows = signed.where("bits IS NOT NULL").select("key", "bits", F.explode(F.array(*bands)).alias("bucket"))
+    met = Window.partitionBy("bucket")
+    rows = rows.withColumn("least", F.min("key").over(met)).withColumn("most", F.max("key").over(met))
+    return rows.where("least < most").select("bucket", "key", "bits").distinct()
 
 
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row for each band of each line; copies of a line within a batch are merged first."""
+    """Each line's place and key with its sketch and buckets; copies of a line within a batch have these only once."""
     draw = random.Random(BANDS * BAND_ROWS)
     # An odd factor puts the lower halves of the products into another order each time.
     factors = [np.uint32(draw.randrange(1, 1 << 32, 2)) for _ in range(BANDS * BAND_ROWS)]
     for batch in batches:
-        _, once = np.unique(batch.column(0).to_numpy(), return_index=True)
-        for part in small_slices(batch.take(pa.array(once)), 1, SLICE_BYTES):
-            hashes, starts = character_shingles(*text_bytes(part.column(1)), SHINGLE_CHARACTERS)
-            hashes = (hashes >> np.uint64(32)).astype(np.uint32)
-            least = np.stack([np.minimum.reduceat(hashes * factor, starts) for factor in factors]).astype(np.uint64)
-            bits = np.zeros(part.num_rows, np.uint64)
-            for k, (hashed, again) in enumerate(_sketched()):
-                bits |= (least[hashed] >> np.uint64(8 + again) & np.uint64(1)) << np.uint64(k)
-            buckets = np.repeat(np.arange(BANDS, dtype=np.uint64)[:, None], part.num_rows, 1)
-            for row in range(BAND_ROWS):
-                buckets = mix((buckets << np.uint64(1)) + least[row::BAND_ROWS] + np.uint64(1))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(column.view(np.int64)) for column in (buckets.ravel(), np.tile(part.column(0).to_numpy(), BANDS), np.tile(bits, BANDS))],
-                names=["bucket", "key", "bits"])
-
-
-def _sketched() -> list[tuple[int, int]]:
-    """Which hash each bit of a sketch comes from, and whether it is the hash's first or second bit."""
-    return [divmod(k, BANDS * BAND_ROWS)[::-1] for k in range(SKETCH_BITS)]
+        if not batch.num_rows:
+            continue
+        _, once = np.unique(batch.column("key").to_numpy(), return_index=True)
+        copies = np.ones(batch.num_rows, bool)
+        copies[once] = False
+        found = np.zeros((1 + BANDS, batch.num_rows), np.uint64)
+        parts = small_slices(batch.select(["line"]).take(pa.array(once)), 0, SLICE_BYTES)
+        found[:, once] = np.concatenate([_signature(part.column(0), factors) for part in parts], axis=1)
+        yield pa.RecordBatch.from_arrays(
+            [*batch.columns[:-1], *(pa.array(column.view(np.int64), mask=copies) for column in found)],
+            names=[*batch.schema.names[:-1], "bits", *BUCKETS])
+
+
+def _signature(lines: pa.Array, factors: list[np.uint32]) -> np.ndarray:
+    """A row with the sketches of all lines, and one for each band with their buckets."""
+    hashes, starts = character_shingles(*text_bytes(lines), SHINGLE_CHARACTERS)
+    hashes = (hashes >> np.uint64(32)).astype(np.uint32)
+    least = np.stack([np.minimum.reduceat(hashes * factor, starts) for factor in factors]).astype(np.uint64)
+    bits = np.zeros(len(lines), np.uint64)
+    for k in range(SKETCH_BITS):
+        bits |= (least[k] >> np.uint64(8) & np.uint64(1)) << np.uint64(k)
+    buckets = np.repeat(np.arange(BANDS, dtype=np.uint64)[:, None], len(lines), 1)
+    for row in range(BAND_ROWS):
+        buckets = mix((buckets << np.uint64(1)) + least[row::BAND_ROWS] + np.uint64(1))
+    return np.concatenate([bits[None], buckets])
 
 
 def _most_differing(similarity: float) -> int:
@@ -138,10 +155,8 @@ def _most_differing(similarity: float) -> int:
 
     A hash that two lines don't share gives them different bits half of the time.
     """
-    apart, hashes = 1 - similarity, BANDS * BAND_ROWS
-    twice = SKETCH_BITS - hashes
-    spread = (hashes - twice) * (apart / 2) * (1 - apart / 2) + twice * (1.5 * apart - apart ** 2)
-    return math.ceil(SKETCH_BITS * apart / 2 + 4 * math.sqrt(spread))
+    apart = (1 - similarity) / 2
+    return math.ceil(SKETCH_BITS * apart + 4 * math.sqrt(SKETCH_BITS * apart * (1 - apart)))
 
 
 def _close(bits: Column, other: Column, similarity: float) -> Column:

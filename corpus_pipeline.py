@@ -2,7 +2,7 @@
 
 Each stage takes the session, the documents that the stage before it kept and the
 folder of tables, and returns documents; the last one returns tokens. ``run`` writes
-what each stage returns and reads it again for the next.
+what each stage returns, reads it again for the next and then deletes it.
 """
 
 from __future__ import annotations
@@ -66,6 +66,10 @@ def run(spark: SparkSession, folder: str) -> DataFrame:
     """Apply all stages to the documents table."""
     work = Workspace(spark, "corpus")
     docs = table(spark, folder, "documents")
+    kept = None
     for name, stage in STAGES:
         docs = work.keep(stage(spark, docs, folder), name.replace(" ", "-"))
+        if kept is not None:
+            work.drop(kept)
+        kept = docs
     return docs

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tickerlake.llm import byte_bpe, language_id, line_dedup, mixing, odd_sketches
+from tickerlake.llm.storage import Workspace
 
 DOCS = "doc_id long, text string, lang string, source string"
 
@@ -187,6 +188,15 @@ def test_small_leaves_repeat_whole_epochs(spark):
     assert sorted(r.times for r in found.where("doc_id < 99").collect()) == [2] * 5 + [3] * 5
 
 
+def test_the_pipeline_keeps_only_what_its_last_stage_wrote(spark, monkeypatch, tmp_path):
+    work = Workspace(spark, "stages")
+    monkeypatch.setattr(corpus_pipeline, "Workspace", lambda *_: work)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(f"add {k}", lambda spark, docs, folder: docs.selectExpr("doc_id + 1 AS doc_id")) for k in range(3)])
+    spark.range(2).toDF("doc_id").write.parquet(f"{tmp_path}/documents.parquet")
+    assert sorted(r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect()) == [3, 4]
+    assert os.listdir(work.root.removeprefix("file:")) == ["003-add-2"]
+
+
 @pytest.mark.parametrize("apply", [odd_sketches.near_duplicates, line_dedup.drop_repeated_lines])
 def test_empty_tables_give_empty_results(spark, apply):
     assert apply(spark.createDataFrame([], DOCS)).count() == 0

@@ -1,12 +1,18 @@
 """JSON validity at its edges, and tables of several files read as streams."""
 
+import os
+
+import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tests.payload_builders import element, listing_frame, listing_row
+from tickerlake import schemas, settings
 from tickerlake.functions.json import is_json_object_text, is_json_text
 from tickerlake.operators import listing as L
 from tickerlake.sources import payloads as P
 from tickerlake.sources.tables import stream_table
+from tickerlake.streaming import jobs
 
 
 def test_text_after_a_value_is_not_json(spark):
@@ -48,3 +54,22 @@ def test_long_chain_of_issuers_is_one_group(spark):
     groups = L.issuer_groups(spark.createDataFrame(linked, "ticker string, cik string, composite_figi string"))
     assert {(r.group_id, r.group_size) for r in groups.where(F.col("ticker") != "ALONE").collect()} == {("T000", 64)}
     assert [(r.group_id, r.group_size) for r in groups.where(F.col("ticker") == "ALONE").collect()] == [("ALONE", 1)]
+
+
+def _in_three_files(spark, folder, name):
+    """A table with one made-up row in each of three files."""
+    values = {T.StringType(): F.lit("a"), T.TimestampType(): F.lit("2024-01-02 10:00:00").cast("timestamp"), T.ArrayType(T.IntegerType()): F.array(F.lit(1))}
+    named = dict(zip(("source", "detail_type"), map(F.lit, settings.BARS_FETCHED), strict=True))
+    columns = [named.get(f.name, values.get(f.dataType, F.col("id"))).cast(f.dataType).alias(f.name) for f in schemas.TABLES[name].fields]
+    spark.range(3, numPartitions=3).select(*columns).write.parquet(f"{folder}/{name}.parquet")
+
+
+@pytest.mark.parametrize("query, tables", [
+    (jobs.stream_clean_trades_query, ["trades"]),
+])
+def test_small_files_that_wait_make_one_batch(spark, scratch_dir, monkeypatch, query, tables):
+    for name in tables:
+        _in_three_files(spark, scratch_dir, name)
+    monkeypatch.setattr(jobs, "work_folder", lambda spark, name: f"{scratch_dir}/work")
+    query(spark, scratch_dir).collect()
+    assert [f for f in os.listdir(f"{scratch_dir}/work/checkpoint/commits") if not f.startswith(".")] == ["0"]

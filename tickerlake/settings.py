@@ -12,6 +12,10 @@ MAX_TICKERS_PER_LISTING = 1000
 # The pages that one complete listing may have; a provider that never stops is an error.
 MAX_LISTING_PAGES = 100_000
 
+# A stream's batch takes waiting files up to so many bytes (always one file at least). Each batch
+# has a fixed cost and reads the stored partitions it touches, so small batches are slow.
+STREAM_BATCH_BYTES = 1 << 30
+
 # Job-status polling: the launcher looks at most this many times.
 MAX_POLLS = 10
 # Job states that end a run.

@@ -93,10 +93,11 @@ def read_tickers(spark: SparkSession, path: str, schema: T.StructType, only: Dat
 
 
 def append(df: DataFrame, path: str, partition_by: str | None = None) -> None:
-    writer = df.write.mode("append")
+    """Add rows to a table. Those of a partition are first gathered, so that not every task writes a file into each."""
     if partition_by:
-        writer = writer.partitionBy(partition_by)
-    writer.parquet(path)
+        df.hint("rebalance", partition_by).write.mode("append").partitionBy(partition_by).parquet(path)
+    else:
+        df.write.mode("append").parquet(path)
 
 
 def stage(df: DataFrame, staging_root: str) -> DataFrame:

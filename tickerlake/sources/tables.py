@@ -23,14 +23,17 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
+                 max_files_per_trigger: int | None = None, max_bytes_per_trigger: int | None = None) -> DataFrame:
     """Read one input table as a file stream.
 
     A table stored as a folder of part files is read from that folder. Otherwise
     new Parquet files landing in tables_dir under the table's file name are picked
-    up as they arrive. The schema is declared, never inferred.
+    up as they arrive. The schema is declared, never inferred. A batch is bounded by
+    its files or by their bytes; a table in many small files needs far fewer batches by the latter.
     """
     reader = spark.readStream.schema(schemas.TABLES[name])
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if _is_folder(spark, table_path(tables_dir, name)):

@@ -49,8 +49,8 @@ def append_new_rows(batch: DataFrame, store: str, key: str, partition_col: str)
     Copies share their partition value, so only the partitions the batch
     touches are read for the check.
     """
-    batch = batch.distinct()
     values = [r[0] for r in batch.select(partition_col).distinct().collect()]
+    batch = batch.distinct()
     stored = lake.read_or_none(batch.sparkSession, store)
     if stored is not None and values:
         seen = stored.where(F.col(partition_col).isin(values)).select(partition_col, key)
@@ -363,10 +363,15 @@ def _run(query: StreamingQuery) -> None:
         raise query.exception()
 
 
+def _waiting(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """A table's files as a stream, in batches bounded by bytes."""
+    return stream_table(spark, tables_dir, name, max_bytes_per_trigger=settings.STREAM_BATCH_BYTES)
+
+
 def stream_clean_trades_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The trade table read as a stream, stored once per print; returns the store."""
     work = work_folder(spark, "clean_trades")
-    _run(clean_trades_stream(stream_table(spark, tables_dir, "trades", 1),
+    _run(clean_trades_stream(_waiting(spark, tables_dir, "trades"),
                              f"{work}/clean", f"{work}/checkpoint", available_now=True))
     return spark.read.parquet(f"{work}/clean").select(*schemas.TRADE_COLUMNS)
 

@@ -379,7 +379,7 @@ def stream_clean_trades_query(spark: SparkSession, tables_dir: str) -> DataFrame
 def stream_daily_bars_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily bars maintained from the trade table read as a stream."""
     work = work_folder(spark, "daily_bars")
-    _run(daily_bars_stream(stream_table(spark, tables_dir, "trades", 1), f"{work}/clean",
+    _run(daily_bars_stream(_waiting(spark, tables_dir, "trades"), f"{work}/clean",
                            f"{work}/bars", f"{work}/checkpoint", available_now=True))
     cols = [f.name for f in schemas.SILVER_BARS.fields]
     return spark.read.parquet(f"{work}/bars").select(*cols)

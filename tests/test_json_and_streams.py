@@ -67,6 +67,7 @@ def _in_three_files(spark, folder, name):
 @pytest.mark.parametrize("query, tables", [
     (jobs.stream_clean_trades_query, ["trades"]),
     (jobs.stream_daily_bars_query, ["trades"]),
+    (jobs.stream_lake_refresh_query, ["listing_payloads", "bar_payloads"]),
 ])
 def test_small_files_that_wait_make_one_batch(spark, scratch_dir, monkeypatch, query, tables):
     for name in tables:

@@ -413,8 +413,8 @@ def stream_lake_refresh_query(spark: SparkSession, tables_dir: str) -> DataFrame
     """Gold after the payload tables are read as streams."""
     work = work_folder(spark, "lake_refresh")
     target = Lake(f"{work}/lake")
-    _run(lake_refresh_stream(stream_table(spark, tables_dir, "listing_payloads", 1),
-                             stream_table(spark, tables_dir, "bar_payloads", 1),
+    _run(lake_refresh_stream(_waiting(spark, tables_dir, "listing_payloads"),
+                             _waiting(spark, tables_dir, "bar_payloads"),
                              target, f"{work}/checkpoint", available_now=True))
     return stored_gold(spark, target)
 

@@ -68,6 +68,7 @@ def _in_three_files(spark, folder, name):
     (jobs.stream_clean_trades_query, ["trades"]),
     (jobs.stream_daily_bars_query, ["trades"]),
     (jobs.stream_lake_refresh_query, ["listing_payloads", "bar_payloads"]),
+    (jobs.stream_route_events_query, ["bus_events"]),
 ])
 def test_small_files_that_wait_make_one_batch(spark, scratch_dir, monkeypatch, query, tables):
     for name in tables:

@@ -388,7 +388,7 @@ def stream_daily_bars_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_validate_requests_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Verdicts of the request table read as a stream."""
     work = work_folder(spark, "validate_requests")
-    _run(validate_requests_stream(stream_table(spark, tables_dir, "ticker_requests", 1),
+    _run(validate_requests_stream(_waiting(spark, tables_dir, "ticker_requests"),
                                   f"{work}/verdicts", f"{work}/checkpoint", available_now=True))
     return spark.read.parquet(f"{work}/verdicts")
 
@@ -396,7 +396,7 @@ def stream_validate_requests_query(spark: SparkSession, tables_dir: str) -> Data
 def stream_route_events_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Routes of fetch-done events from the bus table read as a stream."""
     work = work_folder(spark, "route_events")
-    _run(route_events_stream(stream_table(spark, tables_dir, "bus_events", 1),
+    _run(route_events_stream(_waiting(spark, tables_dir, "bus_events"),
                              f"{work}/dispatch", f"{work}/checkpoint", available_now=True))
     return spark.read.parquet(f"{work}/dispatch").select("event_id", "event_time", "s3_key", "route")
 
@@ -404,7 +404,7 @@ def stream_route_events_query(spark: SparkSession, tables_dir: str) -> DataFrame
 def stream_run_notifications_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The notification outbox built from the bus table read as a stream."""
     work = work_folder(spark, "run_notifications")
-    _run(run_notifications_stream(stream_table(spark, tables_dir, "bus_events", 1),
+    _run(run_notifications_stream(_waiting(spark, tables_dir, "bus_events"),
                                   f"{work}/outbox", f"{work}/checkpoint", available_now=True))
     return current_notifications(spark, f"{work}/outbox").drop("event_time")
 

@@ -49,6 +49,17 @@ def test_listing_replaces_the_dimension_only_when_complete(spark, scratch_dir):
     assert stored_tickers(spark, target) == ["", "A", "B", "B", "C"]
 
 
+def test_a_corrupt_page_is_quarantined_and_the_dimension_stays(spark, scratch_dir):
+    target = jobs.Lake(scratch_dir)
+    assert jobs.fetch_full_listing(spark, listing_pages(["A"], 2), target, 1)
+    more = "https://provider.invalid/v3/reference/tickers?cursor=1"
+    pages = http_provider(lambda url: (200, json.dumps(  # a ticker as a number, on purpose
+        {"results": [element("B")]} if url == more else {"results": [element(7)], "next_url": more}), None), 1)
+    assert not jobs.fetch_full_listing(spark, pages, target, 2)
+    assert stored_tickers(spark, target) == ["A"]
+    assert [r.reason for r in spark.read.parquet(target.quarantine).collect()] == ["bad_type"]
+
+
 def test_requests_become_gold_in_one_run(spark, scratch_dir):
     target = jobs.Lake(f"{scratch_dir}/lake")
     calls = f"{scratch_dir}/calls"

@@ -205,27 +205,28 @@ def fetch_full_listing(spark: SparkSession, provider: Provider, target: Lake, ru
     """Fetch every page of the provider's listing, then replace the ticker dimension with them.
 
     Each page lands in bronze before the next is asked for; only its link to that comes
-    to the driver. The stored dimension stays if a page fails, can't be decoded or is linked
-    twice, and if all pages are empty. Returns whether it was replaced.
+    to the driver. All pages are decoded together after the last. The stored dimension stays if a page
+    fails, can't be decoded or is linked twice, and if all pages are empty. Returns whether it was replaced.
     """
     url: str | None = R.listing_url(base_url, page_size)
     seen: set[str] = set()
-    while url:
-        if url in seen or len(seen) == settings.MAX_LISTING_PAGES:
-            return False
-        asked = spark.createDataFrame([(run * settings.MAX_LISTING_PAGES + len(seen), url)], "payload_id long, url string")
+    link = F.from_json("body", "next_url string", P.JSON_OPTIONS)["next_url"].alias("next_url")
+    while url and url not in seen and len(seen) < settings.MAX_LISTING_PAGES:
+        number = run * settings.MAX_LISTING_PAGES + len(seen)
         key = f"{settings.BRONZE_PREFIX}{len(seen)}/{settings.LISTING_KEY_SUFFIX}"
-        asked = asked.select("payload_id", F.lit(None).cast("long").alias("request_id"), F.lit(key).alias("object_key"), "url")
+        # One row in one partition, so that asking for a page shuffles nothing.
+        asked = spark.range(number, number + 1, 1, 1).select(
+            F.col("id").alias("payload_id"), F.lit(None).cast("long").alias("request_id"), F.lit(key).alias("object_key"), F.lit(url).alias("url"))
         page = land_once(fetch_payloads(asked, provider), f"{_listing_folder(target, run)}/page={len(seen)}")
-        link = F.from_json("body", "next_url string", P.JSON_OPTIONS)["next_url"]
-        found = P.decode_listing(page).select("state", link.alias("next_url")).first()
-        if found.state != "ok":
-            quarantine_payloads(page, P.catalog(P.decode_listing(page)), "listing", target)
-            return False
         seen.add(url)
-        url = found.next_url
+        url = page.select(link).first().next_url
+    pages = read_bronze(spark, _listing_folder(target, run))
+    decoded = P.decode_listing(pages)
+    if not lake.is_empty(decoded.where(F.col("state") != "ok")):
+        quarantine_payloads(pages, P.catalog(decoded), "listing", target)
+        return False
     listed = fetched_listing(spark, target, run)
-    if lake.is_empty(listed):
+    if url or lake.is_empty(listed):
         return False
     lake.write_snapshot(schemas.conform(listed.drop("page_url"), schemas.DIMENSION), target.dimension)
     return True

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickerlake import schemas
 from tickerlake.operators import events as E
-from tickerlake.sources import files, fetch
+from tickerlake.sources import fetch, files, lake
 from tickerlake.sources import payloads as P
 
 
@@ -68,3 +68,17 @@ def test_list_objects_skips_hidden_and_empty(spark, scratch_dir):
             f.write(text)
     keys = sorted(r.object_key for r in files.list_objects(spark, root).collect())
     assert keys == ["bronzeLayer/AuserData.json"]
+
+
+def test_many_partitions_are_listed_in_few_tasks(spark, scratch_dir):
+    """A task for each ticker's folder would take longer than the listing itself."""
+    cores = spark.sparkContext.defaultParallelism
+    folders = max(32, 2 * cores) + 8
+    spark.range(folders).select("id", F.col("id").alias("key")).coalesce(1).write.partitionBy("key").parquet(f"{scratch_dir}/t")
+    spark.sparkContext.setJobGroup("listing", "")
+    table = lake.read_or_none(spark, f"{scratch_dir}/t", "id long, key long")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    stages = [s for job in tracker.getJobIdsForGroup("listing") for s in tracker.getJobInfo(job).stageIds]
+    assert stages and all(tracker.getStageInfo(s).numTasks < folders for s in stages)
+    assert table.count() == folders

@@ -15,10 +15,14 @@ TICKER_KEY = "ticker_key"
 IS_DATA = "is_data"
 # Up to so many tickers are named in a filter on partitions; more are joined.
 LISTED_TICKERS = 1000
+# Into how many tasks Spark deals the listing of a table's folders; by default, each folder has its own.
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def read_or_none(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:
     """The Parquet table at path, or None when nothing is stored there yet."""
+    before = spark.conf.get(LISTING_TASKS)
+    spark.conf.set(LISTING_TASKS, str(max(32, 2 * spark.sparkContext.defaultParallelism)))
     try:
         reader = spark.read.schema(schema) if schema is not None else spark.read
         df = reader.parquet(path)
@@ -28,6 +32,8 @@ def read_or_none(spark: SparkSession, path: str, schema: T.StructType | None = N
         if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
             return None
         raise
+    finally:
+        spark.conf.set(LISTING_TASKS, before)
 
 
 def is_empty(df: DataFrame) -> bool:

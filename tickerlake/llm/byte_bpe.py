@@ -13,7 +13,6 @@ import os
 import re
 from collections.abc import Callable, Iterator
 from functools import lru_cache
-from itertools import accumulate, chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +25,6 @@ from tickerlake.llm.arrow_groups import small_slices, widened
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Encoded words that a task remembers, and the longest text worth remembering.
 REMEMBERED_WORDS, REMEMBERED_CHARS = 200_000, 64
-#: Parts that the library encodes in one call; its results take much more memory than the ids.
-ENCODED_TOGETHER = 10_000
 
 #: Finds a space beside other white space, where parts can go on over spaces.
 _SPACES = re.compile(r"\s \s|\s \Z").search
@@ -149,37 +146,22 @@ def part_encoder(ranks: tuple[tuple[bytes, int], ...], pattern: str) -> tuple[Ca
     for token, rank in ranks:
         lengths[rank] = len(token)
     split = regex.compile(pattern).findall
-    # Under the published pattern a word of letters alone is one part, which needs no splitting.
-    one_part = regex.compile(r" ?\p{L}++").fullmatch if pattern == SPLIT_PATTERN else lambda word: None
     parts: dict[str, bytes] = {}
     words: dict[str, bytes] = {}
 
-    def packed(new: list[str]) -> Iterator[bytes]:
-        """The ids of each part, a few thousand parts at a time."""
-        for at in range(0, len(new), ENCODED_TOGETHER):
-            ids = [own.ids for own in library.encode_batch_fast(new[at:at + ENCODED_TOGETHER], add_special_tokens=False)]
-            data = np.fromiter(chain.from_iterable(ids), "<u4").tobytes()
-            ends = [4 * end for end in accumulate(map(len, ids), initial=0)]
-            yield from map(data.__getitem__, map(slice, ends, ends[1:]))
-
     def learn(new: list[str]) -> None:
         """Encode strings that begin where the pattern begins a part, and end where one ends."""
-        plain, others = [], []
-        for word in new:
-            (plain if one_part(word) else others).append(word)
-        cut = list(map(split, others))
-        missing = list({*plain, *chain.from_iterable(cut)} - parts.keys())
-        parts.update(zip(missing, packed(missing)))
-        words.update(zip(plain, map(parts.__getitem__, plain)))
-        for word, own in zip(others, cut):
+        cut = [split(word) for word in new]
+        missing = list({p for own in cut for p in own} - parts.keys())
+        for part, own in zip(missing, library.encode_batch_fast(missing, add_special_tokens=False)):
+            parts[part] = np.array(own.ids, "<u4").tobytes()
+        for word, own in zip(new, cut):
             words[word] = b"".join(map(parts.__getitem__, own))
 
     def encode(texts: list[str]) -> list[bytes]:
         if len(words) > REMEMBERED_WORDS:  # before looking for new words, so that none is missed
-            for known in (words, parts):  # those learned first are the commonest, and stay
-                first = dict(islice(known.items(), REMEMBERED_WORDS // 2))
-                known.clear()
-                known.update(first)
+            words.clear()
+            parts.clear()
         # A part never goes on over a single space, so that words with their space are encoded apart.
         rows = [[text] if _SPACES(text) else text.replace(" ", "\0 ").split("\0") if "\0" not in text else [text]
                 for text in texts]

@@ -82,3 +82,13 @@ def test_many_partitions_are_listed_in_few_tasks(spark, scratch_dir):
     stages = [s for job in tracker.getJobIdsForGroup("listing") for s in tracker.getJobInfo(job).stageIds]
     assert stages and all(tracker.getStageInfo(s).numTasks < folders for s in stages)
     assert table.count() == folders
+
+
+def test_partitions_of_other_tickers_are_pruned_by_a_long_list_too(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(lake, "LISTED_TICKERS", 1)
+    bars = [(t, float(n)) for n, t in enumerate(("A", "B", "", None, "C"))]
+    lake.write_tickers(spark.createDataFrame(bars, "ticker string, open double"), f"{scratch_dir}/bars")
+    only = lake.stage(spark.createDataFrame([("A",), ("A",), ("",), (None,), ("X",)], "ticker string"), f"{scratch_dir}/only")
+    found = lake.read_tickers(spark, f"{scratch_dir}/bars", schemas.SILVER_BARS, only)
+    assert "dynamicpruning" in found._jdf.queryExecution().executedPlan().toString()
+    assert {(r.ticker, r.open) for r in found.collect()} == {("A", 0.0), ("", 2.0), (None, 3.0)}

@@ -230,3 +230,38 @@ def test_launches_are_logged_and_started_once(spark, scratch_dir, odd):
     _same(S.read_launches(spark, f"{scratch_dir}/log"), expected)
     assert set(os.listdir(marks)) == {f"{r.event_id}-{r.route}" for r in expected.collect()}
     assert all(open(os.path.join(marks, m)).read() == "x" for m in os.listdir(marks))
+
+
+def _folders(frame) -> set[str]:
+    """The lake's tables that a frame reads: the first two folders of each, below the lake."""
+    return {"/".join(f.split("/lake/")[1].split("/")[:2]) for f in frame.inputFiles()}
+
+
+def _read_by_writes(monkeypatch) -> list[tuple[str, set[str], set[str]]]:
+    """Gets, for each table written per ticker, what its rows and the list of its tickers are read from."""
+    reads, write = [], lake.write_tickers
+
+    def noted(rows, path, loaded):
+        reads.append((path.split("/lake/")[1], _folders(rows), _folders(loaded)))
+        write(rows, path, loaded)
+
+    monkeypatch.setattr(lake, "write_tickers", noted)
+    return reads
+
+
+def test_a_later_batch_merges_bars_without_a_copy_and_lists_tickers_once(spark, scratch_dir, monkeypatch):
+    from tests.payload_builders import bar, bar_frame, bar_row, element, listing_frame, listing_row
+
+    target = jobs.Lake(f"{scratch_dir}/lake")
+    keys = [f"bronzeLayer/{k}userData.json" for k in "xyz"]
+    first = bar_frame(spark, [bar_row(i, t, [bar("2024-01-02")], key=k) for i, t, k in zip((1, 2, 3), ("AAA", "AAA", "BBB"), keys)])
+    S.refresh_batch(S.payload_stream(listing_frame(spark, [listing_row(1, [element("AAA"), element("BBB")])]), first), target)
+    reads = _read_by_writes(monkeypatch)
+    renamed = listing_frame(spark, [listing_row(2, [element("AAA"), element("BBB", name="renamed")], minutes=5)])
+    # One of two documents of a ticker is replaced; it arrives twice.
+    again = bar_frame(spark, [bar_row(4, "AAA", [bar("2024-01-03")], key=keys[0], minutes=5)] * 2)
+    S.refresh_batch(S.payload_stream(renamed, again), target)
+    assert reads == [("silver/bars", {"silver/bars", "state/_new_documents"}, {"state/_affected_tickers"}),
+                     ("gold/bars", {"silver/bars"}, {"state/_gold_tickers"})]
+    gold = [(r.ticker, r.name, str(r.trade_date)) for r in jobs.stored_gold(spark, target).collect()]
+    assert sorted(gold) == [("AAA", "AAA Corp", "2024-01-02"), ("AAA", "AAA Corp", "2024-01-03"), ("BBB", "renamed", "2024-01-02")]

stream_bronze_refresh: merge stored bars without an extra copy

Symptom: Each batch after the first wrote the merged silver bars to a staging folder and read them back before storing them, and worked out the lists of new documents and changed tickers again for every step that used them.
Evidence: On 18.6 MB of payloads in two batches, one run read 1,465,675 rows and 1,119 MB from files and cache, with 98 scans in 163 stages. Landed payloads were cached twice.
Fix: Silver is written straight from the stored and the new bars, which is safe because partitions are replaced only once all are written. Both lists are stored once and reused, payloads are cached once, and a list of over 1,000 tickers now prunes partitions at run time.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2876 -> 2245 s, shuffle 1.00 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 12.68 -> 9.25 GB, longest task 78 -> 126 s, peak JVM execution memory of a task 102 -> 75 MB; at 6 GB of input CPU 13356 -> 10660 s, shuffle 5.95 -> 3.35 GB, spill 0.00 -> 0.00 GB, read 75.80 -> 55.21 GB, longest task 423 -> 342 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 2517 -> 2286 s, shuffle 1.00 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 12.68 -> 9.25 GB, longest task 82 -> 96 s, peak JVM execution memory of a task 102 -> 75 MB.

@@ -81,7 +81,8 @@ def write_tickers(rows: DataFrame, path: str, loaded: DataFrame | None = None) -
 def read_tickers(spark: SparkSession, path: str, schema: T.StructType, only: DataFrame | None = None) -> DataFrame | None:
     """A table kept by `write_tickers`, or None when nothing is stored yet.
 
-    With `only`, the rows of its tickers: where these are few, no other partition is read. The
+    With `only`, the rows of its tickers: where these are few, no other partition is read; more of them
+    are joined, and Spark leaves out other partitions while it runs if it can broadcast the list. The
     ticker comes from the partition's name, so a filter on it prunes partitions too.
     """
     stored = [f for f in schema.fields if f.name != "ticker"]
@@ -93,7 +94,11 @@ def read_tickers(spark: SparkSession, path: str, schema: T.StructType, only: Dat
     if only is not None:
         wanted = only.select(ticker_key(F.col("ticker")).alias(TICKER_KEY)).distinct()
         few = [r[0] for r in wanted.limit(LISTED_TICKERS + 1).collect()]
-        table = table.where(F.col(TICKER_KEY).isin(few)) if len(few) <= LISTED_TICKERS else table.join(wanted, TICKER_KEY, "left_semi")
+        if len(few) <= LISTED_TICKERS:
+            table = table.where(F.col(TICKER_KEY).isin(few))
+        else:
+            # All keys pass this filter, but Spark prunes partitions by a joined list only if that is filtered.
+            table = table.join(wanted.where(F.length(TICKER_KEY) > 0), TICKER_KEY, "left_semi")
     ticker = F.when(F.col(TICKER_KEY).startswith("t"), F.substring(TICKER_KEY, 2, 1 << 30))
     return table.withColumn("ticker", ticker).select(*schema.fieldNames())
 

@@ -254,12 +254,12 @@ def _newer(found: DataFrame, current: DataFrame | None) -> DataFrame:
 def refresh_batch(batch: DataFrame, target: Lake, buckets: int = 64) -> None:
     """Apply landed payloads (kind and PAYLOAD_COLUMNS) to the dimension, silver and gold.
 
+    The batch is read more than once, so callers persist it.
     Which payload of each key is in use is stored last. Until then a retry finds the same
     new payloads and rewrites the same partitions; after that it finds none. Gold is rebuilt for
     tickers with new bars, and for those whose listing differs from the stored dimension.
     """
     spark = batch.sparkSession
-    batch = batch.persist()
     pages_in_use, documents_in_use = target.path("state/listing_pages"), target.path("state/bar_documents")
     old_pages, old_documents = lake.read_or_none(spark, pages_in_use), lake.read_or_none(spark, documents_in_use)
     decoded = {}
@@ -282,18 +282,19 @@ def refresh_batch(batch: DataFrame, target: Lake, buckets: int = 64) -> None:
         dimension = lake.stage(elements.select(*L.DIMENSION_COLUMNS), target.path("state/_new_dimension"))
 
     # Silver: of each affected ticker, the stored bars of documents still in use and the new ones.
-    new_documents = lake.stage(_newer(usable["bars"], old_documents), target.path("state/_new_documents"))
+    newer = lake.stage(_newer(usable["bars"], old_documents), target.path("state/_newer_documents"))
+    new_documents = lake.stage(usable["bars"].join(newer, keys, "left_semi").select(*keys, F.col("doc_ticker").alias("ticker")).distinct(),
+                               target.path("state/_new_documents"))
     new_bars = B.bar_rows(usable["bars"].join(new_documents, keys, "left_semi").dropDuplicates(["object_key"]), "object_key")
-    named = usable["bars"].join(new_documents, keys, "left_semi").select("object_key", F.col("doc_ticker").alias("ticker"))
-    affected = named.select("ticker")
+    affected = new_documents.select("ticker")
     if old_documents is not None:
         affected = affected.union(old_documents.join(new_documents, "object_key", "left_semi").select("ticker"))
     affected = lake.stage(affected.distinct(), target.path("state/_affected_tickers"))
     if not lake.is_empty(affected):
         stored = lake.read_tickers(spark, target.silver_bars, schemas.STORED_SILVER, affected)
         if stored is not None:
-            kept = stored.join(new_documents, "object_key", "left_anti")
-            new_bars = lake.stage(new_bars.unionByName(kept), target.path("state/_new_silver"))
+            # Spark replaces partitions only after it has written all of them, so what is stored can be read meanwhile.
+            new_bars = new_bars.unionByName(stored.join(new_documents, "object_key", "left_anti"))
         lake.write_tickers(schemas.conform(new_bars, schemas.STORED_SILVER), target.silver_bars, affected)
 
     if dimension is not None:
@@ -301,16 +302,15 @@ def refresh_batch(batch: DataFrame, target: Lake, buckets: int = 64) -> None:
             everything = lake.read_tickers(spark, target.silver_bars, schemas.SILVER_BARS)
             affected = affected if everything is None else everything.select("ticker").distinct()
         elif any_pages:
-            affected = affected.union(_differing(stored_dimension, dimension)).distinct()
+            affected = lake.stage(affected.union(_differing(stored_dimension, dimension)).distinct(), target.path("state/_gold_tickers"))
         silver = lake.read_tickers(spark, target.silver_bars, schemas.SILVER_BARS, affected)
         if silver is not None:
             lake.write_tickers(B.gold_bars(dimension, silver), target.gold_bars, affected)
     if any_pages:
         lake.write_snapshot(dimension, target.dimension)
         lake.upsert_latest(new_pages, pages_in_use, ["object_key"], ["fetched_at", "payload_id"], buckets)
-    lake.upsert_latest(new_documents.join(named.distinct(), "object_key"), documents_in_use, ["object_key"],
-                       ["fetched_at", "payload_id"], buckets)
-    for kept in (*decoded.values(), batch):
+    lake.upsert_latest(new_documents, documents_in_use, ["object_key"], ["fetched_at", "payload_id"], buckets)
+    for kept in decoded.values():
         kept.unpersist()
 
 
@@ -335,7 +335,9 @@ def lake_refresh_stream(listing: DataFrame, bars: DataFrame, target: Lake, check
     of keys.
     """
     def batch_fn(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
         refresh_batch(batch, target, buckets)
+        batch.unpersist()
     return _start(payload_stream(listing, bars), batch_fn, checkpoint, available_now)
 
 

@@ -265,3 +265,23 @@ def test_a_later_batch_merges_bars_without_a_copy_and_lists_tickers_once(spark,
                      ("gold/bars", {"silver/bars"}, {"state/_gold_tickers"})]
     gold = [(r.ticker, r.name, str(r.trade_date)) for r in jobs.stored_gold(spark, target).collect()]
     assert sorted(gold) == [("AAA", "AAA Corp", "2024-01-02"), ("AAA", "AAA Corp", "2024-01-03"), ("BBB", "renamed", "2024-01-02")]
+
+
+def test_the_first_dimension_reads_silver_once_for_gold(spark, scratch_dir, monkeypatch):
+    from tests.payload_builders import bar, bar_frame, bar_row, element, listing_frame, listing_row
+
+    listing = listing_frame(spark, [listing_row(1, [element("AAA"), element("OLD")])])
+    # The last document is corrupt on purpose.
+    new = bar_frame(spark, [bar_row(1, "AAA", [bar("2024-01-02")]), bar_row(2, None, [bar("2024-01-02")]), bar_row(3, "BAD", [], body="{")])
+    reads = _read_by_writes(monkeypatch)
+    together = jobs.Lake(f"{scratch_dir}/1/lake")
+    S.refresh_batch(S.payload_stream(listing, new), together)
+    assert reads[-1] == ("gold/bars", {"silver/bars"}, {"state/_affected_tickers"})
+    assert [(r.payload_id, r.reason) for r in spark.read.parquet(together.quarantine).collect()] == [(3, "not_json")]
+    assert [r.ticker for r in jobs.stored_gold(spark, together).collect()] == ["AAA"]
+
+    later = jobs.Lake(f"{scratch_dir}/2/lake")
+    S.refresh_batch(S.payload_stream(listing_frame(spark, []), bar_frame(spark, [bar_row(4, "OLD", [bar("2024-01-02")])])), later)
+    S.refresh_batch(S.payload_stream(listing, new), later)  # bars stored before have waited for the dimension
+    assert reads[-1] == ("gold/bars", {"silver/bars"}, {"state/_gold_tickers"})
+    assert sorted(r.ticker for r in jobs.stored_gold(spark, later).collect()) == ["AAA", "OLD"]

stream_lake_refresh: read silver once when the first dimension lands

Symptom: When a batch brought the first dimension, all stored silver bars were read three times: twice to list their tickers and once to build gold. Setting aside corrupt payloads also shuffled the bodies of all the others.
Evidence: On 18.6 MB of payloads in one batch, a run read 1,200,414 rows in 2,606 tasks and shuffled 95 MB. Two of the three scans of silver only gave names that the batch already had.
Fix: If silver holds only this batch's bars, its own list of tickers is used; otherwise the names are read once and stored. Ids of corrupt payloads are broadcast if they are proven few.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1770 -> 1534 s, shuffle 0.95 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 10.67 -> 7.42 GB, longest task 78 -> 69 s, peak JVM execution memory of a task 103 -> 75 MB; at 6 GB of input CPU 8978 -> 7183 s, shuffle 5.72 -> 2.85 GB, spill 0.00 -> 0.00 GB, read 68.54 -> 44.30 GB, longest task 304 -> 284 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 1818 -> 1687 s, shuffle 0.95 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 10.69 -> 7.42 GB, longest task 60 -> 85 s, peak JVM execution memory of a task 103 -> 75 MB.

@@ -26,6 +26,7 @@ from tickerlake.operators import listing as L
 from tickerlake.operators import requests as R
 from tickerlake.operators import runs as RU
 from tickerlake.operators import trades as TR
+from tickerlake.operators.joins import broadcast_if_small
 from tickerlake.operators.series import merged_bar_history
 from tickerlake.sources import lake
 from tickerlake.sources import payloads as P
@@ -97,12 +98,13 @@ def quarantine_payloads(payloads: DataFrame, catalog: DataFrame, kind: str, targ
     """Append corrupt payloads, whole, to the quarantine table.
 
     The catalog already holds each payload's decode state, so the corrupt
-    bodies are fetched by payload_id without parsing anything again. Rows
+    bodies are fetched by payload_id without parsing anything again. While the
+    corrupt ones are few, their ids are broadcast and no other body is shuffled. Rows
     already quarantined (same kind and payload_id) are not added again, so
     rerunning a load adds nothing.
     """
-    corrupt = (catalog.where(F.col("state").isin("not_json", "bad_type"))
-               .select("payload_id", F.col("state").alias("reason")).distinct())
+    corrupt = broadcast_if_small(catalog.where(F.col("state").isin("not_json", "bad_type"))
+                                 .select("payload_id", F.col("state").alias("reason")).distinct())
     bad = (payloads.join(corrupt, "payload_id")
            .select(F.lit(kind).alias("kind"), "payload_id", "object_key", "fetched_at",
                    "http_status", "reason", "body"))

@@ -290,8 +290,10 @@ def refresh_batch(batch: DataFrame, target: Lake, buckets: int = 64) -> None:
     if old_documents is not None:
         affected = affected.union(old_documents.join(new_documents, "object_key", "left_semi").select("ticker"))
     affected = lake.stage(affected.distinct(), target.path("state/_affected_tickers"))
+    only_new = False  # whether silver holds no bars but this batch's
     if not lake.is_empty(affected):
         stored = lake.read_tickers(spark, target.silver_bars, schemas.STORED_SILVER, affected)
+        only_new = stored is None
         if stored is not None:
             # Spark replaces partitions only after it has written all of them, so what is stored can be read meanwhile.
             new_bars = new_bars.unionByName(stored.join(new_documents, "object_key", "left_anti"))
@@ -299,11 +301,13 @@ def refresh_batch(batch: DataFrame, target: Lake, buckets: int = 64) -> None:
 
     if dimension is not None:
         if stored_dimension is None:  # the first one: all bars stored so far wait for it
-            everything = lake.read_tickers(spark, target.silver_bars, schemas.SILVER_BARS)
-            affected = affected if everything is None else everything.select("ticker").distinct()
-        elif any_pages:
-            affected = lake.stage(affected.union(_differing(stored_dimension, dimension)).distinct(), target.path("state/_gold_tickers"))
-        silver = lake.read_tickers(spark, target.silver_bars, schemas.SILVER_BARS, affected)
+            silver = lake.read_tickers(spark, target.silver_bars, schemas.SILVER_BARS)
+            if silver is not None and not only_new:
+                affected = lake.stage(silver.select("ticker").distinct(), target.path("state/_gold_tickers"))
+        else:
+            if any_pages:
+                affected = lake.stage(affected.union(_differing(stored_dimension, dimension)).distinct(), target.path("state/_gold_tickers"))
+            silver = lake.read_tickers(spark, target.silver_bars, schemas.SILVER_BARS, affected)
         if silver is not None:
             lake.write_tickers(B.gold_bars(dimension, silver), target.gold_bars, affected)
     if any_pages:

@@ -97,3 +97,5 @@ def test_requests_become_gold_in_one_run(spark, scratch_dir):
     assert {r.ticker for r in silver.collect()} == {"AAA", "UNLISTED"}
     files = [r.file for r in spark.read.parquet(target.deletable_files).collect()]
     assert files and all("/bronze/bars/run=1/" in f for f in files)
+    read = jobs.read_bronze(spark, target.path("bronze/bars/run=1")).select("_metadata.file_path").distinct().collect()
+    assert sorted(files) == sorted(r.file_path for r in read)

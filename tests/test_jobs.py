@@ -173,3 +173,22 @@ def test_completion_event_is_written_out_as_announced(spark):
         ("jr_1", "app.job_trigger", "JobCompletion",
          '{"job_name":"bars_etl","job_run_id":"jr_1","status":"FAILED","s3_key":"bronzeLayer/\\"A\\"userData.json"}'),
         ("jr_2", "app.job_trigger", "JobCompletion", '{"job_name":"bars_etl","job_run_id":"jr_2","status":null,"s3_key":null}')]
+
+
+def test_a_load_reads_stored_silver_only_for_gold(spark, scratch_dir, monkeypatch):
+    target = jobs.Lake(scratch_dir)
+    jobs.refresh_ticker_listing(_dimension(spark, ["AAA", "AAA"]), target)
+    reads, write = {}, lake.write_partitions
+
+    def noted(rows, path, key):
+        reads[path] = any(f"{target.silver_bars}/" in f for f in rows.inputFiles())
+        write(rows, path, key)
+
+    monkeypatch.setattr(lake, "write_partitions", noted)
+    twice = bar_row(1, "AAA", [bar("2024-01-02"), bar("2024-01-03")])  # a payload that was delivered twice
+    other = bar_row(2, "AAA", [bar("2024-01-04")], key="bronzeLayer/otheruserData.json")
+    assert jobs.load_bars(bar_frame(spark, [twice, twice, other, bar_row(3, "", [bar("2024-01-02")]), bar_row(4, None, [bar("2024-01-02")])]), target, "run")
+    assert reads == {target.silver_bars: False, target.gold_bars: True, target.load_ledger: False}
+    ledger = {r.ticker: (r.silver_rows, r.gold_rows, r.listed) for r in spark.read.parquet(target.load_ledger).collect()}
+    assert ledger == {"AAA": (5, 10, True), "": (1, 0, False)}
+    assert _stored_silver(spark, target).where("ticker = 'AAA'").count() == 5

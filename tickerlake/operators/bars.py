@@ -153,16 +153,18 @@ def unmatched_bar_tickers(silver: DataFrame, dimension: DataFrame) -> DataFrame:
             .join(listed, "ticker", "left_anti"))
 
 
-def ticker_load_ledger(winners: DataFrame, silver: DataFrame, dimension: DataFrame) -> DataFrame:
+def ticker_load_ledger(winners: DataFrame, silver: DataFrame, dimension: DataFrame, bars: Column | None = None) -> DataFrame:
     """Per loaded ticker: the document used, rows in silver and gold, listed or not.
 
     A bar has a gold row for each listing of its ticker, so gold rows are counted without joining them.
+    ``silver`` has a row for each bar. It may have fewer, such as one for each document, if the
+    aggregate ``bars`` gives the number of bars they stand for.
     """
     loaded = (winners.where(F.col("doc_ticker").isNotNull())
               .groupBy(F.col("doc_ticker").alias("ticker"))
               .agg(F.max(F.struct("fetched_at", "payload_id")).alias("w"))
               .select("ticker", F.col("w.payload_id").alias("payload_id")))
-    silver_rows = silver.groupBy("ticker").agg(F.count(F.lit(1)).alias("silver_rows"))
+    silver_rows = silver.groupBy("ticker").agg((F.count(F.lit(1)) if bars is None else bars).alias("silver_rows"))
     listings = dimension.groupBy("ticker").agg(F.count(F.lit(1)).alias("listings"))
     rows, times = F.coalesce("silver_rows", F.lit(0)), F.coalesce("listings", F.lit(0))
     return (loaded.join(silver_rows, "ticker", "left").join(listings, "ticker", "left")

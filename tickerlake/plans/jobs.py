@@ -31,7 +31,7 @@ from tickerlake.operators.series import merged_bar_history
 from tickerlake.sources import lake
 from tickerlake.sources import payloads as P
 from tickerlake.sources.fetch import Provider, fetch_payloads
-from tickerlake.sources.files import land_once, read_bronze
+from tickerlake.sources.files import land_once, landed_files, read_bronze
 
 
 @dataclass(frozen=True)
@@ -158,8 +158,8 @@ def load_bars(bar_payloads: DataFrame, target: Lake, run_id: str,
     dimension is stored. Returns whether anything was loaded.
 
     Every body is parsed once for the catalog; only the winning bodies are
-    parsed a second time, to write silver. Gold and the ledger read silver
-    back from storage.
+    parsed a second time, to write silver. Gold reads silver back from
+    storage; the ledger counts its bars by the catalog.
     """
     spark = bar_payloads.sparkSession
     own_order = [c for c in latest_by if c not in ("fetched_at", "payload_id", "request_id")]
@@ -180,7 +180,8 @@ def load_bars(bar_payloads: DataFrame, target: Lake, run_id: str,
         gold = schemas.conform(B.gold_bars(dimension, stored_silver, max_broadcast_rows), schemas.GOLD)
         lake.write_tickers(gold, target.gold_bars, loaded)
 
-        ledger = (B.ticker_load_ledger(winners, stored_silver, dimension)
+        documents = P.winning_bodies(catalog, winners).where(F.col("state") == "ok").withColumnRenamed("doc_ticker", "ticker")
+        ledger = (B.ticker_load_ledger(winners, documents, dimension, F.sum("elements"))
                   .withColumn("run_id", F.lit(run_id)))
         lake.write_partitions(ledger, target.load_ledger, "run_id")
         return True
@@ -198,7 +199,11 @@ def fetch_requested(requests: DataFrame, provider: Provider, target: Lake, run:
     Nothing after this fetches again: a repeated run reads what its number has landed.
     """
     fetched = fetch_payloads(R.fetches(requests, run, base_url, as_of), provider)
-    return land_once(fetched, target.path(f"bronze/bars/run={run}"))
+    return land_once(fetched, _bars_folder(target, run))
+
+
+def _bars_folder(target: Lake, run: int) -> str:
+    return target.path(f"bronze/bars/run={run}")
 
 
 def fetch_full_listing(spark: SparkSession, provider: Provider, target: Lake, run: int,
@@ -257,8 +262,7 @@ def load_requested_tickers(requests: DataFrame, provider: Provider, target: Lake
     landed = fetch_requested(requests, provider, target, run, base_url, as_of)
     submitted = requests.select("request_id", "submitted_at")
     loaded = load_bars(landed.join(submitted, "request_id"), target, str(run), latest_by=("submitted_at", "request_id"))
-    files = (landed.select(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_size").alias("size_bytes"))
-             .distinct().withColumn("run", F.lit(run)))
+    files = landed_files(requests.sparkSession, _bars_folder(target, run)).withColumn("run", F.lit(run))
     lake.write_partitions(files, target.deletable_files, "run")
     return loaded
 

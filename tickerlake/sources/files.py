@@ -99,6 +99,12 @@ def read_bronze(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(LANDED).options(**LANDED_OPTIONS).json(root)
 
 
+def landed_files(spark: SparkSession, root: str) -> DataFrame:
+    """Name and size of each landed file. No file is read for it."""
+    return spark.read.format("binaryFile").load(root).select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_size").alias("size_bytes"))
+
+
 def stream_bronze(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Landed payloads as a stream, picking up each append as it lands."""
     reader = spark.readStream.schema(LANDED).options(**LANDED_OPTIONS)
